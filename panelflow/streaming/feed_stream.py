@@ -35,10 +35,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelflow.functions import parse_number
+from panelflow.functions import parse_number, rate_per
 from panelflow.operators.checks import as_of_column
 from panelflow.operators.tables import filter_entities
-from panelflow.functions import rate_per
 from panelflow.operators.windows import entity_window, rolling_mean
 from panelflow.plans.panel import ORDER, clean_panel
 from panelflow.plans.profiles import entity_list, kpi_rows
@@ -117,7 +116,9 @@ def latest_totals_table(spark: SparkSession, out: str) -> DataFrame:
 
 def _key_counts(stream: DataFrame, as_of) -> DataFrame:
     population = parse_number("population")
-    a = as_of_column(as_of)
+    # A stream's aggregates must be deterministic, so "the run's date" is
+    # fixed once, when the job starts, rather than read per micro-batch.
+    a = as_of_column(dt.date.today() if as_of is None else as_of)
     return stream.groupBy("location", "date").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("location").isNull() | F.col("date").isNull()).alias("v_null"),
@@ -135,7 +136,11 @@ def stream_check_input(stream: DataFrame, out: str, checkpoint: str,
     """Keep per-key line and rule counts; returns the current ``check_input`` verdict."""
     counts = _key_counts(stream, as_of)
     _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
-    keys = _key_table(stream.sparkSession, out)
+    try:
+        keys = _key_table(stream.sparkSession, out)
+    except AnalysisException:  # no batch has been written yet: no line seen
+        keys = stream.sparkSession.createDataFrame(
+            [], "location string, date date, n long, v_null long, v_pos long, v_fut long")
     one = keys.agg(
         F.sum("n").alias("n"),
         (F.sum("v_null") + F.sum("v_pos") + F.sum(F.col("n") - 1) + F.sum("v_fut")).alias("v"),
