@@ -32,7 +32,7 @@ import datetime as dt
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.functions import parse_number, rate_per
@@ -189,18 +189,16 @@ def _panel_store_writer(out: str, emit: Callable[[DataFrame, DataFrame], DataFra
 def _incidence_changes(history: DataFrame, is_new: Column) -> DataFrame:
     """Rows of touched locations whose 7-row window contains a line of this batch.
 
-    One window pass: the incidence, each row's position and the position of
-    the location's first new row share the exchange on ``location``.
+    One window pass: the incidence and the "has a new line among the last 7
+    rows" flag share the exchange and sort on ``location``. A row more than 6
+    rows after every new line keeps its old window, so it is not emitted again.
     """
     w = entity_window(("location",), ORDER)
-    ranked = history.withColumn("_new", is_new).withColumns({
+    flagged = history.withColumns({
         "incidencia_7d": rolling_mean(rate_per("new_cases", "population"), w),
-        "_rn": F.row_number().over(w),
+        "_touched": F.max(is_new.cast("int")).over(w.rowsBetween(-6, 0)),
     })
-    first_new = F.min(F.when(F.col("_new"), F.col("_rn"))).over(Window.partitionBy("location"))
-    ranked = ranked.withColumn("_first", first_new)
-    changed = (F.col("_rn") >= F.col("_first")) & (F.col("_rn") <= F.col("_first") + 6)
-    return ranked.where(changed).select("location", "date", "incidencia_7d", "line_no")
+    return flagged.where(F.col("_touched") == 1).select("location", "date", "incidencia_7d", "line_no")
 
 
 def stream_incidence_7d(stream: DataFrame, out: str, checkpoint: str,
