@@ -17,7 +17,7 @@ MISSING_TOKENS = (
 )
 
 # A decimal number with optional sign, point and exponent, surrounded by
-# optional white space; group 1 is the number itself.
+# optional white space.
 NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # A calendar day written year-month-day, the month and day with one or two digits.
@@ -43,8 +43,10 @@ def parse_number(c: str | Column) -> Column:
     ``1,5``, ``inf``, ``NaN``) becomes null, and so does a value that
     overflows to infinity.
     """
-    digits = F.regexp_extract(_col(c), NUMBER_PATTERN, 1)
-    value = F.when(digits != "", digits.try_cast("double"))
+    c = _col(c)
+    # The pattern only accepts; the cast (which trims the same white space)
+    # converts. A match test is several times cheaper than an extraction.
+    value = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
     return F.when(F.abs(value) < F.lit(_INF), value)
 
 

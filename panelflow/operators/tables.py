@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -92,5 +92,16 @@ def latest_row(
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col("_latest")[c].alias(c) for c in cols])
 
 
+def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
+    """The last ``n`` rows of each entity by ``order`` (ties broken by the full order).
+
+    Written as ``row_number() <= n`` over the descending order, which Spark
+    plans as a group limit applied on the map side before the exchange: a hot
+    entity ships at most ``n`` rows per input partition, not its history.
+    """
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
 def struct_key(*cols: str | Column) -> Column:
     return F.struct(*cols)

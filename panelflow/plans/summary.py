@@ -1,9 +1,11 @@
 """Per-location summaries: latest totals and the formatted metrics summary.
 
 Both take each location's last panel row (by date, then ``line_no``). The
-metrics summary is fused: incidence, weekly sums and growth come from one window
-pass, and the latest row is a grouped ``max_by`` on the same partitioning, so
-the whole summary costs one scan and one hash exchange on the entity keys.
+metrics summary is fused: it keeps the last 14 rows of each location (a group
+limit applied before the exchange, so a location's history never crosses the
+network), computes incidence, weekly sums and growth from one window pass over
+them, and takes the latest row with a grouped ``max_by`` on the same
+partitioning: one scan and one small hash exchange on the entity keys.
 When an incidence table is supplied separately, the two snapshots are joined
 with a full outer join, keeping entities found on either side only.
 """
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions import format_date, latest_date, round_half_even, truncate_int
-from panelflow.operators.tables import latest_row, outer_join, rename_columns
+from panelflow.operators.tables import last_rows, latest_row, outer_join, rename_columns
 from panelflow.plans.panel import ORDER, with_window_metrics
 
 SUMMARY_COLUMNS = (
@@ -25,6 +27,10 @@ SUMMARY_COLUMNS = (
 )
 LATEST_TOTALS_COLUMNS = ("location", "date", "total_cases", "people_vaccinated")
 
+# Rows a latest summary row depends on: itself, the 6 before it for the
+# 7-row frame and 7 more for the previous week's sum.
+SUMMARY_DEPTH = 14
+
 
 def latest_totals(panel: DataFrame, keys: Sequence[str] = ("location",)) -> DataFrame:
     """Cumulative cases and people vaccinated on each location's last row, nulls kept."""
@@ -72,7 +78,9 @@ def metrics_summary(
     table, joined on the keys so that a location on one side only is kept
     with a null date and zero numbers on the other.
     """
-    metrics = with_window_metrics(panel, keys)
+    # The latest row's metrics read at most its 13 predecessors, so only the
+    # last 14 rows of each location enter the windows.
+    metrics = with_window_metrics(last_rows(panel, keys, ORDER, SUMMARY_DEPTH), keys)
     if incidence is None:
         last = latest_row(
             metrics, keys, ORDER,
