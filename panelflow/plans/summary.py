@@ -80,7 +80,7 @@ def metrics_summary(
     """
     # The latest row's metrics read at most its 13 predecessors, so only the
     # last 14 rows of each location enter the windows.
-    metrics = with_window_metrics(last_rows(panel, keys, ORDER, SUMMARY_DEPTH), keys)
+    metrics = with_window_metrics(last_rows(panel, keys, ORDER, SUMMARY_DEPTH), keys, chunk_rows=None)
     if incidence is None:
         last = latest_row(
             metrics, keys, ORDER,
