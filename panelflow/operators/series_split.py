@@ -17,9 +17,9 @@ How chunks are found, without ever collecting a series:
   with more than ``chunk_rows`` rows are cut every ``chunk_rows`` rows at date
   boundaries, and a single date with more than ``chunk_rows`` rows is cut
   further into ``line_no`` ranges;
-* that chunk map has one row per day of a long entity only; it is saved as a
-  checkpoint, its size counted, and broadcast when small enough (else joined
-  by shuffle);
+* that chunk map has one row per day of a long entity only; it is written
+  to a scratch folder of the shared root (removed at once when empty), its
+  size counted, and broadcast when small enough (else joined by shuffle);
 * halo rows come from the last ``halo`` rows of each chunk (a group limit
   applied before the exchange): among those tails, the ``halo`` rows before a
   chunk's first row are exactly its predecessors, and they are matched to
@@ -71,14 +71,17 @@ def chunk_map(df: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_ROWS,
     )
 
 
-def _saved(df: DataFrame) -> DataFrame:
-    """A reliable copy of a small table, cut from its lineage (checkpoint or a written table)."""
+def _write_map(df: DataFrame) -> tuple[DataFrame, int, str]:
+    """Write the chunk map to a fresh scratch folder of the shared root; read it back and count it.
+
+    Writing costs one pass over the series; an eager ``checkpoint`` would
+    compute its input twice.
+    """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
     path = storage.scratch_dir(spark, "chunk_map")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    saved = spark.read.parquet(path)
+    return saved, saved.count(), path
 
 
 def split_series(
@@ -98,10 +101,10 @@ def split_series(
     """
     keys = list(keys)
     date, tie = order
-    cmap = _saved(chunk_map(df, keys, chunk_rows, date, tie))
-    n_map = cmap.count()
+    cmap, n_map, path = _write_map(chunk_map(df, keys, chunk_rows, date, tie))
     part_keys = [*keys, CHUNK, PART]
     if n_map == 0:
+        storage.remove_own_dir(df.sparkSession, path)
         whole = df.withColumns({CHUNK: F.lit(0).cast("long"), PART: F.lit(0).cast("long"),
                                 HALO: F.lit(False)})
         return whole, part_keys
