@@ -12,14 +12,17 @@ of the unsplit window.
 
 How chunks are found, without ever collecting a series:
 
-* one grouped count per ``(entity, date)`` (aggregated on the map side), and
+* one grouped count per entity (aggregated on the map side) finds the long
+  entities; usually there is none, and the series is windowed whole;
+* for long entities only, a grouped count per ``(entity, date)`` and
   a running count over dates per entity give each date's position; entities
   with more than ``chunk_rows`` rows are cut every ``chunk_rows`` rows at date
   boundaries, and a single date with more than ``chunk_rows`` rows is cut
   further into ``line_no`` ranges;
-* that chunk map has one row per day of a long entity only; it is written
-  to a scratch folder of the shared root (removed at once when empty), its
-  size counted, and broadcast when small enough (else joined by shuffle);
+* the list of long entities and the chunk map (one row per day of a long
+  entity) are written to scratch folders of the shared root (removed at once
+  when empty), counted, and broadcast when small enough, else joined by
+  shuffle;
 * halo rows come from the last ``halo`` rows of each chunk (a group limit
   applied before the exchange): among those tails, the ``halo`` rows before a
   chunk's first row are exactly its predecessors, and they are matched to
@@ -71,19 +74,21 @@ def chunk_map(df: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_ROWS,
     )
 
 
-def _write_map(df: DataFrame) -> tuple[DataFrame, int, str]:
-    """Write the chunk map to a fresh scratch folder of the shared root; read it back and count it.
-
-    Writing costs one pass over the series; an eager ``checkpoint`` would
-    compute its input twice.
-    """
+def _write_small(df: DataFrame, name: str) -> tuple[DataFrame, int, str]:
+    """Write a small derived table to a fresh scratch folder of the shared root; read it back
+    and count it. Writing costs one pass; an eager ``checkpoint`` would compute its input twice."""
     spark = df.sparkSession
-    path = storage.scratch_dir(spark, "chunk_map")
+    path = storage.scratch_dir(spark, name)
     df.write.parquet(path)
     saved = spark.read.parquet(path)
     return saved, saved.count(), path
 
 
+def _sized_side(df: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a join side whose row count is known to be small; otherwise leave it to a shuffle."""
+    return F.broadcast(df) if n_rows <= BROADCAST_ROWS else df
+
+
 def split_series(
     df: DataFrame,
     keys: Sequence[str],
@@ -101,15 +106,18 @@ def split_series(
     """
     keys = list(keys)
     date, tie = order
-    cmap, n_map, path = _write_map(chunk_map(df, keys, chunk_rows, date, tie))
     part_keys = [*keys, CHUNK, PART]
-    if n_map == 0:
-        storage.remove_own_dir(df.sparkSession, path)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    long_keys, n_long, keys_path = _write_small(
+        counts.where(F.col("_n") > chunk_rows).select(*keys), "long_entities")
+    if n_long == 0:
+        storage.remove_own_dir(df.sparkSession, keys_path)
         whole = df.withColumns({CHUNK: F.lit(0).cast("long"), PART: F.lit(0).cast("long"),
                                 HALO: F.lit(False)})
         return whole, part_keys
-    side = F.broadcast(cmap) if n_map <= BROADCAST_ROWS else cmap
-    tagged = df.join(side, on=[*keys, date], how="left")
+    long_series = df.join(_sized_side(long_keys, n_long), on=keys, how="left_semi")
+    cmap, n_map, _ = _write_small(chunk_map(long_series, keys, chunk_rows, date, tie), "chunk_map")
+    tagged = df.join(_sized_side(cmap, n_map), on=[*keys, date], how="left")
     part = F.when(F.col("_parts") > 1, F.floor((F.col(tie) - F.col("_lo")) / F.col("_width")))
     tagged = tagged.withColumns({
         CHUNK: F.coalesce(F.col(CHUNK), F.lit(0)).cast("long"),
