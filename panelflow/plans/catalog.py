@@ -176,11 +176,19 @@ def report_bundle(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sinks.report_bundle(spark, tables, storage.job_output_dir(spark, "report_bundle"))
 
 
+def busiest_country(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ``iso_code`` with the most feed lines (ties: the smallest code), as a one-row DataFrame.
+
+    Computed lazily with Spark: a grouped count and a top-1, nothing collected.
+    """
+    counts = read_table(spark, sf_dir, "daily_reports").groupBy("iso_code").count()
+    return counts.orderBy(F.col("count").desc(), F.col("iso_code").asc()).limit(1).select("iso_code")
+
+
 def country_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The metrics summary of every location of the South American countries."""
-    codes = read_table(spark, sf_dir, "countries").where(F.col("continent") == "South America")
-    lines = ingested_feed(spark, sf_dir).join(codes.select("iso_code"), "iso_code", "left_semi")
-    return summary.metrics_summary(panel.clean_panel(lines))
+    """The metrics summary of every location (the nation and all its regions) of the country
+    with the most feed lines."""
+    return summary.country_summary(ingested_feed(spark, sf_dir), busiest_country(spark, sf_dir))
 
 
 def summary_as_published(spark: SparkSession, sf_dir: str) -> DataFrame:

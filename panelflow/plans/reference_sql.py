@@ -117,10 +117,10 @@ REPORT_BUNDLE_SQL = _with(_feed_cte(), _panel_cte()) + (
     "SELECT 2, 'factor7d', COUNT(*) FROM panel UNION ALL "
     "SELECT 3, 'resumen', COUNT(DISTINCT location) FROM panel")
 
-# Country summary over the countries of one continent (the registered parameter).
+# Country summary over the country with the most feed lines (ties: the smallest code).
 COUNTRY_SUMMARY_SQL = _with(
-    _feed_cte("(SELECT * FROM daily_reports WHERE iso_code IN "
-              "(SELECT iso_code FROM countries WHERE continent = 'South America'))"),
+    _feed_cte("(SELECT * FROM daily_reports WHERE iso_code = (SELECT iso_code FROM daily_reports "
+              "GROUP BY iso_code ORDER BY COUNT(*) DESC, iso_code LIMIT 1))"),
     _panel_cte(), _metrics_cte()) + ", " + _summary_select()
 
 # The summary replayed at the registered cutoff days.

@@ -12,14 +12,14 @@ with a full outer join, keeping entities found on either side only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions import format_date, latest_date, round_half_even, truncate_int
-from panelflow.operators.tables import last_rows, latest_row, outer_join, rename_columns
-from panelflow.plans.panel import ORDER, with_window_metrics
+from panelflow.operators.tables import filter_entities, last_rows, latest_row, outer_join, rename_columns
+from panelflow.plans.panel import ORDER, clean_panel, with_window_metrics
 
 SUMMARY_COLUMNS = (
     "location", "ultima_fecha", "fecha_incidencia", "incidencia_7", "fecha_factor",
@@ -94,3 +94,14 @@ def metrics_summary(
     inc = latest_row(incidence, keys, ORDER, cols=["date", "incidencia_7d"])
     inc = rename_columns(inc, {"date": "fecha_incidencia"})
     return format_summary(outer_join(inc, growth, keys), keys)
+
+
+def country_summary(feed: DataFrame, codes: Iterable[str] | DataFrame) -> DataFrame:
+    """The metrics summary over the feed lines of the listed countries only.
+
+    ``codes`` is a list of ``iso_code`` values (matched exactly) or a
+    one-column DataFrame of them, applied as a left semi join so the list
+    never passes through the driver. Every other rule is the summary's.
+    """
+    lines = filter_entities(feed, "iso_code", codes)
+    return metrics_summary(clean_panel(lines))

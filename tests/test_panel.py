@@ -148,3 +148,13 @@ def test_rolling_mean_of_cases(spark):
     rows = series("A", D0, [7, None, 1], [1, 1, 1])
     got = _series(panel.rolling_mean_cases_7d(panel.clean_panel(feed(spark, rows))), "A", "cases_mean_7")
     assert got == [7.0, 3.5, 8 / 3]
+
+
+def test_country_summary_keeps_listed_countries(spark):
+    rows = [dict(r, iso_code="AA") for r in series("A1", D0, [1] * 8, [10] * 8)]
+    rows += [dict(r, iso_code="AA") for r in series("A2", D0, [2] * 8, [10] * 8)]
+    rows += [dict(r, iso_code="BB") for r in series("B1", D0, [3] * 8, [10] * 8)]
+    f = feed(spark, rows)
+    assert sorted(r["location"] for r in summary.country_summary(f, ["AA"]).collect()) == ["A1", "A2"]
+    codes = spark.createDataFrame([("BB",), ("ZZ",)], "iso_code string")
+    assert [r["location"] for r in summary.country_summary(f, codes).collect()] == ["B1"]
