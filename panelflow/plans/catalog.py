@@ -166,14 +166,21 @@ def summary_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def report_bundle(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Incidence, growth and summary written as one three-table report; returns the manifest."""
-    metrics = panel.panel_metrics_7d(cleaned_panel(spark, sf_dir))
+    """Incidence, growth and summary written as one three-table report; returns the manifest.
+
+    The per-row metrics are computed once, in one window pass, and written
+    first; the three report tables are then read from that table, so no
+    write recomputes the windows.
+    """
+    out = storage.job_output_dir(spark, "report_bundle")
+    sinks.write_table(panel.panel_metrics_7d(cleaned_panel(spark, sf_dir)), f"{out}/panel_metrics")
+    metrics = spark.read.parquet(f"{out}/panel_metrics")
     tables = [
         ("incidencia7d", metrics.select("location", "date", "incidencia_7d", "line_no")),
         ("factor7d", metrics.select("location", "date", "factor_crec_7d", "line_no")),
-        ("resumen", summary.metrics_summary(cleaned_panel(spark, sf_dir))),
+        ("resumen", summary.summary_from_metrics(metrics)),
     ]
-    return sinks.report_bundle(spark, tables, storage.job_output_dir(spark, "report_bundle"))
+    return sinks.report_bundle(spark, tables, f"{out}/report")
 
 
 def busiest_country(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from panelflow.functions import parse_number
 from panelflow.operators.aggregates import duplicate_count_expr, row_count
 from panelflow.operators.checks import future_violations, not_null_violations
-from panelflow.operators.tables import latest_row
-from panelflow.plans.panel import ORDER, clean_panel, with_window_metrics
+from panelflow.plans.panel import clean_panel, with_window_metrics
 from panelflow.plans.profiles import (
     entity_list,
     kpi_rows,
@@ -35,7 +34,7 @@ from panelflow.plans.profiles import (
     profile_columns,
     profile_table,
 )
-from panelflow.plans.summary import format_summary, latest_totals, metrics_summary
+from panelflow.plans.summary import latest_totals, metrics_summary, summary_from_metrics
 from panelflow.sources.feed import ingest_table, raw_snapshot
 from panelflow.sources.sinks import (
     CSV_TEXT_OPTIONS,
@@ -219,10 +218,7 @@ def report_job(
 
     _write(latest_totals(panel, keys), f"{out}/latest_totals", prefix, "csv")
 
-    last = latest_row(metrics, keys, ORDER,
-                      cols=["date", "incidencia_7d", "factor_crec_7d", "cases_7d", "cases_7d_prev"])
-    snap = last.withColumns({"fecha_incidencia": F.col("date"), "fecha_factor": F.col("date")})
-    _write(format_summary(snap, keys), f"{out}/metrics_summary", prefix, "csv")
+    _write(summary_from_metrics(metrics, keys), f"{out}/metrics_summary", prefix, "csv")
     summary = _read(spark, f"{out}/metrics_summary", prefix, "csv", SUMMARY_SCHEMA)
 
     incidence = metrics.select(*keys, "date", "incidencia_7d", "line_no")

@@ -65,6 +65,14 @@ def format_summary(snap: DataFrame, keys: Sequence[str] = ("location",)) -> Data
     )
 
 
+def summary_from_metrics(metrics: DataFrame, keys: Sequence[str] = ("location",)) -> DataFrame:
+    """The formatted summary from per-row metrics already computed (``panel_metrics_7d`` rows)."""
+    last = latest_row(metrics, keys, ORDER,
+                      cols=["date", "incidencia_7d", "factor_crec_7d", "cases_7d", "cases_7d_prev"])
+    snap = last.withColumns({"fecha_incidencia": F.col("date"), "fecha_factor": F.col("date")})
+    return format_summary(snap, keys)
+
+
 def metrics_summary(
     panel: DataFrame,
     incidence: DataFrame | None = None,
@@ -82,12 +90,7 @@ def metrics_summary(
     # last 14 rows of each location enter the windows.
     metrics = with_window_metrics(last_rows(panel, keys, ORDER, SUMMARY_DEPTH), keys, chunk_rows=None)
     if incidence is None:
-        last = latest_row(
-            metrics, keys, ORDER,
-            cols=["date", "incidencia_7d", "factor_crec_7d", "cases_7d", "cases_7d_prev"],
-        )
-        snap = last.withColumns({"fecha_incidencia": F.col("date"), "fecha_factor": F.col("date")})
-        return format_summary(snap, keys)
+        return summary_from_metrics(metrics, keys)
     growth = latest_row(metrics, keys, ORDER,
                         cols=["date", "factor_crec_7d", "cases_7d", "cases_7d_prev"])
     growth = rename_columns(growth, {"date": "fecha_factor"})
