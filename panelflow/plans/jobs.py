@@ -138,8 +138,9 @@ def _range_rows(metrics: DataFrame, prefix: list[str], run_ids: DataFrame | None
                           F.lit(None).cast("date").alias("max_date"))
 
 
-def _write(df: DataFrame, path: str, prefix: list[str], fmt: str = "parquet") -> None:
-    write_table(df, path, fmt, partition_by=prefix)
+def _write(df: DataFrame, path: str, prefix: list[str], fmt: str = "parquet") -> int:
+    """Write one output (partitioned by the run keys, if any); returns the rows written."""
+    return write_table(df, path, fmt, partition_by=prefix)
 
 
 def _read(spark: SparkSession, path: str, prefix: list[str], fmt: str = "parquet",
@@ -207,7 +208,9 @@ def report_job(
     checks_path = f"{out}/checks"
     write_table(_check_input_rows(feed, run_list), f"{checks_path}/input")
 
-    _write(clean_panel(tagged, panel_entities, carry=prefix), f"{out}/clean_panel", prefix)
+    written: dict[str, int] = {}
+    written["clean_panel"] = _write(clean_panel(tagged, panel_entities, carry=prefix),
+                                    f"{out}/clean_panel", prefix)
     panel = _read(spark, f"{out}/clean_panel", prefix)
 
     metrics = with_window_metrics(panel, keys).select(
@@ -216,21 +219,30 @@ def report_job(
     metrics = _read(spark, f"{out}/panel_metrics", prefix)
     write_table(_range_rows(metrics, prefix, run_ids), f"{checks_path}/incidence_range")
 
-    _write(latest_totals(panel, keys), f"{out}/latest_totals", prefix, "csv")
+    written["latest_totals"] = _write(latest_totals(panel, keys), f"{out}/latest_totals", prefix, "csv")
 
-    _write(summary_from_metrics(metrics, keys), f"{out}/metrics_summary", prefix, "csv")
+    written["metrics_summary"] = _write(summary_from_metrics(metrics, keys), f"{out}/metrics_summary",
+                                        prefix, "csv")
     summary = _read(spark, f"{out}/metrics_summary", prefix, "csv", SUMMARY_SCHEMA)
 
     incidence = metrics.select(*keys, "date", "incidencia_7d", "line_no")
     growth = metrics.select(*keys, "date", "factor_crec_7d", "line_no")
     for name, table in zip(REPORT_TABLES, (incidence, growth, summary)):
-        _write(table, f"{out}/report/{name}", prefix, report_format)
+        written[name] = _write(table, f"{out}/report/{name}", prefix, report_format)
     report = summary_report_table(summary, [*prefix, *SUMMARY_REPORT_COLUMNS])
-    _write(report, f"{out}/summary_report/resumen", prefix, report_format)
+    written["summary_report"] = _write(report, f"{out}/summary_report/resumen", prefix, report_format)
 
     checks = spark.read.parquet(f"{checks_path}/input").unionByName(
         spark.read.parquet(f"{checks_path}/incidence_range"))
     checks = checks.select(*prefix, "name", "n_rows", "passed")
+    if not prefix:
+        # One run: the row counts were observed while writing, so no output is read again.
+        names = {"clean_panel": "clean_panel", "incidence_7d": "incidencia7d",
+                 "growth_factor_7d": "factor7d", "latest_totals": "latest_totals",
+                 "metrics_summary": "metrics_summary", "summary_report": "summary_report"}
+        counted = spark.createDataFrame(
+            [(name, written[key], None) for name, key in names.items()], STATUS_SCHEMA)
+        return checks.unionByName(counted)
     parts = {
         "clean_panel": panel,
         "incidence_7d": _read(spark, f"{out}/report/incidencia7d", prefix, report_format),
