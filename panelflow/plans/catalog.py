@@ -165,6 +165,14 @@ def summary_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/resumen")
 
 
+def summary_report_with_incidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The summary report with the latest 7-day incidence included, written as ``resumen``."""
+    path = storage.job_output_dir(spark, "summary_report_with_incidence")
+    sinks.summary_report(spark, summary.metrics_summary(cleaned_panel(spark, sf_dir)), path,
+                         columns=sinks.SUMMARY_REPORT_WITH_INCIDENCE_COLUMNS)
+    return spark.read.parquet(f"{path}/resumen")
+
+
 def report_bundle(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Incidence, growth and summary written as one three-table report; returns the manifest.
 

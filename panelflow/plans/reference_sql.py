@@ -112,6 +112,9 @@ METRICS_SUMMARY_SQL = _BASE + ", " + _summary_select()
 SUMMARY_REPORT_SQL = (
     "SELECT location, ultima_fecha, fecha_incidencia, fecha_factor, factor_crec_7d FROM ("
     + METRICS_SUMMARY_SQL + ")")
+SUMMARY_REPORT_WITH_INCIDENCE_SQL = (
+    "SELECT location, ultima_fecha, fecha_incidencia, incidencia_7, fecha_factor, factor_crec_7d FROM ("
+    + METRICS_SUMMARY_SQL + ")")
 REPORT_BUNDLE_SQL = _with(_feed_cte(), _panel_cte()) + (
     "SELECT 1 AS position, 'incidencia7d' AS name, COUNT(*) AS n_rows FROM panel UNION ALL "
     "SELECT 2, 'factor7d', COUNT(*) FROM panel UNION ALL "

@@ -83,6 +83,12 @@ SUMMARY_REPORT_COLUMNS = (
 )
 
 
+# The report columns with the summary's incidence (named ``incidencia_7``) included.
+SUMMARY_REPORT_WITH_INCIDENCE_COLUMNS = (
+    "location", "ultima_fecha", "fecha_incidencia", "incidencia_7", "fecha_factor", "factor_crec_7d",
+)
+
+
 def summary_report_table(summary: DataFrame, columns: Sequence[str] = SUMMARY_REPORT_COLUMNS) -> DataFrame:
     """The listed summary columns that exist, in list order.
 

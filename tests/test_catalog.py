@@ -31,6 +31,8 @@ CASES = {
     "latest_totals": (catalog.latest_totals, sql.LATEST_TOTALS_SQL),
     "metrics_summary": (catalog.metrics_summary, sql.METRICS_SUMMARY_SQL),
     "summary_report": (catalog.summary_report, sql.SUMMARY_REPORT_SQL),
+    "summary_report_with_incidence": (catalog.summary_report_with_incidence,
+                                      sql.SUMMARY_REPORT_WITH_INCIDENCE_SQL),
     "report_bundle": (catalog.report_bundle, sql.REPORT_BUNDLE_SQL),
     "country_summary": (catalog.country_summary, sql.COUNTRY_SUMMARY_SQL),
     "summary_as_published": (catalog.summary_as_published, sql.SUMMARY_AS_PUBLISHED_SQL),
