@@ -21,9 +21,11 @@ is the newest update of every key. Per job:
   the first of each key" is ``n - 1`` per key, so duplicates are counted over
   all lines seen, not per batch.
 * incidence series and metrics summary: each batch appends its clean rows to
-  a panel store, then recomputes the touched locations only. For the series it
-  emits the rows whose 7-row window contains a new line (a late line changes
-  at most the 6 rows after it); for the summary, one row per touched location.
+  a panel store bucketed by a hash of the location, then reads back only the
+  touched buckets and recomputes the touched locations only. For the series
+  it emits the rows whose 7-row window contains a new line (a late line
+  changes at most the 6 rows after it); for the summary, one row per touched
+  location.
 """
 
 from __future__ import annotations
@@ -171,15 +173,35 @@ def stream_profile_table(stream: DataFrame, out: str, checkpoint: str,
 # ---------------------------------------------------------------- windowed results
 
 
+# Hash buckets of the panel store; a micro-batch reads back only the buckets it touched.
+STORE_BUCKETS = 64
+
+
 def _panel_store_writer(out: str, emit: Callable[[DataFrame, DataFrame], DataFrame]):
-    """foreachBatch body: store the batch's panel rows, then write ``emit``'s recomputed rows."""
+    """foreachBatch body: store the batch's panel rows, then write ``emit``'s recomputed rows.
+
+    The store is partitioned by ``batch_id`` and a hash bucket of the
+    location. After the batch is written, its bucket ids (at most
+    ``STORE_BUCKETS`` values) prune the read of earlier batches to the
+    buckets it touched, and a semi join on the location keeps the touched
+    locations' histories. The batch itself is read back from storage, so the
+    micro-batch is not computed twice.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{out}/panel/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{out}/panel").where(F.col("batch_id") <= batch_id)
-        touched = batch.select("location").distinct()
-        history = stored.join(touched, on="location", how="left_semi")
+        bucket = F.pmod(F.xxhash64("location"), F.lit(STORE_BUCKETS))
+        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
+            f"{out}/panel/batch_id={batch_id}")
+        try:
+            landed = spark.read.parquet(f"{out}/panel/batch_id={batch_id}")
+        except AnalysisException:  # an empty batch writes no file: nothing changed
+            return
+        buckets = [r["bucket"] for r in landed.select("bucket").distinct().collect()]
+        stored = spark.read.parquet(f"{out}/panel").where(
+            (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
+        touched = landed.select("location").distinct()
+        history = stored.join(touched, on="location", how="left_semi").drop("bucket")
         emit(history, F.col("batch_id") == batch_id).write.mode("overwrite").parquet(
             f"{out}/result/batch_id={batch_id}")
 
