@@ -20,12 +20,13 @@ is the newest update of every key. Per job:
   key; the verdict and the profile are sums over the keys, and "lines beyond
   the first of each key" is ``n - 1`` per key, so duplicates are counted over
   all lines seen, not per batch.
-* incidence series and metrics summary: each batch appends its clean rows to
-  a panel store bucketed by a hash of the location, then reads back only the
-  touched buckets and recomputes the touched locations only. For the series
-  it emits the rows whose 7-row window contains a new line (a late line
-  changes at most the 6 rows after it); for the summary, one row per touched
-  location.
+* incidence series: each batch appends its clean rows to a panel store
+  bucketed by a hash of the location, reads back only the touched buckets
+  and recomputes the touched locations, emitting the rows whose 7-row window
+  contains a new line (a late line changes at most the 6 rows after it).
+* metrics summary: the state of each location is its last 14 panel rows
+  (``applyInPandasWithState``), all a summary row reads; each batch refreshes
+  the touched locations' tails and Spark computes their summary rows.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from collections.abc import Callable, Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelflow.functions import parse_number, rate_per
 from panelflow.operators.checks import as_of_column
@@ -43,7 +45,12 @@ from panelflow.operators.tables import filter_entities
 from panelflow.operators.windows import entity_window, rolling_mean
 from panelflow.plans.panel import ORDER, clean_panel
 from panelflow.plans.profiles import entity_list, kpi_rows
-from panelflow.plans.summary import LATEST_TOTALS_COLUMNS, SUMMARY_COLUMNS, metrics_summary
+from panelflow.plans.summary import (
+    LATEST_TOTALS_COLUMNS,
+    SUMMARY_COLUMNS,
+    SUMMARY_DEPTH,
+    metrics_summary,
+)
 from panelflow.sources.feed import FEED_COLUMNS, ingest_table
 
 FEED_SCHEMA = (
@@ -234,12 +241,66 @@ def stream_incidence_7d(stream: DataFrame, out: str, checkpoint: str,
         "location", "date", "incidencia_7d", "line_no")
 
 
+SUMMARY_SCHEMA = (
+    "location string, ultima_fecha string, fecha_incidencia string, incidencia_7 double, "
+    "fecha_factor string, factor_crec_7d double, cases_7d long, cases_7d_prev long"
+)
+# The panel columns a summary row reads, and the state that keeps each location's last rows.
+TAIL_COLUMNS = ("location", "date", "new_cases", "population", "line_no")
+TAIL_SCHEMA = "location string, date date, new_cases double, population double, line_no long"
+TAIL_STATE_SCHEMA = (
+    "dates array<date>, new_cases array<double>, population array<double>, line_no array<long>")
+
+
+def _keep_tail(depth: int):
+    """State function: merge a location's stored last rows with its new rows, keep the last ``depth``.
+
+    Runs once per touched location and micro-batch on at most ``depth`` rows
+    plus that location's new lines; it only orders and trims, the metrics
+    are computed by Spark afterwards.
+    """
+
+    def keep(key, frames, state):
+        import pandas as pd
+
+        rows = pd.concat(list(frames), ignore_index=True)[list(TAIL_COLUMNS)]
+        if state.exists:
+            dates, cases, pops, lines = state.get
+            kept = pd.DataFrame({"location": key[0], "date": dates, "new_cases": cases,
+                                 "population": pops, "line_no": lines})
+            rows = pd.concat([kept, rows], ignore_index=True)
+        rows = rows.sort_values(["date", "line_no"], kind="stable").tail(depth)
+        state.update((rows["date"].tolist(), rows["new_cases"].tolist(),
+                      rows["population"].tolist(), rows["line_no"].tolist()))
+        yield rows
+
+    return keep
+
+
+def _summary_writer(out: str) -> Callable[[DataFrame, int], None]:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        metrics_summary(batch).write.mode("overwrite").parquet(f"{out}/result/batch_id={batch_id}")
+    return write
+
+
 def stream_metrics_summary(stream: DataFrame, out: str, checkpoint: str,
                            entities: Iterable[str] | None = None) -> DataFrame:
-    """Keep the per-location metrics summary current, late lines included."""
-    rows = clean_panel(stream, entities)
-    writer = _panel_store_writer(out, lambda history, _: metrics_summary(history.drop("batch_id")))
-    _run(rows.writeStream.outputMode("append").foreachBatch(writer), checkpoint)
-    updates = stream.sparkSession.read.parquet(f"{out}/result")
+    """Keep the per-location metrics summary current, late lines included.
+
+    A summary row reads only the last 14 rows of its location, and a late
+    line older than those cannot change them, so the state of each location
+    is its last 14 panel rows (``applyInPandasWithState``). Each micro-batch
+    emits the refreshed tails of the touched locations, and Spark computes
+    their summary rows from those tails alone.
+    """
+    rows = clean_panel(stream, entities).select(*TAIL_COLUMNS)
+    tails = rows.groupBy("location").applyInPandasWithState(
+        _keep_tail(SUMMARY_DEPTH), TAIL_SCHEMA, TAIL_STATE_SCHEMA, "update",
+        GroupStateTimeout.NoTimeout)
+    _run(tails.writeStream.outputMode("update").foreachBatch(_summary_writer(out)), checkpoint)
+    try:
+        updates = stream.sparkSession.read.parquet(f"{out}/result")
+    except AnalysisException:  # no batch has been written yet: no location seen
+        return stream.sparkSession.createDataFrame([], SUMMARY_SCHEMA)
     cols = [c for c in SUMMARY_COLUMNS if c != "location"]
     return _newest(updates, ["location"], cols).select("location", *cols)
