@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.llm.licences import scan_licences
+from panelflow.llm.near_duplicates import link_near_duplicates
 from panelflow.llm.packing import pack_documents
 from panelflow.llm.passages import repeated_passages
 from panelflow.llm.quality import COUNTS, check_quality
@@ -62,3 +63,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity_score").alias("score"),
                          (F.col("toxicity_score") >= 0.5).cast("int").alias("predicted"),
                          F.col("toxic_spans").alias("spans"))
+
+
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share nine tenths of their three-word shingles, as components."""
+    return link_near_duplicates(documents(spark, folder), shingle_words=3, similarity=90)
