@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow.llm.decontamination import find_benchmark_passages
 from panelflow.llm.licences import scan_licences
 from panelflow.llm.near_duplicates import link_near_duplicates
 from panelflow.llm.packing import pack_documents
@@ -68,3 +69,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that share nine tenths of their three-word shingles, as components."""
     return link_near_duplicates(documents(spark, folder), shingle_words=3, similarity=90)
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, with the place of each."""
+    return find_benchmark_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
