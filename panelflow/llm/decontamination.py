@@ -4,8 +4,8 @@ Windows as long as a benchmark item are fingerprinted with SimHash. Fingerprints
 block more than the radius has bits, so any two within the radius agree in a block, which is what
 they are joined on. The weighted similarity of the word shingles then decides exactly.
 
-A window can only be similar to an item if it shares a shingle with it at about the same place, so
-windows are laid where that is so, and nowhere else.
+A window can only be similar to an item if it shares a shingle with it at about the same place. So
+windows are laid at every shift that still leaves enough in common with the item, and nowhere else.
 """
 
 from __future__ import annotations
@@ -85,9 +85,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
 
     known = items.select("n_words", F.posexplode("hashes").alias("item_at", "hash")).distinct()
     seen = texts.select("doc_id", F.posexplode(_each_shingle("words", _hash)).alias("at", "hash"))
-    windows = cut_lineage(seen.join(broadcast_if_small(cut_lineage(known)), "hash")
-                          .select("doc_id", "n_words", F.greatest(F.col("at") - F.col("item_at"), F.lit(0)).alias("first_word"))
-                          .distinct())
+    aligned = (seen.join(broadcast_if_small(cut_lineage(known)), "hash")
+               .select("doc_id", "n_words", (F.col("at") - F.col("item_at")).alias("start")).distinct())
+    shift = F.ceil((1 - similarity) * F.col("n_words")).cast("int")
+    windows = cut_lineage(aligned.select("doc_id", "n_words", F.explode(F.sequence(
+        F.greatest(F.col("start") - shift, F.lit(0)), F.greatest(F.col("start") + shift, F.lit(0)))).alias("first_word")).distinct())
 
     laid = (windows.groupBy("doc_id").agg(F.collect_set(F.struct("n_words", "first_word")).alias("places")))
     held = (texts.join(broadcast_if_small(cut_lineage(laid)), "doc_id")
