@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.llm.decontamination import find_benchmark_passages
@@ -10,6 +10,7 @@ from panelflow.llm.licences import scan_licences
 from panelflow.llm.near_duplicates import link_near_duplicates
 from panelflow.llm.packing import pack_documents
 from panelflow.llm.passages import repeated_passages
+from panelflow.llm.personal_data import KINDS, find_personal_data, train_tagger
 from panelflow.llm.quality import COUNTS, check_quality
 from panelflow.llm.sharding import shuffle_into_shards
 from panelflow.llm.tables import documents
@@ -74,3 +75,19 @@ def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold, with the place of each."""
     return find_benchmark_passages(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind and the place of every span."""
+    docs = documents(spark, folder)
+    found = find_personal_data(docs.select("doc_id", "text"), train_tagger(docs))
+    order = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    merged = F.array_sort(F.transform(F.concat("pattern_spans", "tagger_spans"), lambda s: F.struct(
+        F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    counts = [F.size(F.filter("pattern_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("pattern_spans")), 256).alias("base_sha256"),
+                        listed(merged).alias("spans"))
