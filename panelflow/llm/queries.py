@@ -88,6 +88,7 @@ def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     merged = F.array_sort(F.transform(F.concat("pattern_spans", "tagger_spans"), lambda s: F.struct(
         F.array_position(order, s["kind"]).alias("rank"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    counts = [F.size(F.filter("pattern_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.col("pattern_spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("pattern_spans")), 256).alias("base_sha256"),
                         listed(merged).alias("spans"))
