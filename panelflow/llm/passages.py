@@ -27,15 +27,30 @@ LEAST_BYTES = 100
 _GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 
 
-def rolling_hash(data: np.ndarray) -> np.ndarray:
-    """Gear hash at every byte, h = 2 h + gear[byte] modulo 2**32, by doubling the stretch it covers."""
-    value, span = _GEAR[data], 1
+def _rolled(gear: np.ndarray) -> np.ndarray:
+    """h = 2 h + gear modulo 2**32 along the last axis, by doubling the stretch that each value covers."""
+    value, span = gear, 1
     while span < WIDTH:
-        value[span:] += value[:-span] << np.uint32(span)
+        value[..., span:] += value[..., :-span] << np.uint32(span)
         span *= 2
     return value
 
 
+def rolling_hash(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Gear hash at every byte of texts that lie one after another between the offsets `at`."""
+    value = _rolled(_GEAR[data])
+    place, inside = _edges(at, WIDTH)  # there the hash must not look back into the text before
+    value[place[inside]] = _rolled(np.where(inside, _GEAR[data[place]], np.uint32(0)))[inside]
+    return value
+
+
+def _edges(at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first `width` positions of every text that has bytes, and which of them lie in it."""
+    start, end = at[:-1][np.diff(at) > 0], at[1:][np.diff(at) > 0]
+    place = start[:, None] + np.arange(width)
+    return np.minimum(place, end[:, None] - 1), place < end[:, None]
+
+
 def _window_max(value: np.ndarray, width: int) -> np.ndarray:
     """Largest of value[i : i + width] at each i, by doubling; beyond the end counts as 0."""
     out, span = value.copy(), 1
@@ -46,20 +61,30 @@ def _window_max(value: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def chunk_borders(data: np.ndarray, reach: int = REACH) -> np.ndarray:
-    """Positions after which a chunk ends: strict maxima of the hash within `reach` bytes."""
-    value = rolling_hash(data)
-    if len(value) <= reach:
+def chunk_borders(data: np.ndarray, at: np.ndarray, reach: int = REACH) -> np.ndarray:
+    """Positions after which a chunk ends: strict maxima of the hash within `reach` bytes of the same text."""
+    if not len(data):
         return np.zeros(0, int)
-    ahead = np.append(_window_max(value, reach)[1:], np.uint32(0))  # of the next `reach` values
-    behind = np.concatenate([np.zeros(reach, np.uint32), _window_max(value, reach)[: len(value) - reach]])
+    value = rolling_hash(data, at)
+    largest = _window_max(np.concatenate([np.zeros(reach, np.uint32), value, np.zeros(reach, np.uint32)]), reach)
+    behind, ahead = largest[: len(value)].copy(), largest[reach + 1 : reach + 1 + len(value)].copy()
+    place, inside = _edges(at, reach)
+    so_far = np.maximum.accumulate(np.where(inside, value[place], np.uint32(0)), 1)
+    behind[place[:, 0]] = 0
+    behind[place[:, 1:][inside[:, 1:]]] = so_far[:, :-1][inside[:, 1:]]
+    last = len(data) - 1  # the same from the other end
+    place, inside = _edges((len(data) - at)[::-1], reach)
+    place = last - place
+    so_far = np.maximum.accumulate(np.where(inside, value[place], np.uint32(0)), 1)
+    ahead[place[:, 0]] = 0
+    ahead[place[:, 1:][inside[:, 1:]]] = so_far[:, :-1][inside[:, 1:]]
     return np.flatnonzero((value > ahead) & (value > behind)) + 1
 
 
 def _chunks(texts: pa.Array) -> tuple[np.ndarray, ...]:
     """Text number, number in the text, first and end code point and digest of every whole chunk."""
     data, at = text_bytes(texts)
-    cut = np.unique(np.concatenate([chunk_borders(data), at]))
+    cut = np.unique(np.concatenate([chunk_borders(data, at), at]))
     start, end = cut[:-1], cut[1:]
     text = np.searchsorted(at, start, side="right") - 1
     point = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
@@ -85,8 +110,9 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
 def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
     """Passages that an earlier document (by doc_id) or an earlier place of the same one holds too.
 
-    One row per passage: doc_id, start, end (code points), first_doc_id (where it stands first) and
-    copies (the most often that one of its chunks occurs). Cutting these spans removes every
+    One row per passage: doc_id, start, end (code points), first_doc_id (the smallest id of the
+    documents where its chunks stand first) and copies (the most often that one of them occurs).
+    Cutting these spans removes every
     repetition and keeps the first. Passages shorter than `least_bytes` characters, null and empty
     texts and rows without doc_id give nothing; rows that repeat a doc_id count as one document.
     """
