@@ -4,8 +4,8 @@ Windows as long as a benchmark item are fingerprinted with SimHash. Fingerprints
 block more than the radius has bits, so any two within the radius agree in a block, which is what
 they are joined on. The weighted similarity of the word shingles then decides exactly.
 
-A window can only be similar to an item if it shares a shingle with it at about the same place. So
-windows are laid at every shift that still leaves enough in common with the item, and nowhere else.
+Shingles weigh as much as they occur, so no window has more in common with an item than one in which
+a shared shingle stands at the item's own place. Only such windows are laid.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from panelflow.llm.tables import broadcast_if_small, cut_lineage
 
 #: Words of a shingle.
 SHINGLE_WORDS = 5
-#: Least share of the shingle weight that a window and an item have in common.
+#: Least share of all shingles of a window and an item that both have.
 SIMILARITY = 0.8
 #: Bits by which fingerprints may differ. Windows of the least similarity differ by 10 bits on average.
 RADIUS = 20
@@ -31,31 +31,18 @@ def words_of(text: str) -> Column:
     return F.split(F.btrim(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(_SPACE)), "[ \\t\\n\\x0B\\f\\r]+")
 
 
-def _each_shingle(words: str, make) -> Column:
-    """`make` of every run of SHINGLE_WORDS words, in order; none if there are fewer words."""
+def shingles_of(words: str) -> Column:
+    """Hash of every run of SHINGLE_WORDS words, in order; none if there are fewer words."""
     last = F.size(words) - SHINGLE_WORDS + 1
     return F.transform(F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>")),
-                       lambda at: make(F.slice(words, at, SHINGLE_WORDS)))
-
-
-def _hash(run: Column) -> Column:
-    return F.xxhash64(run)
-
-
-def _weighted(run: Column) -> Column:
-    """A shingle and its weight, the number of its letters: long words say more about a passage."""
-    return F.struct(F.xxhash64(run).alias("hash"), F.length(F.array_join(run, "")).alias("weight"))
-
-
-def _weight(shingles: Column) -> Column:
-    return F.aggregate(shingles, F.lit(0), lambda total, s: total + s["weight"])
+                       lambda at: F.xxhash64(F.slice(words, at, SHINGLE_WORDS)))
 
 
 def simhash(shingles: Column) -> Column:
-    """64 bits: each says whether more weight of the shingles has it set than not."""
+    """64 bits: each says whether more of the shingles have it set than not."""
     def vote(bit: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0), lambda total, s: total + F.when(
-            F.call_function("shiftright", s["hash"], bit).bitwiseAND(F.lit(1)) == 1, s["weight"]).otherwise(-s["weight"]))
+        return F.aggregate(shingles, F.lit(0), lambda total, s: total + (
+            F.call_function("shiftright", s, bit).bitwiseAND(F.lit(1)) * 2 - 1).cast("int"))
 
     return F.aggregate(F.sequence(F.lit(0), F.lit(_BITS - 1)), F.lit(0).cast("long"), lambda bits, bit: bits.bitwiseOR(
         F.when(vote(bit) > 0, F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))))
@@ -77,26 +64,21 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     shingle, and rows with a null id, match nothing. Rows that repeat an id count as one.
     """
     items = cut_lineage(benchmark.filter("item_id IS NOT NULL").select("item_id", words_of("text").alias("words"))
-                        .withColumn("shingles", _each_shingle("words", _weighted))
-                        .filter(F.size("shingles") > 0)
-                        .select("item_id", F.size("words").alias("n_words"), F.array_distinct("shingles").alias("item"),
-                                F.transform("shingles", lambda s: s["hash"]).alias("hashes")))
+                        .select("item_id", F.size("words").alias("n_words"), shingles_of("words").alias("item"))
+                        .filter(F.size("item") > 0))
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", words_of("text").alias("words"))
 
-    known = items.select("n_words", F.posexplode("hashes").alias("item_at", "hash")).distinct()
-    seen = texts.select("doc_id", F.posexplode(_each_shingle("words", _hash)).alias("at", "hash"))
-    aligned = (seen.join(broadcast_if_small(cut_lineage(known)), "hash")
-               .select("doc_id", "n_words", (F.col("at") - F.col("item_at")).alias("start")).distinct())
-    shift = F.ceil((1 - similarity) * F.col("n_words")).cast("int")
-    windows = cut_lineage(aligned.select("doc_id", "n_words", F.explode(F.sequence(
-        F.greatest(F.col("start") - shift, F.lit(0)), F.greatest(F.col("start") + shift, F.lit(0)))).alias("first_word")).distinct())
-
-    laid = (windows.groupBy("doc_id").agg(F.collect_set(F.struct("n_words", "first_word")).alias("places")))
-    held = (texts.join(broadcast_if_small(cut_lineage(laid)), "doc_id")
-            .select("doc_id", "places", _each_shingle("words", _weighted).alias("shingles"))
+    known = items.select("n_words", F.posexplode("item").alias("item_at", "hash")).distinct()
+    seen = texts.select("doc_id", F.posexplode(shingles_of("words")).alias("at", "hash"))
+    start = F.greatest(F.col("at") - F.col("item_at"), F.lit(0))
+    windows = (seen.join(broadcast_if_small(cut_lineage(known)), "hash")
+               .select("doc_id", F.struct("n_words", start.alias("first_word")).alias("place")))
+    laid = cut_lineage(windows.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    held = (texts.join(broadcast_if_small(laid), "doc_id")
+            .select("places", "doc_id", shingles_of("words").alias("shingles"))
             .select("doc_id", "shingles", F.explode("places").alias("place"))
-            .select("doc_id", "place.*", F.array_distinct(F.slice(
-                "shingles", F.col("place.first_word") + 1, F.col("place.n_words") - SHINGLE_WORDS + 1)).alias("window"))
+            .select("doc_id", "place.*", F.slice(
+                "shingles", F.col("place.first_word") + 1, F.col("place.n_words") - SHINGLE_WORDS + 1).alias("window"))
             .filter(F.size("window") > 0))
     prints = cut_lineage(held.withColumn("print", simhash(F.col("window"))))
 
@@ -105,8 +87,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     near = (prints.select("doc_id", "n_words", "first_word", "print", "window", F.explode(_blocks("print", radius)).alias("block"))
             .join(broadcast_if_small(cut_lineage(item_blocks)), ["n_words", "block"])
             .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius))
-    common = _weight(F.array_intersect("window", "item"))
-    verified = (near.withColumn("similarity", common / (_weight(F.col("window")) + _weight(F.col("item")) - common))
+    times = lambda shingles, s: F.size(shingles) - F.size(F.array_remove(shingles, s))
+    common = F.aggregate(F.array_distinct("item"), F.lit(0), lambda total, s: total + F.least(
+        times(F.col("item"), s), times(F.col("window"), s)))
+    verified = (near.withColumn("common", common)
+                .withColumn("similarity", F.col("common") / (F.size("window") + F.size("item") - F.col("common")))
                 .filter(F.col("similarity") >= similarity))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "n_words"))
     return (verified.groupBy("doc_id", "item_id").agg(best.alias("best"))

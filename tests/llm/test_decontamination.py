@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from panelflow.llm.decontamination import find_benchmark_passages
 
@@ -12,7 +13,7 @@ SCHEMA = "doc_id long, text string"
 def every_window(docs, items):
     """Best similarity of any window of each document for each item, where it is 0.8 or more."""
     def weights(words):
-        return {tuple(words[k : k + 5]): len("".join(words[k : k + 5])) for k in range(len(words) - 4)}
+        return Counter(tuple(words[k : k + 5]) for k in range(len(words) - 4))
 
     found = {}
     for doc_id, text in docs:
@@ -20,10 +21,9 @@ def every_window(docs, items):
         for item_id, item in items:
             target = (item or "").lower().split()
             wanted = weights(target)
-            for at in range(max(1, len(words) - 5)) if wanted else []:
+            for at in range(max(1, len(words) - 4)) if wanted else []:
                 window = weights(words[at : at + len(target)])
-                both = sum(w for s, w in window.items() if s in wanted)
-                share = both / (sum(window.values()) + sum(wanted.values()) - both)
+                share = (window & wanted).total() / max(1, (window | wanted).total())
                 if share >= max(0.8, found.get((doc_id, item_id), 0)):
                     found[doc_id, item_id] = share
     return {key: round(share, 9) for key, share in found.items()}
