@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from panelflow.llm.components import connected_components
 from panelflow.llm.count_tree import group_counts, groups_for, join_sets
 from panelflow.llm.tables import broadcast_if_small, cut_lineage
-from panelflow.llm.words import WHITE_SPACE, mix, shingles, split_words
+from panelflow.llm.words import WHITE_SPACE, mix, shingles, small_batches, split_words
 
 #: Set sizes of one level lie within this factor of each other.
 LEVEL = 1.5
@@ -104,17 +104,11 @@ def block_keys(token: np.ndarray, at: np.ndarray, similarity: int) -> tuple[np.n
     return np.concatenate(places), np.concatenate(keys)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = TEXTS) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def describe_sets(docs: DataFrame, size: int) -> DataFrame:
     """doc_id, node (digest of the set), n_shingles and group counts of every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in small_batches(batches, TEXTS):
             token, at, node = shingle_sets(batch["text"], size)
             points = [np.minimum(group_counts(token[a:b], groups_for(b - a)), 255).astype(np.uint8).tobytes()
                       for a, b in zip(at[:-1], at[1:], strict=True)]
@@ -129,7 +123,7 @@ def _shared_blocks(docs: DataFrame, size: int, similarity: int) -> DataFrame:
     """(block, node) of the blocks that hold more than one node."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in small_batches(batches, TEXTS):
             token, at, node = shingle_sets(batch["text"], size)
             _, once = np.unique(node, return_index=True)  # copies within the batch go no further
             sizes = np.diff(at)
@@ -231,7 +225,7 @@ def _verified_links(texts: DataFrame, size: int, similarity: int) -> DataFrame:
         for table, _ in _by_group(batches, ["cluster", "left", "right"]):
             sets: list[np.ndarray] = []
             nodes: list[int] = []
-            for part in table.to_batches(max_chunksize=TEXTS):
+            for part in small_batches(table.to_batches(), TEXTS):
                 token, at, node = shingle_sets(part["text"], size)
                 sets += [np.sort(token[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
                 nodes += node.view(np.int64).tolist()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from panelflow.llm.words import hash_ranges, text_bytes
+from panelflow.llm.words import hash_ranges, small_batches, text_bytes
 
 #: Bytes that the rolling hash looks back on: each step shifts it by one bit.
 WIDTH = 32
@@ -97,7 +97,7 @@ def chunk_documents(docs: DataFrame) -> DataFrame:
     """One row per chunk of every text: doc_id, chunk (from 0), start, end (code points), digest."""
 
     def chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             text, number, start, end, digest = _chunks(batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].take(pa.array(text)), *(pa.array(x, pa.int32()) for x in (number, start, end)),

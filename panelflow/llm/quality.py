@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelflow.llm.tables import cut_lineage, extended
 from panelflow.llm.vocabulary import Vocabulary
-from panelflow.llm.words import WHITE_SPACE, Words, mix, split_words
+from panelflow.llm.words import WHITE_SPACE, Words, mix, small_batches, split_words
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 #: Half width of a language's accepted band, in median absolute deviations from its median.
@@ -95,7 +95,7 @@ def measure(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = np.zeros(max(shared.value.ranks.values()) + 1, bool)
         partial[list(shared.value.partial_characters())] = True
-        for batch in batches:
+        for batch in small_batches(batches):
             words = split_words(batch["text"], WHITE_SPACE, lower=False)
             data, at = words.data, words.text_start
             counts = [words.per_text(), _per_text(((data & 0xC0) != 0x80) & ~WHITE_SPACE[data], at),

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.llm.tables import extended
-from panelflow.llm.words import LOWER, PUNCTUATION, Words, split_words
+from panelflow.llm.words import LOWER, PUNCTUATION, Words, small_batches, split_words
 
 #: Labelled documents that a model is fitted on, at most; chosen by a hash of their id.
-TRAINING_ROWS = 5_000
+TRAINING_ROWS = 3_000
 #: Lengths in bytes of the word beginnings that count as features, besides the whole word.
 STEMS = (4, 5, 6)
 #: Features must occur in these shares of the toxic documents: the common ones are found first, then
@@ -58,7 +58,7 @@ def _pairs(key: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.nd
     """Distinct keys, and each distinct pair of a key (by its place in them) and a text."""
     keys, at = np.unique(key, return_inverse=True)
     pair = np.unique(at * words.n_texts + words.text)
-    return keys, pair // max(1, words.n_texts), pair % max(1, words.n_texts)
+    return keys, (pair // max(1, words.n_texts)).astype(np.int32), (pair % max(1, words.n_texts)).astype(np.int32)
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
@@ -224,7 +224,7 @@ def detect_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores, spans = score_texts(shared.value, batch["text"])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(scores), pa.array(spans, kind)],

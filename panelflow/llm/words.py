@@ -7,10 +7,12 @@ Two words are equal when their 64-bit hashes are equal.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes between words: space, tab, line breaks, vertical tab and form feed.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -67,6 +69,21 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], texts: int = 2000, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most `texts` rows, and of `size` bytes of column `text` unless one text is longer.
+
+    Arrays over the bytes and words of a batch take many times its own size.
+    """
+    for batch in batches:
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(total):
+            before = total[start - 1] if start else 0
+            end = min(start + texts, max(start + 1, int(np.searchsorted(total, before + size, side="right"))))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """The first n powers of base, modulo 2**64."""
     out = np.full(n, base, np.uint64)
