@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.llm.char_tagger import WINDOW, CharTagger, classes, tag_stretches
-from panelflow.llm.tables import extended
+from panelflow.llm.tables import extended, fit_in_task
 
 KINDS = ("email", "ip", "card", "phone")
 #: Texts that the tagger is trained on, at most; chosen by a hash of the text.
@@ -121,14 +121,15 @@ def training_windows(texts: list[str], seed: int = 0, most: int = TRAINING_WINDO
 def train_tagger(docs: DataFrame, rows: int = TRAINING_ROWS) -> CharTagger | None:
     """A tagger trained on at most `rows` different texts with digits or "@"; None if there are none."""
     texts = docs.filter(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("key"))
-    chosen = [r.key for r in texts.select("key").distinct().orderBy("key").limit(rows).collect()]
-    if not chosen:
-        return None
-    sample = {r.key: r.text for r in texts.filter(F.col("key") <= chosen[-1]).dropDuplicates(["key"]).collect()}
-    x, gold = training_windows([sample[key] for key in chosen])
-    tagger = CharTagger(1 + len(KINDS))
-    tagger.fit(x, gold)
-    return tagger
+    last = texts.select("key").distinct().orderBy("key").limit(rows).agg(F.max("key")).first()[0]
+    sample = texts.filter(F.col("key") <= last).dropDuplicates(["key"])
+
+    def fit(found: pa.Table) -> CharTagger:
+        tagger = CharTagger(1 + len(KINDS))
+        tagger.fit(*training_windows(found.sort_by("key")["text"].to_pylist()))
+        return tagger
+
+    return None if last is None else fit_in_task(sample, fit)
 
 
 def _runs(tags: np.ndarray, offset: int) -> Iterator[Span]:

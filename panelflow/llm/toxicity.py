@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm.tables import extended
+from panelflow.llm.tables import extended, fit_in_task
 from panelflow.llm.words import LOWER, PUNCTUATION, Words, small_batches, split_words
 
 #: Labelled documents that a model is fitted on, at most; chosen by a hash of their id.
@@ -62,7 +62,7 @@ def _pairs(key: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
-    """Fit a model on whole labelled texts. Without both labels present, every score is the base rate."""
+    """Fit a model on whole labelled texts. Without any toxic one, every score is near 0."""
     words, label = split_words(texts, PUNCTUATION), labels.astype(float)
     features = [_pairs(key, words) for key in word_keys(words)]
     weights = [np.zeros(len(keys)) for keys, _, _ in features]
@@ -172,6 +172,8 @@ def _fit_chain(model: ToxicityModel, words: Words, evidence: np.ndarray, gold: n
 
 def _fit_curve(x: np.ndarray, label: np.ndarray) -> np.ndarray:
     """Logistic curve from the log of the expected toxic words to the label, by Newton's method."""
+    if not label.any():
+        return np.array([-5.0, 0.0])
     design, curve = np.stack([np.ones(len(x)), x], 1), np.zeros(2)
     for _ in range(25):
         p = 1 / (1 + np.exp(-design @ curve))
@@ -210,8 +212,9 @@ def train(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> To
               .groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-              .dropDuplicates(["doc_id"]).select("text", "_toxic").toArrow())
-    return fit(sample["text"], sample["_toxic"].to_numpy() > 0)
+              .dropDuplicates(["doc_id"]).select("text", "_toxic"))
+    model = fit_in_task(sample, lambda rows: fit(rows["text"], rows["_toxic"].to_numpy() > 0))
+    return model or fit(pa.array([], pa.string()), np.zeros(0))
 
 
 def detect_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

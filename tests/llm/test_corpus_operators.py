@@ -115,6 +115,8 @@ def test_toxicity_on_held_out_documents(spark):
     for k in range(600, 900):
         assert all(rows[k][s.start : s.end].startswith("Zork") for s in found[k].toxic_spans)
     assert found[900].toxicity_score == found[901].toxicity_score < 0.5
+    untaught = detect_toxicity(docs.limit(5), train(docs, labels.limit(0)))
+    assert all(r.toxicity_score < 0.5 for r in untaught.collect())
 
 
 def test_revisits(spark):
