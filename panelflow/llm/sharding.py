@@ -73,6 +73,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, block_rows:
     kept = docs.drop("shard", "slot")
     rows = kept.rdd  # one object for both passes, so that both see the same partitions
     counts = rows.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+    if sum(counts) != kept.count():
+        raise RuntimeError("the table gives other rows each time it is read; store it before the shuffle")
     sizes = even_sizes(sum(counts), shards)
     split = [even_sizes(size, max(1, -(-size // block_rows))) for size in sizes]
     blocks = np.array([n for parts in split for n in parts], np.int64)
