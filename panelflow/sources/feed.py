@@ -11,7 +11,6 @@ import logging
 import warnings
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,48 +48,49 @@ def _typed_feed(df: DataFrame, nulled: bool) -> DataFrame:
     return df.select(*cols)
 
 
-def csv_scan(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def _open_csv(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
+    options = CSV_TEXT_OPTIONS | {"inferSchema": "false", "multiLine": str(multi_line).lower()}
+    return spark.read.options(**options).csv(path)
+
+
+def csv_scan(spark: SparkSession, path: str | Sequence[str], multi_line: bool = False) -> DataFrame:
     """Read feed CSV files with a header; every field is text, tokens become null.
 
     Columns are bound by header name, so their order does not matter and extra
-    columns are ignored. Files stay splittable (no multi-line records).
+    columns are ignored. With ``multi_line`` quoted fields may hold line breaks;
+    each file is then read by one task.
     """
-    raw = spark.read.options(**CSV_TEXT_OPTIONS).option("inferSchema", "false").csv(path)
-    return _typed_feed(raw, nulled=True)
+    return _typed_feed(_open_csv(spark, path, multi_line), nulled=True)
 
 
-def read_source(spark: SparkSession, path: str) -> DataFrame:
-    """Read one feed source, as stored: Parquet, or CSV when the path ends in ``.csv``.
-
-    A missing or unreadable source raises here, at read time; bad content does
-    not, so it is never mistaken for an unreadable source.
-    """
-    if path.rstrip("/").lower().endswith(".csv"):
-        return csv_scan(spark, path)
-    return _typed_feed(spark.read.parquet(path), nulled=False)
+def _is_csv(path: str) -> bool:
+    return path.rstrip("/").lower().endswith(".csv")
 
 
 def source_failover(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The feed from the first readable of an ordered list of sources.
 
-    Each failure to read is logged as a warning before the next source is
-    tried; when none can be read the last error is raised.
+    A path ending in ``.csv`` is read as CSV, any other as Parquet. Each failure
+    to open a source (missing, corrupt, unreachable) is logged as a warning before
+    the next one is tried; when none can be read the last error is raised. A source
+    that opens is never skipped: if it lacks a column, that raises.
     """
     if not paths:
         raise ValueError("source_failover needs at least one source")
     error: Exception | None = None
     for i, path in enumerate(paths):
         try:
-            df = read_source(spark, path)
-            if i:
-                log.warning("read feed from fallback source %s", path)
-            return df
-        except (AnalysisException, OSError) as exc:
+            raw = _open_csv(spark, path) if _is_csv(path) else spark.read.parquet(path)
+        except Exception as exc:  # storage clients raise errors of many kinds
             error = exc
             msg = f"feed source {path} could not be read ({type(exc).__name__}); "
             msg += "trying the next source" if i + 1 < len(paths) else "no source left"
             warnings.warn(msg, RuntimeWarning, stacklevel=2)
             log.warning(msg)
+        else:
+            if i:
+                log.warning("read feed from fallback source %s", path)
+            return _typed_feed(raw, nulled=_is_csv(path))
     raise RuntimeError(f"no feed source could be read: {list(paths)}") from error
 
 

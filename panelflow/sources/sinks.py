@@ -58,11 +58,11 @@ def csv_read(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     """Read CSV written by ``csv_sink`` back by header name, typing each column.
 
     The schema gives the wanted names and types; fields are read as text and
-    bound by header, never by position.
+    bound by header, never by position. Quoted fields may hold line breaks.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    raw = spark.read.options(**CSV_TEXT_OPTIONS).option("inferSchema", "false").csv(path)
+    raw = spark.read.options(**CSV_TEXT_OPTIONS).option("inferSchema", "false").option("multiLine", "true").csv(path)
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -123,36 +123,37 @@ def latest_totals_table(spark: SparkSession, out: str) -> DataFrame:
 # ---------------------------------------------------------------- key counts: check and profile
 
 
-def _key_counts(stream: DataFrame, as_of) -> DataFrame:
+def _key_counts(stream: DataFrame) -> DataFrame:
     population = parse_number("population")
-    # A stream's aggregates must be deterministic, so "the run's date" is
-    # fixed once, when the job starts, rather than read per micro-batch.
-    a = as_of_column(dt.date.today() if as_of is None else as_of)
     return stream.groupBy("location", "date").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("location").isNull() | F.col("date").isNull()).alias("v_null"),
         F.count_if(F.coalesce(population, F.lit(0.0)) <= 0).alias("v_pos"),
-        F.count_if(F.col("date") > a).alias("v_fut"),
     )
 
 
 def _key_table(spark: SparkSession, out: str) -> DataFrame:
-    return _newest(spark.read.parquet(out), ["location", "date"], ["n", "v_null", "v_pos", "v_fut"])
+    return _newest(spark.read.parquet(out), ["location", "date"], ["n", "v_null", "v_pos"])
 
 
 def stream_check_input(stream: DataFrame, out: str, checkpoint: str,
                        as_of: dt.date | str | None = None) -> DataFrame:
-    """Keep per-key line and rule counts; returns the current ``check_input`` verdict."""
-    counts = _key_counts(stream, as_of)
+    """Keep per-key line and rule counts; returns the current ``check_input`` verdict.
+
+    What lies in the future is decided when the counts are read, so a later
+    ``as_of`` holds for lines of earlier runs too.
+    """
+    counts = _key_counts(stream)
     _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
     try:
         keys = _key_table(stream.sparkSession, out)
     except AnalysisException:  # no batch has been written yet: no line seen
         keys = stream.sparkSession.createDataFrame(
-            [], "location string, date date, n long, v_null long, v_pos long, v_fut long")
+            [], "location string, date date, n long, v_null long, v_pos long")
+    late = F.when(F.col("date") > as_of_column(dt.date.today() if as_of is None else as_of), F.col("n")).otherwise(0)
     one = keys.agg(
         F.sum("n").alias("n"),
-        (F.sum("v_null") + F.sum("v_pos") + F.sum(F.col("n") - 1) + F.sum("v_fut")).alias("v"),
+        (F.sum("v_null") + F.sum("v_pos") + F.sum(F.col("n") - 1) + F.sum(late)).alias("v"),
         F.max("date").alias("max_date"),
     )
     v = F.coalesce(F.col("v"), F.lit(0)).cast("long")

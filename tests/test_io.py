@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from panelflow.plans import panel, summary
 from panelflow.sources import feed as feeds
@@ -46,6 +47,25 @@ def test_failover_reads_fallback_then_raises(spark, tmp_path):
         feeds.source_failover(spark, [missing, str(tmp_path / "also_missing")])
 
 
+def test_failover_skips_only_what_cannot_be_opened(spark, tmp_path):
+    good, corrupt, narrow = tmp_path / "good", tmp_path / "corrupt.parquet", tmp_path / "narrow"
+    feed = raw_feed(spark, series("A", dt.date(2024, 1, 1), [1, 2], [1, 1]))
+    feed.write.parquet(str(good))
+    feed.drop("population").write.parquet(str(narrow))
+    corrupt.write_text("no table")  # made up: a damaged download
+    for primary in (str(corrupt), "nowhere://host/feed", "hdfs://no.such.host:1/feed"):
+        with pytest.warns(RuntimeWarning):
+            assert feeds.source_failover(spark, [primary, str(good)]).count() == 2
+    with pytest.raises(AnalysisException):
+        feeds.source_failover(spark, [str(narrow), str(good)])
+
+
+def test_csv_keeps_line_breaks(spark, tmp_path):
+    table = spark.createDataFrame([("North\nSouth", 1), ("East", 2)], "location string, n int")
+    assert sinks.csv_sink(table, str(tmp_path / "names")) == 2
+    assert sorted(sinks.csv_read(spark, str(tmp_path / "names"), table.schema).collect()) == sorted(table.collect())
+
+
 def test_raw_snapshot_replaces_last_copy(spark, tmp_path):
     path = str(tmp_path / "snap")
     first = raw_feed(spark, series("A", dt.date(2024, 1, 1), [1, 2, 3], [1, 1, 1]))

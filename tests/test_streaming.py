@@ -85,6 +85,17 @@ def test_check_input_stream(spark, landed, tmp_path):
     assert not got[0]["passed"] and got[0]["n_violations"] >= 3
 
 
+def test_check_input_stream_after_a_later_start(spark, landed, tmp_path):
+    stream, out, cp, raw = _stream(spark, landed, tmp_path)
+    feed = ingest_table(raw).withColumn("population_value", parse_number("population"))
+    found = []
+    for day in (dt.date(2024, 7, 5), dt.date(2024, 7, 12)):
+        got = fs.stream_check_input(stream, out, cp, as_of=day).collect()
+        assert got == checks.check_input(feed, as_of=day).collect()
+        found.append(got[0]["n_violations"])
+    assert found[0] > found[1]
+
+
 def test_profile_table_stream(spark, landed, tmp_path):
     stream, out, cp, raw = _stream(spark, landed, tmp_path)
     got = fs.stream_profile_table(stream, out, cp).collect()
