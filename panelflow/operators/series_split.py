@@ -14,15 +14,12 @@ How chunks are found, without ever collecting a series:
 
 * one grouped count per entity (aggregated on the map side) finds the long
   entities; usually there is none, and the series is windowed whole;
-* for long entities only, a grouped count per ``(entity, date)`` and
-  a running count over dates per entity give each date's position; entities
-  with more than ``chunk_rows`` rows are cut every ``chunk_rows`` rows at date
-  boundaries, and a single date with more than ``chunk_rows`` rows is cut
-  further into ``line_no`` ranges;
-* the list of long entities and the chunk map (one row per day of a long
-  entity) are written to scratch folders of the shared root (removed at once
-  when empty), counted, and broadcast when small enough, else joined by
-  shuffle;
+* for long entities only, rows are counted per ``(entity, date, block)``, where a
+  block is a range of ``chunk_rows`` values of the unique ``line_no``, so none has
+  more rows than that; a running count over them cuts a chunk about every
+  ``chunk_rows`` rows, also within a day that is repeated very many times;
+* the list of long entities and the chunk map are written to scratch folders of
+  the shared root, so their size is known and Spark picks the join by it;
 * halo rows come from the last ``halo`` rows of each chunk (a group limit
   applied before the exchange): among those tails, the ``halo`` rows before a
   chunk's first row are exactly its predecessors, and they are matched to
@@ -33,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.operators.tables import last_rows
@@ -41,37 +38,31 @@ from panelflow.sources import storage
 
 # Rows per chunk of a long series; an entity at or below this stays whole.
 CHUNK_ROWS = 2_000_000
-# Largest chunk map (rows) that is broadcast to the join with the series.
-BROADCAST_ROWS = 2_000_000
 
 CHUNK = "_chunk"
-PART = "_part"
 HALO = "_halo"
-_HELPERS = (CHUNK, PART, HALO)
+_HELPERS = (CHUNK, HALO)
+_BLOCK = "_block"
+
+
+def _block(tie: str, chunk_rows: int) -> Column:
+    return F.floor(F.col(tie) / F.lit(chunk_rows)).cast("long")
 
 
 def chunk_map(df: DataFrame, keys: Sequence[str], chunk_rows: int = CHUNK_ROWS,
               date: str = "date", tie: str = "line_no") -> DataFrame:
-    """``(keys, date, _chunk, _parts, _lo, _width)`` for every day of an entity with more than
-    ``chunk_rows`` rows. Days of ordinary entities do not appear."""
+    """``(keys, date, _block, _chunk)`` for every day and block of an entity with more than
+    ``chunk_rows`` rows. No chunk has more than twice as many. Ordinary entities do not appear."""
     keys = list(keys)
-    days = df.groupBy(*keys, date).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(tie).alias("_lo"), F.max(tie).alias("_hi"))
+    units = df.groupBy(*keys, date, _block(tie, chunk_rows).alias(_BLOCK)).agg(F.count(F.lit(1)).alias("_n"))
     by_entity = Window.partitionBy(*keys)
-    before = by_entity.orderBy(F.col(date).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumns({
+    before = by_entity.orderBy(F.col(date).asc_nulls_first(), _BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    units = units.withColumns({
         "_cum": F.coalesce(F.sum("_n").over(before), F.lit(0)),
         "_total": F.sum("_n").over(by_entity),
     })
-    parts = F.greatest(F.ceil(F.col("_n") / F.lit(chunk_rows)), F.lit(1)).cast("long")
-    long_days = days.where(F.col("_total") > chunk_rows)
-    return long_days.select(
-        *keys, date,
-        F.floor(F.col("_cum") / F.lit(chunk_rows)).cast("long").alias(CHUNK),
-        parts.alias("_parts"),
-        "_lo",
-        F.ceil((F.col("_hi") - F.col("_lo") + F.lit(1)) / parts).cast("long").alias("_width"),
-    )
+    return units.where(F.col("_total") > chunk_rows).select(
+        *keys, date, _BLOCK, F.floor(F.col("_cum") / F.lit(chunk_rows)).cast("long").alias(CHUNK))
 
 
 def _write_small(df: DataFrame, name: str) -> tuple[DataFrame, int, str]:
@@ -84,11 +75,6 @@ def _write_small(df: DataFrame, name: str) -> tuple[DataFrame, int, str]:
     return saved, saved.count(), path
 
 
-def _sized_side(df: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast a join side whose row count is known to be small; otherwise leave it to a shuffle."""
-    return F.broadcast(df) if n_rows <= BROADCAST_ROWS else df
-
-
 def split_series(
     df: DataFrame,
     keys: Sequence[str],
@@ -106,40 +92,37 @@ def split_series(
     """
     keys = list(keys)
     date, tie = order
-    part_keys = [*keys, CHUNK, PART]
+    part_keys = [*keys, CHUNK]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     long_keys, n_long, keys_path = _write_small(
         counts.where(F.col("_n") > chunk_rows).select(*keys), "long_entities")
     if n_long == 0:
         storage.remove_own_dir(df.sparkSession, keys_path)
-        whole = df.withColumns({CHUNK: F.lit(0).cast("long"), PART: F.lit(0).cast("long"),
-                                HALO: F.lit(False)})
+        whole = df.withColumns({CHUNK: F.lit(0).cast("long"), HALO: F.lit(False)})
         return whole, part_keys
-    long_series = df.join(_sized_side(long_keys, n_long), on=keys, how="left_semi")
-    cmap, n_map, _ = _write_small(chunk_map(long_series, keys, chunk_rows, date, tie), "chunk_map")
-    tagged = df.join(_sized_side(cmap, n_map), on=[*keys, date], how="left")
-    part = F.when(F.col("_parts") > 1, F.floor((F.col(tie) - F.col("_lo")) / F.col("_width")))
+    long_series = df.join(long_keys, on=keys, how="left_semi")
+    cmap, _, _ = _write_small(chunk_map(long_series, keys, chunk_rows, date, tie), "chunk_map")
+    tagged = df.withColumn(_BLOCK, _block(tie, chunk_rows)).join(cmap, on=[*keys, date, _BLOCK], how="left")
     tagged = tagged.withColumns({
+        "_long": F.col(CHUNK).isNotNull(),
         CHUNK: F.coalesce(F.col(CHUNK), F.lit(0)).cast("long"),
-        PART: F.coalesce(part, F.lit(0)).cast("long"),
         HALO: F.lit(False),
-        "_long": F.col("_parts").isNotNull(),
-    }).drop("_parts", "_lo", "_width")
+    }).drop(_BLOCK)
 
     long_rows = tagged.where(F.col("_long"))
     tails = last_rows(long_rows, part_keys, order, halo)
     positioned = tails.withColumn(
         "_tpos", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     sizes = tails.groupBy(*part_keys).agg(F.count(F.lit(1)).alias("_s"))
-    earlier = Window.partitionBy(*keys).orderBy(CHUNK, PART).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(
-        *keys, F.col(CHUNK).alias("_to_chunk"), F.col(PART).alias("_to_part"),
+        *keys, F.col(CHUNK).alias("_to_chunk"),
         F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_k"))
     reach = F.sequence(F.col("_tpos"), F.col("_tpos") + F.lit(halo - 1))
     halo_rows = (positioned.withColumn("_k", F.explode(reach))
                  .join(starts.where(F.col("_k") > 0), on=[*keys, "_k"], how="inner")
-                 .withColumns({CHUNK: F.col("_to_chunk"), PART: F.col("_to_part"), HALO: F.lit(True)}))
-    columns = [*df.columns, CHUNK, PART, HALO]
+                 .withColumns({CHUNK: F.col("_to_chunk"), HALO: F.lit(True)}))
+    columns = [*df.columns, CHUNK, HALO]
     rows = tagged.select(*columns).unionByName(halo_rows.select(*columns))
     return rows, part_keys
 

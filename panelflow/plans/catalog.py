@@ -124,6 +124,16 @@ def panel_metrics_7d(spark: SparkSession, sf_dir: str) -> DataFrame:
     return panel.panel_metrics_7d(cleaned_panel(spark, sf_dir))
 
 
+def hot_location_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same metrics over the feed in which one location sends half of all lines."""
+    feed = feeds.ingest(spark, [table_path(sf_dir, "resent_reports")])
+    return panel.panel_metrics_7d(panel.clean_panel(feed))
+
+
+def latest_vaccination_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return summary.latest_vaccination_totals(ingested_feed(spark, sf_dir))
+
+
 def rolling_mean_cases_7d(spark: SparkSession, sf_dir: str) -> DataFrame:
     return panel.rolling_mean_cases_7d(cleaned_panel(spark, sf_dir))
 

@@ -65,7 +65,7 @@ def run_entity_names(runs: DataFrame) -> DataFrame:
     """
     names = runs.where(F.col("entities").isNotNull()).select(
         "run_id", F.explode(F.split("entities", ",")).alias("location"))
-    names = names.select("run_id", F.trim("location").alias("location"))
+    names = names.select("run_id", F.regexp_replace("location", r"(?U)^\s+|\s+$", "").alias("location"))
     return names.where(F.col("location") != "").distinct()
 
 

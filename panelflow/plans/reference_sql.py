@@ -95,6 +95,7 @@ GROWTH_FACTOR_7D_SQL = _BASE + "SELECT location, date, factor_crec_7d, line_no F
 WEEKLY_CASE_TOTALS_SQL = _BASE + "SELECT location, date, cases_7d, cases_7d_prev, line_no FROM metrics2"
 PANEL_METRICS_7D_SQL = _BASE + (
     "SELECT location, date, incidencia_7d, cases_7d, cases_7d_prev, factor_crec_7d, line_no FROM metrics2")
+HOT_LOCATION_METRICS_SQL = PANEL_METRICS_7D_SQL.replace("daily_reports", "resent_reports")
 ROLLING_MEAN_CASES_7D_SQL = _with(_feed_cte(), _panel_cte()) + (
     "SELECT location, date, AVG(new_cases) OVER (PARTITION BY location ORDER BY date, line_no "
     "ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS cases_mean_7, line_no FROM panel")

@@ -17,7 +17,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.functions import format_date, latest_date, round_half_even, truncate_int
+from panelflow.functions import format_date, latest_date, parse_number, round_half_even, truncate_int
 from panelflow.operators.tables import filter_entities, last_rows, latest_row, outer_join, rename_columns
 from panelflow.plans.panel import ORDER, clean_panel, with_window_metrics
 
@@ -38,6 +38,14 @@ def latest_totals(panel: DataFrame, keys: Sequence[str] = ("location",)) -> Data
     return last.select(*keys[:-1], *LATEST_TOTALS_COLUMNS)
 
 
+def latest_vaccination_totals(feed: DataFrame) -> DataFrame:
+    """People fully vaccinated and total deaths on the same line as each location's latest totals."""
+    more = ["people_fully_vaccinated", "total_deaths"]
+    last = latest_row(clean_panel(feed, carry=more), ["location"], ORDER,
+                      cols=["date", "total_cases", "people_vaccinated", *more])
+    return last.select(*LATEST_TOTALS_COLUMNS, *[parse_number(c).alias(c) for c in more])
+
+
 def _zero_if_null(c: Column) -> Column:
     # Adding 0.0 also turns a negative zero into 0.0.
     return F.coalesce(c, F.lit(0.0)) + F.lit(0.0)

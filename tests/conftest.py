@@ -53,7 +53,7 @@ def odd_dir() -> str:
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the feed tables of ``sf_dir`` as views."""
     con = duckdb.connect()
-    for t in ("daily_reports", "countries", "run_requests", "locations"):
+    for t in ("daily_reports", "resent_reports", "countries", "run_requests", "locations"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{sf_dir}/{t}.parquet'")
     return con
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from panelflow.plans import catalog
+from panelflow.plans import catalog, summary
 from panelflow.plans import reference_sql as sql
 from tests.conftest import duck, rows_of
 
@@ -24,6 +24,7 @@ CASES = {
     "growth_factor_7d": (catalog.growth_factor_7d, sql.GROWTH_FACTOR_7D_SQL),
     "weekly_case_totals": (catalog.weekly_case_totals, sql.WEEKLY_CASE_TOTALS_SQL),
     "panel_metrics_7d": (catalog.panel_metrics_7d, sql.PANEL_METRICS_7D_SQL),
+    "hot_location_metrics": (catalog.hot_location_metrics, sql.HOT_LOCATION_METRICS_SQL),
     "rolling_mean_cases_7d": (catalog.rolling_mean_cases_7d, sql.ROLLING_MEAN_CASES_7D_SQL),
     "death_incidence_7d": (catalog.death_incidence_7d, sql.DEATH_INCIDENCE_7D_SQL),
     "death_growth_factor_7d": (catalog.death_growth_factor_7d, sql.DEATH_GROWTH_FACTOR_7D_SQL),
@@ -63,6 +64,20 @@ def test_matches_sql_on_small_tables(spark, small_dir, name):
     _compare(spark, small_dir, name)
 
 
+def test_latest_vaccination_totals(spark, odd_dir):
+    """Each row holds the latest totals, and two more measures of the very same feed line."""
+    found = catalog.latest_vaccination_totals(spark, odd_dir)
+    totals = summary.latest_totals(catalog.cleaned_panel(spark, odd_dir))
+    assert rows_of(found.select(totals.columns).collect()) == rows_of(totals.collect())
+    line = {r.location: r.line_no for r in sorted(
+        catalog.cleaned_panel(spark, odd_dir).select("date", "line_no", "location").collect())}
+    text = {r.line_no: r for r in catalog.read_table(spark, odd_dir, "daily_reports").collect()}
+    for r in found.collect():
+        source = text[line[r.location]]
+        for value, written in ((r.people_fully_vaccinated, source.people_fully_vaccinated), (r.total_deaths, source.total_deaths)):
+            assert (value is None and not (written or "").strip().replace(".", "").isdigit()) or value == float(written)
+
+
 @pytest.mark.parametrize("name", ODD)
 def test_matches_sql_on_odd_tables(spark, odd_dir, name):
     _compare(spark, odd_dir, name)

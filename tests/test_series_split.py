@@ -40,14 +40,28 @@ def test_chunked_means_equal_whole(spark, long_panel):
         assert sorted(fn(long_panel, chunk_rows=5).collect()) == sorted(fn(long_panel, chunk_rows=None).collect())
 
 
-def test_long_days_are_cut_by_line_ranges(spark, long_panel):
+def chunk_sizes(rows, keys):
+    return [r["count"] for r in rows.where(~F.col("_halo")).groupBy(*keys).count().collect()]
+
+
+def test_long_days_are_cut(spark, long_panel):
     cmap = series_split.chunk_map(long_panel, ["location"], chunk_rows=10).collect()
     assert {r["location"] for r in cmap} == {"Long"}
-    assert max(r["_parts"] for r in cmap) == 4
     rows, keys = series_split.split_series(long_panel, ["location"], chunk_rows=10)
-    assert keys == ["location", "_chunk", "_part"]
-    per_chunk = rows.where(~F.col("_halo")).groupBy(*keys).count().collect()
-    assert max(r["count"] for r in per_chunk) <= 2 * 10
+    assert keys == ["location", "_chunk"]
+    assert max(chunk_sizes(rows, keys)) <= 2 * 10
+
+
+def test_a_late_burst_of_one_day_is_cut_by_rows(spark, long_panel):
+    day = F.lit("2024-01-01").cast("date")
+    line = F.when(F.col("id") == 0, 1).otherwise(1_000_000 + F.col("id"))  # one early line, 999 late repeats
+    burst = spark.range(1000).select(*[
+        {"line_no": line, "date": day, "location": F.lit("Hot"), "new_cases": F.col("id").cast("double")}
+        .get(c, F.lit(1000.0)).cast(t).alias(c) for c, t in long_panel.dtypes])
+    rows, keys = series_split.split_series(burst, ["location"], chunk_rows=100)
+    assert max(chunk_sizes(rows, keys)) <= 2 * 100
+    whole = panel.panel_metrics_7d(burst, chunk_rows=None).collect()
+    assert sorted(panel.panel_metrics_7d(burst, chunk_rows=100).collect()) == sorted(whole)
 
 
 def test_report_keys_with_run_prefix(spark, long_panel):
