@@ -6,8 +6,9 @@ None of these shuffle except ``outer_join``, ``sort_panel`` and ``latest_row``.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -81,15 +82,20 @@ def sort_panel(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 def latest_row(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str] | None = None
 ) -> DataFrame:
-    """The whole last row per entity by ``order`` (nulls kept, never an earlier value).
+    """The whole last row per entity by ``order``, a date column and then a whole-number column.
 
-    Written as a grouped ``max_by`` of a struct, which aggregates partially on
-    the map side: a hot entity sends one row per input partition through the
-    shuffle, not its whole history.
+    Nulls are kept, never replaced by an earlier value. Every column is a grouped
+    ``max_by`` over one number made of both, so rows are hashed, not sorted (unless
+    ``cols`` holds text), and a hot entity sends one row per input partition
+    through the shuffle, not its whole history.
     """
     cols = [c for c in (cols or df.columns) if c not in keys]
-    latest = F.max_by(F.struct(*cols), F.struct(*order)).alias("_latest")
-    return df.groupBy(*keys).agg(latest).select(*keys, *[F.col("_latest")[c].alias(c) for c in cols])
+    day, line = order
+    # Days count in steps of 10^20, wider than the range of a long.
+    place = (F.unix_date(day).cast("decimal(10,0)") * F.lit(Decimal(10 ** 20))
+             + F.coalesce(F.col(line), F.lit(-(2 ** 63))).cast("decimal(20,0)"))
+    rows = df.withColumn("_place", place)
+    return rows.groupBy(*keys).agg(*[F.max_by(c, "_place").alias(c) for c in cols])
 
 
 def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int) -> DataFrame:
@@ -101,7 +107,3 @@ def last_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], n: int)
     """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
-
-
-def struct_key(*cols: str | Column) -> Column:
-    return F.struct(*cols)

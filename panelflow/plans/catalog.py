@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from panelflow.functions import parse_number
 from panelflow.operators import checks
-from panelflow.plans import jobs, panel, profiles, summary
-from panelflow.plans.reference_sql import REPLAY_CUTOFFS
+from panelflow.plans import audits, jobs, panel, profiles, summary
 from panelflow.sources import feed as feeds
 from panelflow.sources import sinks, storage
 
+#: Days at whose end the summary is replayed.
+REPLAY_CUTOFFS = ("2020-06-30", "2021-03-31", "2022-01-15", "2023-06-30", "2024-08-04")
+
 
 def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
@@ -56,11 +58,11 @@ def ingest_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = feeds.source_failover(spark, feed_sources(sf_dir))
-    return feeds.raw_snapshot(raw, storage.job_output_dir(spark, "raw_snapshot"))
+    return feeds.raw_snapshot(raw, storage.job_output_dir(spark, "raw_snapshot", sf_dir))
 
 
 def csv_sink_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    path = storage.job_output_dir(spark, "csv_sink_roundtrip")
+    path = storage.job_output_dir(spark, "csv_sink_roundtrip", sf_dir)
     sinks.csv_sink(summary.latest_totals(cleaned_panel(spark, sf_dir)), path)
     return sinks.csv_read(spark, path, jobs.LATEST_TOTALS_SCHEMA)
 
@@ -156,28 +158,28 @@ def latest_panel_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def latest_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Latest totals, written as a CSV table and returned as read back."""
-    path = storage.job_output_dir(spark, "latest_totals")
+    path = storage.job_output_dir(spark, "latest_totals", sf_dir)
     sinks.csv_sink(summary.latest_totals(cleaned_panel(spark, sf_dir)), path)
     return sinks.csv_read(spark, path, jobs.LATEST_TOTALS_SCHEMA)
 
 
 def metrics_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The metrics summary, written as a CSV table and returned as read back."""
-    path = storage.job_output_dir(spark, "metrics_summary")
+    path = storage.job_output_dir(spark, "metrics_summary", sf_dir)
     sinks.csv_sink(summary.metrics_summary(cleaned_panel(spark, sf_dir)), path)
     return sinks.csv_read(spark, path, jobs.SUMMARY_SCHEMA)
 
 
 def summary_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five-column summary report, written as the table ``resumen``."""
-    path = storage.job_output_dir(spark, "summary_report")
+    path = storage.job_output_dir(spark, "summary_report", sf_dir)
     sinks.summary_report(spark, summary.metrics_summary(cleaned_panel(spark, sf_dir)), path)
     return spark.read.parquet(f"{path}/resumen")
 
 
 def summary_report_with_incidence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summary report with the latest 7-day incidence included, written as ``resumen``."""
-    path = storage.job_output_dir(spark, "summary_report_with_incidence")
+    path = storage.job_output_dir(spark, "summary_report_with_incidence", sf_dir)
     sinks.summary_report(spark, summary.metrics_summary(cleaned_panel(spark, sf_dir)), path,
                          columns=sinks.SUMMARY_REPORT_WITH_INCIDENCE_COLUMNS)
     return spark.read.parquet(f"{path}/resumen")
@@ -190,7 +192,7 @@ def report_bundle(spark: SparkSession, sf_dir: str) -> DataFrame:
     first; the three report tables are then read from that table, so no
     write recomputes the windows.
     """
-    out = storage.job_output_dir(spark, "report_bundle")
+    out = storage.job_output_dir(spark, "report_bundle", sf_dir)
     sinks.write_table(panel.panel_metrics_7d(cleaned_panel(spark, sf_dir)), f"{out}/panel_metrics")
     metrics = spark.read.parquet(f"{out}/panel_metrics")
     tables = [
@@ -220,18 +222,44 @@ def summary_as_published(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.summary_as_published(ingested_feed(spark, sf_dir), REPLAY_CUTOFFS)
 
 
+# ---------------------------------------------------------------- audits
+
+
+def quarantine_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    out = storage.job_output_dir(spark, "quarantine_violations", sf_dir)
+    return audits.quarantine_violations(ingested_feed(spark, sf_dir), out)
+
+
+def restated_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return audits.restated_days(ingested_feed(spark, sf_dir))
+
+
+def reporting_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return audits.reporting_gaps(cleaned_panel(spark, sf_dir))
+
+
+def regional_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    out = storage.job_output_dir(spark, "regional_comparison", sf_dir)
+    return audits.regional_comparison(ingested_feed(spark, sf_dir), read_table(spark, sf_dir, "countries"), out)
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def sorted_panel_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    out = storage.job_output_dir(spark, "sorted_panel_report", sf_dir)
+    return jobs.sorted_panel_report(spark, cleaned_panel(spark, sf_dir), out)
+
+
 def materialize_all(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = storage.job_output_dir(spark, "materialize_all")
+    out = storage.job_output_dir(spark, "materialize_all", sf_dir)
     return jobs.report_job(spark, ingested_feed(spark, sf_dir), out)
 
 
 def run_requested_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    out = storage.job_output_dir(spark, "run_requested_reports")
+    out = storage.job_output_dir(spark, "run_requested_reports", sf_dir)
     runs = read_table(spark, sf_dir, "run_requests")
-    return jobs.report_job(spark, ingested_feed(spark, sf_dir), out, runs=runs)
+    return jobs.requested_reports(spark, ingested_feed(spark, sf_dir), out, runs)
 
 
 def profile_table(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -248,7 +276,7 @@ def profile_all_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profiling_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = feeds.source_failover(spark, feed_sources(sf_dir))
-    return jobs.profiling_job(spark, raw, storage.job_output_dir(spark, "profiling_job"))
+    return jobs.profiling_job(spark, raw, storage.job_output_dir(spark, "profiling_job", sf_dir))
 
 
 def run_requested_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -4,14 +4,11 @@ and the summary replayed as published.
 The report job writes every dataset it produces and reads the written tables
 back, so later steps start from storage rather than from a long lineage, and a
 lost executor costs at most the step it was in. Each write replaces the
-previous output at its path; the status rows are computed from what was
-written.
-
-Per-run work is done in one Spark job for all runs: every feed line is tagged
-with the runs whose entity list names its location, and ``run_id`` becomes the
-leading partition key of the panel windows and of every output folder. A run
-that lists all entities takes every line, so the work grows with the sum of
-the runs' sizes, as it must; runs never see each other's lines.
+previous output at its path.
+
+A location's metrics do not depend on the run that asks for them. Requested
+runs therefore share one set of tables over all locations, computed once, and
+each run only selects its own locations from them.
 """
 
 from __future__ import annotations
@@ -19,249 +16,181 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions import parse_number
 from panelflow.operators.aggregates import duplicate_count_expr, row_count
-from panelflow.operators.checks import future_violations, not_null_violations
-from panelflow.plans.panel import clean_panel, with_window_metrics
-from panelflow.plans.profiles import (
-    entity_list,
-    kpi_rows,
-    profile_aggregates,
-    profile_columns,
-    profile_table,
-)
-from panelflow.plans.summary import latest_totals, metrics_summary, summary_from_metrics
+from panelflow.operators.checks import check_range, not_null_violations
+from panelflow.operators.tables import filter_entities, last_rows, sort_panel, split_entities
+from panelflow.plans.panel import ORDER, clean_panel, panel_metrics_7d
+from panelflow.plans.profiles import entity_list, kpi_rows, profile_aggregates, profile_columns, profile_table
+from panelflow.plans.summary import SUMMARY_DEPTH, latest_totals, metrics_summary, summary_from_metrics
 from panelflow.sources.feed import ingest_table, raw_snapshot
-from panelflow.sources.sinks import (
-    CSV_TEXT_OPTIONS,
-    SUMMARY_REPORT_COLUMNS,
-    csv_sink,
-    summary_report_table,
-    write_table,
-)
+from panelflow.sources.sinks import csv_sink, summary_report_table, write_table
 
 log = logging.getLogger(__name__)
 
-STATUS_NAMES = (
-    "check_input", "clean_panel", "incidence_7d", "check_incidence_range", "growth_factor_7d",
-    "latest_totals", "metrics_summary", "summary_report",
-)
 STATUS_SCHEMA = "name string, n_rows long, passed boolean"
-REPORT_TABLES = ("incidencia7d", "factor7d", "resumen")
+SUMMARY_SCHEMA = (
+    "location string, ultima_fecha string, fecha_incidencia string, incidencia_7 double, "
+    "fecha_factor string, factor_crec_7d double, cases_7d long, cases_7d_prev long"
+)
+LATEST_TOTALS_SCHEMA = "location string, date date, total_cases double, people_vaccinated double"
 
 
-# ---------------------------------------------------------------- runs
+# ---------------------------------------------------------------- report job
 
 
-def run_entity_names(runs: DataFrame) -> DataFrame:
-    """``(run_id, location)`` for every name in the runs' comma lists.
+@dataclass
+class ReportTables:
+    """Saved tables that reports are made from.
 
-    Names are trimmed, empty names dropped and repeats kept once; matching is
-    then exact. Runs whose list is null (all entities) give no rows here.
+    ``days`` has, for each date of the unfiltered feed, its lines and how often
+    they break a rule that needs no reference day; the others are per location.
     """
-    names = runs.where(F.col("entities").isNotNull()).select(
-        "run_id", F.explode(F.split("entities", ",")).alias("location"))
-    names = names.select("run_id", F.regexp_replace("location", r"(?U)^\s+|\s+$", "").alias("location"))
-    return names.where(F.col("location") != "").distinct()
 
+    days: DataFrame
+    panel: DataFrame
+    metrics: DataFrame
+    totals: DataFrame
+    summary: DataFrame
 
-def lines_per_run(feed: DataFrame, runs: DataFrame, all_entity_runs: Sequence[int]) -> DataFrame:
-    """Feed lines tagged with ``run_id``, once for every run that selects them.
+    def of(self, names: list[str] | None) -> ReportTables:
+        """The same tables with the named locations only; the input check always covers every line."""
+        chosen = (filter_entities(t, "location", names) for t in (self.panel, self.metrics, self.totals, self.summary))
+        return ReportTables(self.days, *chosen)
 
-    Named runs select lines by an equi-join on the location; runs listed in
-    ``all_entity_runs`` take every line through an ``explode`` of their ids,
-    which replicates lines without a join.
-    """
-    named = feed.join(run_entity_names(runs), on="location", how="inner")
-    named = named.select("run_id", *feed.columns)
-    if not all_entity_runs:
-        return named
-    ids = F.array(*[F.lit(int(i)).cast("long") for i in all_entity_runs])
-    everyone = feed.select(F.explode(ids).alias("run_id"), *feed.columns)
-    return named.unionByName(everyone)
 
+def _lines_by_day(feed: DataFrame) -> DataFrame:
+    broken = (not_null_violations(["location", "date"])
+              + F.count_if(F.coalesce(parse_number("population"), F.lit(0.0)) <= 0)
+              + duplicate_count_expr(["location", "date"]))
+    return feed.groupBy("date").agg(row_count().alias("n_lines"), broken.alias("n_broken"))
 
-def _as_of_value(as_of) -> Column:
-    return F.current_date() if as_of is None else F.lit(as_of).cast("date")
 
+def report_tables(spark: SparkSession, feed: DataFrame, out: str,
+                  entities: Iterable[str] | DataFrame | None = None) -> ReportTables:
+    """Compute each table once, save it under ``out`` and read it back."""
 
-# ---------------------------------------------------------------- report job
+    def saved(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, f"{out}/{name}")
+        return spark.read.parquet(f"{out}/{name}")
 
+    days = saved(_lines_by_day(feed), "feed_days")
+    panel = saved(clean_panel(feed, entities), "clean_panel")
+    metrics = saved(panel_metrics_7d(panel), "panel_metrics")
+    return ReportTables(days, panel, metrics, saved(latest_totals(panel), "location_totals"),
+                        saved(summary_from_metrics(metrics), "location_summary"))
 
-def _check_input_rows(feed: DataFrame, runs: list[tuple[int | None, object]]) -> DataFrame:
-    """``check_input`` for each run's reference day, from one pass over the unfiltered feed.
 
-    Only the "no future dates" rule depends on the run, so each run adds one
-    conditional count to the same aggregate.
+def _input_verdict(days: DataFrame, as_of: dt.date | str | None) -> tuple[str, int, bool]:
+    day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    late = F.when(F.col("date") > day, F.col("n_lines")).otherwise(0)
+    lines, broken = days.agg(F.sum("n_lines"), F.sum(F.col("n_broken") + late)).first()
+    return "check_input", lines or 0, not broken
+
+
+def write_reports(spark: SparkSession, tables: ReportTables, out: str, as_of: dt.date | str | None = None,
+                  report_format: str = "parquet") -> list[tuple[str, int, bool | None]]:
+    """Write the reports of one run under ``out``; one status row per output and check.
+
+    Tables with one row per location are written in order of location.
     """
-    population = parse_number("population")
-    aggs = [
-        row_count().alias("n"),
-        not_null_violations(["location", "date"]).alias("v_null"),
-        F.count_if(F.coalesce(population, F.lit(0.0)) <= 0).alias("v_pos"),
-        duplicate_count_expr(["location", "date"]).alias("v_dup"),
-        F.max("date").alias("max_date"),
+    totals = sort_panel(tables.totals, ["location"], [])
+    summary = sort_panel(tables.summary, ["location"], [])
+    incidence = tables.metrics.select("location", "date", "incidencia_7d", "line_no")
+    growth = tables.metrics.select("location", "date", "factor_crec_7d", "line_no")
+    in_range = check_range(incidence, "incidencia_7d", 0.0, 2000.0).first()
+    status = [
+        _input_verdict(tables.days, as_of),
+        ("clean_panel", tables.panel.count(), None),
+        ("incidence_7d", write_table(incidence, f"{out}/report/incidencia7d", report_format), None),
+        ("check_incidence_range", in_range["n_rows"], in_range["passed"]),
+        ("growth_factor_7d", write_table(growth, f"{out}/report/factor7d", report_format), None),
+        ("latest_totals", csv_sink(totals, f"{out}/latest_totals"), None),
+        ("metrics_summary", csv_sink(summary, f"{out}/metrics_summary"), None),
     ]
-    aggs += [future_violations("date", _as_of_value(a)).alias(f"v_fut{i}") for i, (_, a) in enumerate(runs)]
-    one = feed.agg(*aggs)
-    rows = []
-    for i, (run_id, _) in enumerate(runs):
-        total = F.col("v_null") + F.col("v_pos") + F.col("v_dup") + F.col(f"v_fut{i}")
-        fields = [] if run_id is None else [F.lit(int(run_id)).cast("long").alias("run_id")]
-        fields += [
-            F.lit("check_input").alias("name"),
-            F.col("n").cast("long").alias("n_rows"),
-            (total == 0).alias("passed"),
-            total.cast("long").alias("n_violations"),
-            F.col("max_date").alias("max_date"),
-        ]
-        rows.append(F.struct(*fields))
-    return one.select(F.inline(F.array(*rows)))
-
-
-def _range_rows(metrics: DataFrame, prefix: list[str], run_ids: DataFrame | None,
-                lo: float = 0.0, hi: float = 2000.0) -> DataFrame:
-    """``check_incidence_range`` per run; a run without incidence values passes with 0 rows."""
-    inc = F.col("incidencia_7d")
-    grouped = metrics.groupBy(*prefix).agg(
-        F.count(inc).alias("n_rows"), F.count_if(~inc.between(lo, hi)).alias("n_violations"))
-    if run_ids is not None:
-        grouped = run_ids.join(grouped, on=prefix, how="left")
-    n = F.coalesce(F.col("n_rows"), F.lit(0)).cast("long")
-    v = F.coalesce(F.col("n_violations"), F.lit(0)).cast("long")
-    return grouped.select(*prefix, F.lit("check_incidence_range").alias("name"), n.alias("n_rows"),
-                          (v == 0).alias("passed"), v.alias("n_violations"),
-                          F.lit(None).cast("date").alias("max_date"))
-
-
-def _write(df: DataFrame, path: str, prefix: list[str], fmt: str = "parquet") -> int:
-    """Write one output (partitioned by the run keys, if any); returns the rows written."""
-    return write_table(df, path, fmt, partition_by=prefix)
-
-
-def _read(spark: SparkSession, path: str, prefix: list[str], fmt: str = "parquet",
-          schema: str | None = None) -> DataFrame:
-    """Read a table written by ``_write``; partition columns come back in front, typed long."""
-    if fmt == "csv":
-        reader = spark.read.options(**CSV_TEXT_OPTIONS)
-        if schema is not None:
-            reader = reader.schema(", ".join([*(f"{p} long" for p in prefix), schema]))
-        df = reader.csv(path)
-    else:
-        df = spark.read.parquet(path)
-    cols = [c for c in df.columns if c not in prefix]
-    return df.select(*[F.col(p).cast("long").alias(p) for p in prefix], *cols)
-
-
-def _count_rows(df: DataFrame, name: str, prefix: list[str], run_ids: DataFrame | None) -> DataFrame:
-    counted = df.groupBy(*prefix).agg(row_count().alias("n_rows"))
-    if run_ids is not None:
-        counted = run_ids.join(counted, on=prefix, how="left")
-    return counted.select(*prefix, F.lit(name).alias("name"),
-                          F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
-                          F.lit(None).cast("boolean").alias("passed"))
-
-
-def report_job(
-    spark: SparkSession,
-    feed: DataFrame,
-    out: str,
-    entities: Iterable[str] | DataFrame | None = None,
-    as_of: dt.date | str | None = None,
-    runs: DataFrame | None = None,
-    report_format: str = "parquet",
-) -> DataFrame:
+    write_table(summary, f"{out}/report/resumen", report_format)
+    report = write_table(summary_report_table(summary), f"{out}/summary_report/resumen", report_format)
+    status.append(("summary_report", report, None))
+    write_table(spark.createDataFrame(status, STATUS_SCHEMA).coalesce(1), f"{out}/status")
+    return status
+
+
+def report_job(spark: SparkSession, feed: DataFrame, out: str, entities: Iterable[str] | DataFrame | None = None,
+               as_of: dt.date | str | None = None, report_format: str = "parquet") -> DataFrame:
     """Run the report job and return one status row per output and check.
 
-    ``feed`` holds ingest rows (tokens nulled, date parsed). Without ``runs``
-    this is one run over ``entities`` with reference day ``as_of``; with
-    ``runs`` (``run_id``, ``entities`` comma list, ``as_of``) every requested
-    run is done at once and outputs are written under ``run_id=<id>`` folders,
-    and the status rows carry ``run_id``.
-
-    Written under ``out``: ``checks``, ``clean_panel``, ``panel_metrics``
-    (Parquet), ``latest_totals`` and ``metrics_summary`` (CSV with a header),
-    the three-table report ``report/{incidencia7d,factor7d,resumen}`` and the
-    summary report ``summary_report/resumen``. Failed checks are data and stop
-    nothing.
+    ``feed`` holds ingest rows (tokens nulled, date parsed); ``as_of`` is the
+    reference day of the "no future dates" rule, today by default. Written under
+    ``out``: ``clean_panel``, ``panel_metrics``, ``latest_totals`` and
+    ``metrics_summary`` (CSV with a header), the three-table report
+    ``report/{incidencia7d,factor7d,resumen}``, ``summary_report/resumen`` and
+    the ``status`` rows. Failed checks are data and stop nothing.
     """
     out = out.rstrip("/")
-    if runs is None:
-        prefix: list[str] = []
-        run_list: list[tuple[int | None, object]] = [(None, as_of)]
-        tagged, run_ids = feed, None
-        panel_entities = entities
-    else:
-        prefix = ["run_id"]
-        requested = runs.select("run_id", "entities", "as_of").collect()
-        run_list = [(r["run_id"], r["as_of"]) for r in requested]
-        all_runs = [r["run_id"] for r in requested if r["entities"] is None]
-        tagged = lines_per_run(feed, runs, all_runs)
-        run_ids = runs.select(F.col("run_id").cast("long").alias("run_id"))
-        panel_entities = None
-    keys = (*prefix, "location")
-
-    checks_path = f"{out}/checks"
-    write_table(_check_input_rows(feed, run_list), f"{checks_path}/input")
-
-    written: dict[str, int] = {}
-    written["clean_panel"] = _write(clean_panel(tagged, panel_entities, carry=prefix),
-                                    f"{out}/clean_panel", prefix)
-    panel = _read(spark, f"{out}/clean_panel", prefix)
-
-    metrics = with_window_metrics(panel, keys).select(
-        *keys, "date", "incidencia_7d", "cases_7d", "cases_7d_prev", "factor_crec_7d", "line_no")
-    _write(metrics, f"{out}/panel_metrics", prefix)
-    metrics = _read(spark, f"{out}/panel_metrics", prefix)
-    write_table(_range_rows(metrics, prefix, run_ids), f"{checks_path}/incidence_range")
-
-    written["latest_totals"] = _write(latest_totals(panel, keys), f"{out}/latest_totals", prefix, "csv")
-
-    written["metrics_summary"] = _write(summary_from_metrics(metrics, keys), f"{out}/metrics_summary",
-                                        prefix, "csv")
-    summary = _read(spark, f"{out}/metrics_summary", prefix, "csv", SUMMARY_SCHEMA)
-
-    incidence = metrics.select(*keys, "date", "incidencia_7d", "line_no")
-    growth = metrics.select(*keys, "date", "factor_crec_7d", "line_no")
-    for name, table in zip(REPORT_TABLES, (incidence, growth, summary)):
-        written[name] = _write(table, f"{out}/report/{name}", prefix, report_format)
-    report = summary_report_table(summary, [*prefix, *SUMMARY_REPORT_COLUMNS])
-    written["summary_report"] = _write(report, f"{out}/summary_report/resumen", prefix, report_format)
-
-    checks = spark.read.parquet(f"{checks_path}/input").unionByName(
-        spark.read.parquet(f"{checks_path}/incidence_range"))
-    checks = checks.select(*prefix, "name", "n_rows", "passed")
-    if not prefix:
-        # One run: the row counts were observed while writing, so no output is read again.
-        names = {"clean_panel": "clean_panel", "incidence_7d": "incidencia7d",
-                 "growth_factor_7d": "factor7d", "latest_totals": "latest_totals",
-                 "metrics_summary": "metrics_summary", "summary_report": "summary_report"}
-        counted = spark.createDataFrame(
-            [(name, written[key], None) for name, key in names.items()], STATUS_SCHEMA)
-        return checks.unionByName(counted)
-    parts = {
-        "clean_panel": panel,
-        "incidence_7d": _read(spark, f"{out}/report/incidencia7d", prefix, report_format),
-        "growth_factor_7d": _read(spark, f"{out}/report/factor7d", prefix, report_format),
-        "latest_totals": _read(spark, f"{out}/latest_totals", prefix, "csv", LATEST_TOTALS_SCHEMA),
-        "metrics_summary": summary,
-        "summary_report": _read(spark, f"{out}/summary_report/resumen", prefix, report_format),
-    }
-    status = checks
-    for name, df in parts.items():
-        status = status.unionByName(_count_rows(df, name, prefix, run_ids))
-    return status
+    tables = report_tables(spark, feed, out, entities)
+    return spark.createDataFrame(write_reports(spark, tables, out, as_of, report_format), STATUS_SCHEMA)
 
 
-SUMMARY_SCHEMA = (
-    "location string, ultima_fecha string, fecha_incidencia string, incidencia_7 double, "
-    "fecha_factor string, factor_crec_7d double, cases_7d long, cases_7d_prev long"
-)
-LATEST_TOTALS_SCHEMA = "location string, date date, total_cases double, people_vaccinated double"
+def requested_reports(spark: SparkSession, feed: DataFrame, out: str, runs: DataFrame,
+                      at_once: int = 4) -> DataFrame:
+    """The report job for every row of ``runs``: ``run_id``, ``entities`` (comma list, null for all), ``as_of``.
+
+    Each run's outputs lie apart under ``run_id=<id>``. Runs write on their own,
+    ``at_once`` at a time: when one fails the others still finish, then an error
+    names the failed ones. Returns the status rows of all runs.
+    """
+    out = out.rstrip("/")
+    tables = report_tables(spark, feed, f"{out}/all_locations")
+
+    def one_run(run) -> list[tuple]:
+        folder, chosen = f"{out}/run_id={run.run_id}", tables.of(split_entities(run.entities))
+        write_table(chosen.panel, f"{folder}/clean_panel")
+        return [(run.run_id, *row) for row in write_reports(spark, chosen, folder, run.as_of)]
+
+    status, failed, error = [], [], None
+    with ThreadPoolExecutor(at_once) as pool:
+        # Runs are parameters that people typed, not data: few and small.
+        started = [(run.run_id, pool.submit(one_run, run)) for run in runs.select("run_id", "entities", "as_of").collect()]
+        for run_id, result in started:
+            if result.exception() is None:
+                status += result.result()
+            else:
+                failed.append(run_id)
+                error = result.exception()
+                log.error("report run %s failed", run_id, exc_info=error)
+    if failed:
+        raise RuntimeError(f"report runs failed: {failed}") from error
+    return spark.createDataFrame(status, f"run_id long, {STATUS_SCHEMA}")
+
+
+def sorted_panel_report(spark: SparkSession, panel: DataFrame, out: str) -> DataFrame:
+    """Publish the clean panel in reading order: by location, date and ``line_no``, numbered from 1.
+
+    Rows are sorted over the whole cluster and saved with their place in their own
+    task; the rows of all earlier tasks are then added, so no task sees the whole
+    table. Files of ``out/clean_panel`` follow each other in order of ``position``.
+    ``latest_totals`` and ``metrics_summary`` lie beside it in order of location.
+    """
+    out = out.rstrip("/")
+    # The id has the task's number above bit 33 and counts rows below it.
+    ordered = sort_panel(panel, ["location"], ORDER).withColumn("place", F.monotonically_increasing_id())
+    write_table(ordered, f"{out}/ordered_lines")
+    lines = spark.read.parquet(f"{out}/ordered_lines").withColumn("task", F.shiftright("place", 33))
+    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy("task").agg(row_count().alias("n")).select(
+        "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    position = F.col("start") + F.col("place").bitwiseAND(2 ** 33 - 1) + 1
+    numbered = lines.join(starts, "task").select(position.alias("position"), *panel.columns)
+    write_table(numbered.orderBy("position"), f"{out}/clean_panel")
+    csv_sink(sort_panel(latest_totals(lines), ["location"], []), f"{out}/latest_totals")
+    csv_sink(sort_panel(metrics_summary(lines), ["location"], []), f"{out}/metrics_summary")
+    return spark.read.parquet(f"{out}/clean_panel").orderBy("position")
 
 
 # ---------------------------------------------------------------- profiling job
@@ -287,16 +216,33 @@ def profiling_job(spark: SparkSession, raw: DataFrame, out: str,
     return spark.createDataFrame(rows, "name string, n_rows long")
 
 
+def run_entity_names(runs: DataFrame) -> DataFrame:
+    """``(run_id, location)`` for every name in the runs' comma lists.
+
+    Names are trimmed, empty names dropped and repeats kept once; matching is
+    then exact. Runs whose list is null (all entities) give no rows here.
+    """
+    names = runs.where(F.col("entities").isNotNull()).select(
+        "run_id", F.explode(F.split("entities", ",")).alias("location"))
+    names = names.select("run_id", F.regexp_replace("location", r"(?U)^\s+|\s+$", "").alias("location"))
+    return names.where(F.col("location") != "").distinct()
+
+
 def run_requested_profiles(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """The four-line table profile of every requested run, tagged with ``run_id``.
 
-    All runs are profiled in one grouped aggregate; a run whose names match
-    nothing still gets its four rows (``0``, null, null, ``True``).
+    Lines are profiled once per location; runs add up those small rows, and a
+    run over all entities takes their total. A run whose names match nothing
+    still gets its four rows (``0``, null, null, ``True``).
     """
-    all_runs = [r["run_id"] for r in runs.where(F.col("entities").isNull()).select("run_id").collect()]
-    tagged = lines_per_run(feed, runs, all_runs)
-    grouped = tagged.groupBy("run_id").agg(*profile_aggregates())
-    per_run = runs.select("run_id").join(grouped, on="run_id", how="left")
+    sums = [F.sum("filas").alias("filas"), F.min("fecha_min").alias("fecha_min"),
+            F.max("fecha_max").alias("fecha_max"), F.sum("n_dup").alias("n_dup")]
+    locations = feed.groupBy("location").agg(*profile_aggregates())
+    named = run_entity_names(runs).join(locations, "location").groupBy("run_id").agg(*sums)
+    total = locations.agg(*sums).withColumn("everyone", F.lit(True))
+    everyone = runs.where(F.col("entities").isNull()).select("run_id", F.lit(True).alias("everyone"))
+    every = everyone.join(total, "everyone").select(named.columns)
+    per_run = runs.select("run_id").join(named.unionByName(every), on="run_id", how="left")
     return per_run.select(
         "run_id",
         F.inline(kpi_rows(F.col("filas"), F.col("fecha_min"), F.col("fecha_max"), F.col("n_dup"))),
@@ -313,13 +259,16 @@ def summary_as_published(
 ) -> DataFrame:
     """The metrics summary as it read at the end of each cutoff day.
 
-    Each line is copied to every cutoff on or after the day it was published
-    (an ``explode`` of a filtered array: no join), and ``cutoff`` leads the
-    window keys, so every cutoff sees only the lines published by then.
+    A line counts from the first cutoff on or after the day it was published.
+    A summary depends on a location's last 14 rows, and the last 14 at a cutoff
+    are among the last 14 that each cutoff so far brought in; only those rows
+    are copied to later cutoffs.
     """
-    days = F.array(*[F.lit(str(d)).cast("date") for d in cutoffs])
+    days = F.array(*[F.lit(day).cast("date") for day in sorted({str(d) for d in cutoffs})])
     published = F.col("published_at")
-    visible = F.filter(days, lambda d: published < F.date_add(d, 1).cast("timestamp_ntz"))
-    tagged = feed.select(F.explode(visible).alias("cutoff"), *feed.columns)
-    panel = clean_panel(tagged, entities, carry=["cutoff"])
-    return metrics_summary(panel, keys=("cutoff", "location"))
+    seen = F.get(F.filter(days, lambda d: published < F.date_add(d, 1).cast("timestamp_ntz")), 0)
+    lines = feed.withColumn("cutoff", seen).where("cutoff IS NOT NULL")
+    keys = ("cutoff", "location")
+    new = last_rows(clean_panel(lines, entities, carry=["cutoff"]), keys, ORDER, SUMMARY_DEPTH)
+    later = F.explode(F.filter(days, lambda d: d >= F.col("cutoff")))
+    return metrics_summary(new.withColumn("cutoff", later), keys=keys)

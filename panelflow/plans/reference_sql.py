@@ -9,6 +9,8 @@ to ``current_date``, like the jobs.
 
 from __future__ import annotations
 
+from panelflow.plans.catalog import REPLAY_CUTOFFS
+
 # The field texts that mean "no value" in the feed, matched exactly.
 _TOKENS = (
     "('', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None', "
@@ -128,7 +130,6 @@ COUNTRY_SUMMARY_SQL = _with(
     _panel_cte(), _metrics_cte()) + ", " + _summary_select()
 
 # The summary replayed at the registered cutoff days.
-REPLAY_CUTOFFS = ("2020-06-30", "2021-03-31", "2022-01-15", "2023-06-30", "2024-08-04")
 SUMMARY_AS_PUBLISHED_SQL = _with(
     "cutoffs AS (SELECT UNNEST([" + ", ".join(f"DATE '{d}'" for d in REPLAY_CUTOFFS) + "]) AS cutoff)",
     "tagged AS (SELECT c.cutoff, d.* FROM daily_reports d JOIN cutoffs c "
@@ -175,6 +176,45 @@ CHECK_INCIDENCE_RANGE_SQL = _BASE + (
     "COUNT(*) FILTER (WHERE NOT (incidencia_7d BETWEEN 0 AND 2000))::BIGINT AS n_violations "
     "FROM metrics2")
 
+# ---------------------------------------------------------------- audits
+
+QUARANTINE_VIOLATIONS_SQL = _with(_feed_cte(), (
+    "keyed AS (SELECT *, MIN(line_no) OVER (PARTITION BY location, date) AS first_line FROM feed)")) + " UNION ALL ".join(
+    f"SELECT line_no, '{name}' AS \"check\", location, date, population FROM keyed WHERE {rule}" for name, rule in (
+        ("check_not_null", "location IS NULL OR date IS NULL"),
+        ("check_positive", f"COALESCE({_num('population')}, 0) <= 0"),
+        ("check_unique", "line_no > first_line"),
+        ("check_not_future", "date > current_date")))
+
+RESTATED_DAYS_SQL = _with(_feed_cte(), (
+    f"days AS (SELECT location, date, COUNT(*) AS n_lines, COUNT(DISTINCT {_num('new_cases')}) AS n_values, "
+    "MIN(line_no) AS first_line, MAX(line_no) AS last_line FROM feed "
+    "WHERE location IS NOT NULL AND date IS NOT NULL GROUP BY location, date HAVING COUNT(*) > 1)"),
+    f"cases AS (SELECT line_no, {_num('new_cases')} AS n, published_at FROM feed)") + (
+    "SELECT location, date, n_lines, n_values, a.n AS first_cases, b.n AS last_cases, b.n - a.n AS change, "
+    "a.published_at AS first_published, b.published_at AS last_published FROM days "
+    "JOIN cases a ON a.line_no = first_line JOIN cases b ON b.line_no = last_line")
+
+# Every missing day by itself; days less their number in order are the same within one run.
+REPORTING_GAPS_SQL = _with(_feed_cte(), _panel_cte(), (
+    "calendar AS (SELECT location, UNNEST(generate_series(MIN(date), MAX(date), INTERVAL 1 DAY))::DATE AS date "
+    "FROM panel GROUP BY location)"), (
+    "missing AS (SELECT location, date, date - ROW_NUMBER() OVER (PARTITION BY location ORDER BY date)::INTEGER AS run "
+    "FROM calendar ANTI JOIN panel USING (location, date))")) + (
+    "SELECT location, MIN(date) AS gap_start, MAX(date) AS gap_end, COUNT(*) AS n_days FROM missing GROUP BY location, run")
+
+REGIONAL_COMPARISON_SQL = _BASE + (
+    ", daily AS (SELECT m.location, m.date, c.continent, incidencia_7d, round_even(incidencia_7d * 1000, 0) AS v "
+    "FROM metrics2 m JOIN feed USING (line_no) LEFT JOIN countries c ON c.iso_code = feed.iso_code "
+    "QUALIFY ROW_NUMBER() OVER (PARTITION BY m.location, m.date ORDER BY line_no DESC) = 1) "
+    "SELECT location, date, continent, incidencia_7d, "
+    "CASE WHEN continent IS NOT NULL THEN AVG(incidencia_7d) OVER (PARTITION BY continent, date) END AS continent_mean, "
+    "CASE WHEN continent IS NOT NULL AND v IS NOT NULL "
+    "THEN RANK() OVER (PARTITION BY continent, date ORDER BY v DESC NULLS LAST) END AS place FROM daily")
+
+SORTED_PANEL_REPORT_SQL = _with(_feed_cte(), _panel_cte()) + (
+    "SELECT ROW_NUMBER() OVER (ORDER BY location, date, line_no) AS position, * FROM panel")
+
 # ---------------------------------------------------------------- profiles
 
 

@@ -41,9 +41,9 @@ def latest_totals(panel: DataFrame, keys: Sequence[str] = ("location",)) -> Data
 def latest_vaccination_totals(feed: DataFrame) -> DataFrame:
     """People fully vaccinated and total deaths on the same line as each location's latest totals."""
     more = ["people_fully_vaccinated", "total_deaths"]
-    last = latest_row(clean_panel(feed, carry=more), ["location"], ORDER,
-                      cols=["date", "total_cases", "people_vaccinated", *more])
-    return last.select(*LATEST_TOTALS_COLUMNS, *[parse_number(c).alias(c) for c in more])
+    panel = clean_panel(feed, carry=more).withColumns({c: parse_number(c) for c in more})
+    last = latest_row(panel, ["location"], ORDER, cols=["date", "total_cases", "people_vaccinated", *more])
+    return last.select(*LATEST_TOTALS_COLUMNS, *more)
 
 
 def _zero_if_null(c: Column) -> Column:

@@ -2,11 +2,13 @@
 
 Paths come from the session: ``spark.checkpoint.dir`` (the shared folder the
 cluster names for reliable checkpoints), else the SQL warehouse directory.
-Nothing is written to a machine-local temporary folder.
+Nothing is written to a machine-local temporary folder: on a cluster the
+checkpoint folder must be set.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,12 +20,19 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
-def job_output_dir(spark: SparkSession, job: str) -> str:
-    """A stable output folder for a named job under the shared root."""
-    return f"{shared_root(spark)}/panelflow/{job}"
+def job_output_dir(spark: SparkSession, job: str, source: str) -> str:
+    """A stable output folder for a named job over one input folder, under the shared root.
+
+    Results for different inputs never replace each other.
+    """
+    source = source.rstrip("/")
+    digest = hashlib.sha256(source.encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/panelflow/{job}/{digest}"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:

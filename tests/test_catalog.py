@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from panelflow.plans import catalog, summary
 from panelflow.plans import reference_sql as sql
@@ -43,12 +44,18 @@ CASES = {
     "profiling_job": (catalog.profiling_job, sql.PROFILING_JOB_SQL),
     "run_requested_profiles": (catalog.run_requested_profiles, sql.RUN_REQUESTED_PROFILES_SQL),
     "materialize_all": (catalog.materialize_all, sql.MATERIALIZE_ALL_SQL),
+    "quarantine_violations": (catalog.quarantine_violations, sql.QUARANTINE_VIOLATIONS_SQL),
+    "restated_days": (catalog.restated_days, sql.RESTATED_DAYS_SQL),
+    "reporting_gaps": (catalog.reporting_gaps, sql.REPORTING_GAPS_SQL),
+    "regional_comparison": (catalog.regional_comparison, sql.REGIONAL_COMPARISON_SQL),
+    "sorted_panel_report": (catalog.sorted_panel_report, sql.SORTED_PANEL_REPORT_SQL),
     "run_requested_reports": (catalog.run_requested_reports, sql.RUN_REQUESTED_REPORTS_SQL),
 }
 
 # Datasets also checked on the odd tables (nulls, repeated rows and keys).
 ODD = ("ingest_feed", "clean_panel", "check_input_breakdown", "panel_metrics_7d", "latest_panel_rows",
-       "metrics_summary", "profile_table", "profile_all_columns", "run_requested_profiles")
+       "metrics_summary", "profile_table", "profile_all_columns", "run_requested_profiles",
+       "quarantine_violations", "restated_days", "reporting_gaps", "regional_comparison", "sorted_panel_report")
 
 
 def _compare(spark, sf_dir, name):
@@ -81,3 +88,20 @@ def test_latest_vaccination_totals(spark, odd_dir):
 @pytest.mark.parametrize("name", ODD)
 def test_matches_sql_on_odd_tables(spark, odd_dir, name):
     _compare(spark, odd_dir, name)
+
+
+def test_panel_files_follow_reading_order(spark, small_dir):
+    """Plain readers that go through the files by name meet the rows in order, and so do Spark's."""
+    report = catalog.sorted_panel_report(spark, small_dir)
+    places = [r.position for r in report.select("position").collect()]
+    assert places == list(range(1, len(places) + 1))
+    extents = report.groupBy(F.input_file_name().alias("file")).agg(F.min("position"), F.max("position")).orderBy("file").collect()
+    ends = [place for _, first, last in extents for place in (first, last)]
+    assert ends == sorted(ends)
+
+
+def test_results_of_two_folders_are_kept_apart(spark, small_dir, odd_dir):
+    first = catalog.latest_totals(spark, small_dir)
+    n_rows = first.count()
+    catalog.latest_totals(spark, odd_dir)
+    assert first.count() == n_rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelflow.plans import jobs
@@ -45,7 +46,7 @@ def test_runs_are_kept_apart(spark, tmp_path):
     runs = spark.createDataFrame(
         [(1, "Ecuador", dt.date(2024, 8, 1)), (2, None, None), (3, "Nowhere", AS_OF)],
         "run_id long, entities string, as_of date")
-    status = jobs.report_job(spark, golden(spark), str(tmp_path / "runs"), runs=runs)
+    status = jobs.requested_reports(spark, golden(spark), str(tmp_path / "runs"), runs)
     got = {(r["run_id"], r["name"]): (r["n_rows"], r["passed"]) for r in status.collect()}
     assert got[(1, "clean_panel")] == (14, None) and got[(2, "clean_panel")] == (28, None)
     assert got[(3, "clean_panel")] == (0, None) and got[(3, "check_incidence_range")] == (0, True)
@@ -53,6 +54,29 @@ def test_runs_are_kept_apart(spark, tmp_path):
     assert len(got) == 24
 
 
+def test_other_runs_finish_when_one_fails(spark, tmp_path):
+    runs = spark.createDataFrame([(1, "\tEcuador\n, Peru", AS_OF), (2, "Peru", AS_OF), (3, "Peru", AS_OF)],
+                                 "run_id long, entities string, as_of date")
+    (tmp_path / "run_id=2").write_text("a file where the run's folder should be")
+    with pytest.raises(RuntimeError, match=r"\[2\]"):
+        jobs.requested_reports(spark, golden(spark), str(tmp_path), runs)
+    for run_id, n_rows in ((1, 28), (3, 14)):
+        status = _status(spark.read.parquet(str(tmp_path / f"run_id={run_id}" / "status")))
+        assert status["clean_panel"] == (n_rows, None) and len(status) == 8
+
+
+def test_replay_takes_late_and_revised_lines_from_their_cutoff_on(spark):
+    """20 days of one case each; later lines revise the last day and add one before it."""
+    rows = series("A", dt.date(2024, 1, 1), [1] * 20, [100000] * 20)
+    rows += series("A", dt.date(2024, 1, 20), [8], [100000]) + series("A", dt.date(2024, 1, 19), [15], [100000])
+    published = F.when(F.col("line_no") <= 20, F.lit("2024-02-01 10:00:00")).otherwise(F.lit("2024-02-02 23:59:59"))
+    lines = feed(spark, rows).withColumn("published_at", published.cast("timestamp_ntz"))
+    found = jobs.summary_as_published(lines, ["2024-02-03", "2024-01-31", "2024-02-01", "2024-02-02"]).collect()
+    # From 2 February on the last 7 rows hold the cases 1 1 1 1 15 1 8.
+    assert {str(r.cutoff): (r.cases_7d, r.cases_7d_prev, r.incidencia_7) for r in found} == {
+        "2024-02-01": (7, 7, 1.0), "2024-02-02": (28, 7, 4.0), "2024-02-03": (28, 7, 4.0)}
+
+
 def test_profiling_job(spark, tmp_path):
     rows = series("A", dt.date(2024, 1, 1), [1, None, 3], [10, 10, 10])
     rows += series("B", dt.date(2024, 1, 1), [5], [10])

@@ -50,3 +50,9 @@ def test_no_python_in_plans(spark, small_dir, name):
         if "Exchange SinglePartition" in line:
             # Only a global aggregate's partial rows may be gathered in one partition.
             assert "Aggregate" in lines[i + 1], lines[i + 1]
+
+
+def test_latest_rows_are_hashed_not_sorted(clean):
+    for df in (summary.latest_totals(clean), panel.latest_panel_rows(clean)):
+        plan = plan_of(df)
+        assert "HashAggregate" in plan and "Sort" not in plan
