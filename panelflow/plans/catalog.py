@@ -10,15 +10,20 @@ written, read back. Every function runs over the whole tables.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.functions import parse_number
 from panelflow.operators import checks
+from panelflow.operators.aggregates import table_shape
 from panelflow.plans import audits, jobs, panel, profiles, summary
 from panelflow.sources import feed as feeds
 from panelflow.sources import sinks, storage
 
+log = logging.getLogger(__name__)
+
 #: Days at whose end the summary is replayed.
 REPLAY_CUTOFFS = ("2020-06-30", "2021-03-31", "2022-01-15", "2023-06-30", "2024-08-04")
 
@@ -53,7 +58,11 @@ def death_cases_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ingested_feed(spark, sf_dir)
+    """The ingested feed; its shape is logged, which reads no column of the Parquet files."""
+    feed = ingested_feed(spark, sf_dir)
+    shape = table_shape(feed).first()
+    log.info("read a feed of %d rows and %d columns", shape["n_rows"], shape["n_cols"])
+    return feed
 
 
 def raw_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -34,16 +34,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from panelflow.functions import parse_number, rate_per
 from panelflow.operators.checks import as_of_column
+from panelflow.operators.series_split import CHUNK_ROWS, own_rows, split_series
 from panelflow.operators.tables import filter_entities
 from panelflow.operators.windows import entity_window, rolling_mean
-from panelflow.plans.panel import ORDER, clean_panel
+from panelflow.plans.jobs import LATEST_TOTALS_SCHEMA, SUMMARY_SCHEMA
+from panelflow.plans.panel import HALO_ROWS, ORDER, clean_panel
 from panelflow.plans.profiles import entity_list, kpi_rows
 from panelflow.plans.summary import (
     LATEST_TOTALS_COLUMNS,
@@ -82,6 +83,16 @@ def _batch_writer(out: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _updates(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """All updates under ``out``; none when no line has arrived yet.
+
+    An empty table in a batch of its own makes sure that there is something to
+    read, so an error while reading is never taken for an empty stream.
+    """
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/batch_id=-1")
+    return spark.read.schema(f"{schema}, batch_id long").parquet(out)
+
+
 def _newest(updates: DataFrame, keys: Iterable[str], cols: Iterable[str]) -> DataFrame:
     """The newest update of every key: ``max_by`` over the batch id, aggregated map-side."""
     keys, cols = list(keys), list(cols)
@@ -116,7 +127,7 @@ def stream_latest_totals(stream: DataFrame, out: str, checkpoint: str,
 
 
 def latest_totals_table(spark: SparkSession, out: str) -> DataFrame:
-    updates = spark.read.parquet(out)
+    updates = _updates(spark, out, LATEST_TOTALS_SCHEMA)
     return _newest(updates, ["location"], [c for c in LATEST_TOTALS_COLUMNS if c != "location"])
 
 
@@ -132,10 +143,6 @@ def _key_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def _key_table(spark: SparkSession, out: str) -> DataFrame:
-    return _newest(spark.read.parquet(out), ["location", "date"], ["n", "v_null", "v_pos"])
-
-
 def stream_check_input(stream: DataFrame, out: str, checkpoint: str,
                        as_of: dt.date | str | None = None) -> DataFrame:
     """Keep per-key line and rule counts; returns the current ``check_input`` verdict.
@@ -145,11 +152,8 @@ def stream_check_input(stream: DataFrame, out: str, checkpoint: str,
     """
     counts = _key_counts(stream)
     _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
-    try:
-        keys = _key_table(stream.sparkSession, out)
-    except AnalysisException:  # no batch has been written yet: no line seen
-        keys = stream.sparkSession.createDataFrame(
-            [], "location string, date date, n long, v_null long, v_pos long")
+    updates = _updates(stream.sparkSession, out, "location string, date date, n long, v_null long, v_pos long")
+    keys = _newest(updates, ["location", "date"], ["n", "v_null", "v_pos"])
     late = F.when(F.col("date") > as_of_column(dt.date.today() if as_of is None else as_of), F.col("n")).otherwise(0)
     one = keys.agg(
         F.sum("n").alias("n"),
@@ -168,11 +172,8 @@ def stream_profile_table(stream: DataFrame, out: str, checkpoint: str,
     rows = filter_entities(stream, "location", entity_list(entities))
     counts = rows.groupBy("location", "date").agg(F.count(F.lit(1)).alias("n"))
     _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
-    spark = stream.sparkSession
-    try:
-        keys = _newest(spark.read.parquet(out), ["location", "date"], ["n"])
-    except AnalysisException:  # no batch has been written yet: no key seen
-        keys = spark.createDataFrame([], "location string, date date, n long")
+    updates = _updates(stream.sparkSession, out, "location string, date date, n long")
+    keys = _newest(updates, ["location", "date"], ["n"])
     one = keys.agg(F.sum("n").alias("filas"), F.min("date").alias("lo"), F.max("date").alias("hi"),
                    F.sum(F.col("n") - 1).alias("dup"))
     return one.select(F.inline(kpi_rows(F.col("filas"), F.col("lo"), F.col("hi"), F.col("dup"))))
@@ -201,12 +202,11 @@ def _panel_store_writer(out: str, emit: Callable[[DataFrame, DataFrame], DataFra
         bucket = F.pmod(F.xxhash64("location"), F.lit(STORE_BUCKETS))
         batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
             f"{out}/panel/batch_id={batch_id}")
-        try:
-            landed = spark.read.parquet(f"{out}/panel/batch_id={batch_id}")
-        except AnalysisException:  # an empty batch writes no file: nothing changed
-            return
+        # With its schema given, a batch without rows (and so without files) reads as empty.
+        schema = batch.withColumn("bucket", bucket).schema
+        landed = spark.read.schema(schema).parquet(f"{out}/panel/batch_id={batch_id}")
         buckets = [r["bucket"] for r in landed.select("bucket").distinct().collect()]
-        stored = spark.read.parquet(f"{out}/panel").where(
+        stored = spark.read.schema(schema.add("batch_id", "long")).parquet(f"{out}/panel").where(
             (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
         touched = landed.select("location").distinct()
         history = stored.join(touched, on="location", how="left_semi").drop("bucket")
@@ -219,16 +219,17 @@ def _panel_store_writer(out: str, emit: Callable[[DataFrame, DataFrame], DataFra
 def _incidence_changes(history: DataFrame, is_new: Column) -> DataFrame:
     """Rows of touched locations whose 7-row window contains a line of this batch.
 
-    One window pass: the incidence and the "has a new line among the last 7
-    rows" flag share the exchange and sort on ``location``. A row more than 6
+    Very long series are cut into chunks first. The incidence and the "has a new line among the last 7
+    rows" flag share one exchange and sort. A row more than 6
     rows after every new line keeps its old window, so it is not emitted again.
     """
-    w = entity_window(("location",), ORDER)
-    flagged = history.withColumns({
+    rows, keys = split_series(history, ("location",), ORDER, HALO_ROWS, CHUNK_ROWS)
+    w = entity_window(keys, ORDER)
+    flagged = rows.withColumns({
         "incidencia_7d": rolling_mean(rate_per("new_cases", "population"), w),
         "_touched": F.max(is_new.cast("int")).over(w.rowsBetween(-6, 0)),
     })
-    return flagged.where(F.col("_touched") == 1).select("location", "date", "incidencia_7d", "line_no")
+    return own_rows(flagged).where(F.col("_touched") == 1).select("location", "date", "incidencia_7d", "line_no")
 
 
 def stream_incidence_7d(stream: DataFrame, out: str, checkpoint: str,
@@ -237,15 +238,11 @@ def stream_incidence_7d(stream: DataFrame, out: str, checkpoint: str,
     rows = clean_panel(stream, entities)
     writer = _panel_store_writer(out, _incidence_changes)
     _run(rows.writeStream.outputMode("append").foreachBatch(writer), checkpoint)
-    updates = stream.sparkSession.read.parquet(f"{out}/result")
+    updates = _updates(stream.sparkSession, f"{out}/result", "location string, date date, incidencia_7d double, line_no long")
     return _newest(updates, ["line_no"], ["location", "date", "incidencia_7d"]).select(
         "location", "date", "incidencia_7d", "line_no")
 
 
-SUMMARY_SCHEMA = (
-    "location string, ultima_fecha string, fecha_incidencia string, incidencia_7 double, "
-    "fecha_factor string, factor_crec_7d double, cases_7d long, cases_7d_prev long"
-)
 # The panel columns a summary row reads, and the state that keeps each location's last rows.
 TAIL_COLUMNS = ("location", "date", "new_cases", "population", "line_no")
 TAIL_SCHEMA = "location string, date date, new_cases double, population double, line_no long"
@@ -256,21 +253,22 @@ TAIL_STATE_SCHEMA = (
 def _keep_tail(depth: int):
     """State function: merge a location's stored last rows with its new rows, keep the last ``depth``.
 
-    Runs once per touched location and micro-batch on at most ``depth`` rows
-    plus that location's new lines; it only orders and trims, the metrics
+    Runs once per touched location and micro-batch and holds at most ``depth`` rows
+    plus one frame of new lines; it only orders and trims, the metrics
     are computed by Spark afterwards.
     """
 
     def keep(key, frames, state):
         import pandas as pd
 
-        rows = pd.concat(list(frames), ignore_index=True)[list(TAIL_COLUMNS)]
+        rows = None
         if state.exists:
             dates, cases, pops, lines = state.get
-            kept = pd.DataFrame({"location": key[0], "date": dates, "new_cases": cases,
+            rows = pd.DataFrame({"location": key[0], "date": dates, "new_cases": cases,
                                  "population": pops, "line_no": lines})
-            rows = pd.concat([kept, rows], ignore_index=True)
-        rows = rows.sort_values(["date", "line_no"], kind="stable").tail(depth)
+        for frame in frames:
+            rows = pd.concat([rows, frame[list(TAIL_COLUMNS)]], ignore_index=True)
+            rows = rows.sort_values(["date", "line_no"], kind="stable").tail(depth)
         state.update((rows["date"].tolist(), rows["new_cases"].tolist(),
                       rows["population"].tolist(), rows["line_no"].tolist()))
         yield rows
@@ -299,9 +297,6 @@ def stream_metrics_summary(stream: DataFrame, out: str, checkpoint: str,
         _keep_tail(SUMMARY_DEPTH), TAIL_SCHEMA, TAIL_STATE_SCHEMA, "update",
         GroupStateTimeout.NoTimeout)
     _run(tails.writeStream.outputMode("update").foreachBatch(_summary_writer(out)), checkpoint)
-    try:
-        updates = stream.sparkSession.read.parquet(f"{out}/result")
-    except AnalysisException:  # no batch has been written yet: no location seen
-        return stream.sparkSession.createDataFrame([], SUMMARY_SCHEMA)
+    updates = _updates(stream.sparkSession, f"{out}/result", SUMMARY_SCHEMA)
     cols = [c for c in SUMMARY_COLUMNS if c != "location"]
     return _newest(updates, ["location"], cols).select("location", *cols)

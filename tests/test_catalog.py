@@ -105,3 +105,9 @@ def test_results_of_two_folders_are_kept_apart(spark, small_dir, odd_dir):
     n_rows = first.count()
     catalog.latest_totals(spark, odd_dir)
     assert first.count() == n_rows
+
+
+def test_ingest_reports_the_shape(spark, small_dir, caplog):
+    with caplog.at_level("INFO", logger="panelflow"):
+        feed = catalog.ingest_feed(spark, small_dir)
+    assert f"a feed of {feed.count()} rows and {len(feed.columns)} columns" in caplog.text

@@ -108,3 +108,33 @@ def test_restart_takes_only_new_files(spark, landed, tmp_path):
     fs.stream_clean_panel(fs.read_feed_stream(spark, landing), out, cp)
     again = fs.stream_clean_panel(fs.read_feed_stream(spark, landing), out, cp)
     assert again.count() == panel.clean_panel(ingest_table(raw)).count()
+
+
+RESTARTS = {
+    "clean_panel": (fs.stream_clean_panel, lambda f: panel.clean_panel(f)),
+    "latest_totals": (fs.stream_latest_totals, lambda f: summary.latest_totals(panel.clean_panel(f))),
+    "metrics_summary": (fs.stream_metrics_summary, lambda f: summary.metrics_summary(panel.clean_panel(f))),
+    "incidence_7d": (fs.stream_incidence_7d, lambda f: panel.incidence_7d(panel.clean_panel(f))),
+    "profile_table": (fs.stream_profile_table, profiles.profile_table),
+    "check_input": (lambda *a: fs.stream_check_input(*a, as_of=AS_OF), lambda f: checks.check_input(
+        f.withColumn("population_value", parse_number("population")), as_of=AS_OF)),
+}
+
+
+@pytest.mark.parametrize("name", list(RESTARTS))
+def test_restart_with_new_files(spark, tmp_path, name):
+    """Stopped after some of the lines, a job goes on with those that landed since, late ones included."""
+    job, batch = RESTARTS[name]
+    raw = raw_feed(spark, _rows())
+    landing, out, cp = (str(tmp_path / folder) for folder in ("feed", "out", "cp"))
+    for lines in (F.col("line_no") <= 18, F.col("line_no") > 18):
+        raw.where(lines).repartition(2).write.mode("append").parquet(landing)
+        got = job(fs.read_feed_stream(spark, landing, max_files=2), out, cp)
+        assert sorted(got.collect()) == sorted(batch(ingest_table(spark.read.parquet(landing))).collect())
+
+
+def test_no_file_has_landed(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    stream = fs.read_feed_stream(spark, str(tmp_path / "feed"))
+    for name in ("latest_totals", "metrics_summary", "incidence_7d"):
+        assert RESTARTS[name][0](stream, str(tmp_path / name), str(tmp_path / f"cp-{name}")).count() == 0
