@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelflow.operators import series_split
-from panelflow.plans import jobs, panel
+from panelflow.plans import panel
 from tests.feeds import feed, series
 
 
@@ -67,6 +67,6 @@ def test_a_late_burst_of_one_day_is_cut_by_rows(spark, long_panel):
 def test_report_keys_with_run_prefix(spark, long_panel):
     tagged = long_panel.select(F.explode(F.array(F.lit(1), F.lit(2))).alias("run_id"), "*")
     keys = ("run_id", "location")
-    whole = jobs.with_window_metrics(tagged, keys, chunk_rows=None).collect()
-    split = jobs.with_window_metrics(tagged, keys, chunk_rows=9).collect()
+    whole = panel.with_window_metrics(tagged, keys, chunk_rows=None).collect()
+    split = panel.with_window_metrics(tagged, keys, chunk_rows=9).collect()
     assert sorted(split) == sorted(whole)
