@@ -4,8 +4,8 @@ Windows as long as a benchmark item are fingerprinted with SimHash. Fingerprints
 block more than the radius has bits, so any two within the radius agree in a block, which is what
 they are joined on. The weighted similarity of the word shingles then decides exactly.
 
-Shingles weigh as much as they occur, so no window has more in common with an item than one in which
-a shared shingle stands at the item's own place. Only such windows are laid.
+Moving a window on to the next shingle that it shares with an item never lowers their similarity. So
+windows begin at shared shingles only, and only where enough further ones follow within their length.
 """
 
 from __future__ import annotations
@@ -55,12 +55,24 @@ def _blocks(fingerprint: str, radius: int) -> Column:
         F.lit((1 << (b - a)) - 1)).alias("value")) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True))))
 
 
+def _starts(similarity: float) -> Column:
+    """Those of the sorted places `shared` at which a window of `n_words` can reach the similarity."""
+    size = F.col("n_words") - SHINGLE_WORDS + 1
+
+    def enough(at: Column, k: Column) -> Column:
+        both = size + F.least(size, F.col("length") - at)  # windows at the end of a text are shorter
+        least = F.greatest(F.ceil(both * (similarity / (1 + similarity)) - 1e-6), F.lit(1)).cast("int")
+        return F.get("shared", k + least - 1) < at + size
+
+    return F.filter("shared", enough)
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY,
                             radius: int = RADIUS) -> DataFrame:
     """doc_id, item_id, first_word, n_words and similarity of every benchmark item that a document holds.
 
     `docs` has doc_id and text, `benchmark` item_id and text. Of several windows of a document for
-    one item the most similar counts, then the first. Texts that are null or shorter than a
+    one item the most similar counts, then the first; each begins with a shingle of an item. Texts that are null or shorter than a
     shingle, and rows with a null id, match nothing. Rows that repeat an id count as one.
     """
     items = cut_lineage(benchmark.filter("item_id IS NOT NULL").select("item_id", words_of("text").alias("words"))
@@ -68,12 +80,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
                         .filter(F.size("item") > 0))
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", words_of("text").alias("words"))
 
-    known = items.select("n_words", F.posexplode("item").alias("item_at", "hash")).distinct()
-    seen = texts.select("doc_id", F.posexplode(shingles_of("words")).alias("at", "hash"))
-    start = F.greatest(F.col("at") - F.col("item_at"), F.lit(0))
-    windows = (seen.join(broadcast_if_small(cut_lineage(known)), "hash")
-               .select("doc_id", F.struct("n_words", start.alias("first_word")).alias("place")))
-    laid = cut_lineage(windows.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+    known = items.select("n_words", F.explode("item").alias("hash")).distinct()
+    seen = texts.select("doc_id", (F.size("words") - SHINGLE_WORDS + 1).alias("length"),
+                        F.posexplode(shingles_of("words")).alias("at", "hash"))
+    shared = (seen.join(broadcast_if_small(cut_lineage(known)), "hash").groupBy("doc_id", "n_words")
+              .agg(F.min("length").alias("length"), F.sort_array(F.collect_set("at")).alias("shared")))
+    laid = cut_lineage(shared.select("doc_id", "n_words", F.explode(_starts(similarity)).alias("first_word"))
+                       .groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "first_word")).alias("places")))
     held = (texts.join(broadcast_if_small(laid), "doc_id")
             .select("places", "doc_id", shingles_of("words").alias("shingles"))
             .select("doc_id", "shingles", F.explode("places").alias("place"))

@@ -42,6 +42,9 @@ def test_equals_every_window(spark):
         if k % 7 == 0:
             item.insert(len(item) // 2, "more")
         docs.append((10 + k, f"{text(rng.randint(0, 40))}\n{' '.join(item).upper()} \t{text(rng.randint(0, 300))}"))
+    for k, item in items[:12]:  # the end of the passage stands in front
+        words = item.split()
+        docs.append((100 + k, " ".join([text(100), *words[-12:], *words[:-12], text(50)])))
     found = find_benchmark_passages(spark.createDataFrame(docs, SCHEMA).repartition(3),
                                     spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found.collect()} == every_window(docs, items)
