@@ -29,7 +29,7 @@ from panelflow.llm.words import WHITE_SPACE, mix, shingles, small_batches, split
 LEVEL = 1.5
 #: Shingles that are joined in one task; clusters with more are split into parts.
 PART_SHINGLES = 1_000_000
-#: Rows of a block that are compared at once; further rows of the block count as connected to its first.
+#: Rows of a block that are compared; all rows of a block with more count as connected to its first.
 BLOCK_ROWS = 4096
 
 #: Texts that are split at once; their number takes 12 bits beside 52 of a shingle's hash.
@@ -184,15 +184,15 @@ def _candidate_links(blocks: DataFrame, similarity: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: set[tuple[int, int]] = set()
-        first = 0
+        head: list[int] = []
         for table, going_on in _by_group(batches, ["block"], BLOCK_ROWS):
             node, sizes = table["node"].to_pylist(), table["n_shingles"].to_numpy()
             if going_on:
-                out.update((first, x) for x in node)
+                out.update((head[0], x) for x in [*head[1:], *node])
             elif len(node) > 1:
-                first = node[0]
                 points = [np.frombuffer(x, np.uint8) for x in table["point"].to_pylist()]
                 out.update((node[i], node[j]) for i, j in join_sets(points, sizes, similarity))
+            head = head[:1] if going_on else node
             if len(out) > 50_000:
                 yield _links(out)
                 out.clear()

@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from panelflow.llm.near_duplicates import link_near_duplicates
+from panelflow.llm.components import connected_components
+from panelflow.llm.near_duplicates import _candidate_links, link_near_duplicates
 
 
 def shingle_set(text, size):
@@ -65,6 +66,30 @@ def test_large_clusters_in_parts(spark, monkeypatch):
     assert found == components(rows, 3, 90)
 
 
+@pytest.fixture
+def small_blocks(spark, monkeypatch):
+    """Blocks of more than two rows come in pieces."""
+    monkeypatch.setattr("panelflow.llm.near_duplicates.BLOCK_ROWS", 2)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_large_blocks_equal_all_pairs(spark, small_blocks):
+    rows = made_up_documents(4)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_duplicates(docs, 5, 80).collect()}
+    assert found == components(rows, 5, 80)
+
+
+def test_large_block_connects_copies_in_different_pieces(spark, small_blocks):
+    point = lambda k: bytes(20 * (group == k) for group in range(16))
+    rows = [(1, node, 20, point(node % 10)) for node in (1, 2, 3, 4, 11, 12, 13, 14)]  # 1 and 11 are alike, and so on
+    blocks = spark.createDataFrame(rows, "block long, node long, n_shingles long, point binary").coalesce(1)
+    found = {r.node: r.component for r in connected_components(_candidate_links(blocks, 80)).collect()}
+    assert all(k in found and found[k] == found.get(10 + k) for k in (1, 2, 3, 4))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (1, "a b c d"), (1, "a b c d"), (2, "A B C D"), (3, None)],
                                  "doc_id long, text string")
