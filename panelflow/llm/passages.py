@@ -114,7 +114,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     documents where its chunks stand first) and copies (the most often that one of them occurs).
     Cutting these spans removes every
     repetition and keeps the first. Passages shorter than `least_bytes` characters, null and empty
-    texts and rows without doc_id give nothing; rows that repeat a doc_id count as one document.
+    texts and rows without doc_id give nothing; rows that repeat a doc_id count as one document, but each in `copies`.
     """
     chunks = chunk_documents(docs)
     place = F.struct("doc_id", "chunk")
@@ -123,7 +123,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFr
     again = (chunks.join(known, "digest").filter(place > F.col("first"))
              .select("doc_id", "chunk", "start", "end", F.col("first.doc_id").alias("first_doc_id"), "copies"))
     order = Window.partitionBy("doc_id").orderBy("chunk")
-    return (again.withColumn("run", F.col("chunk") - F.row_number().over(order))
+    return (again.withColumn("run", F.col("chunk") - F.dense_rank().over(order))
             .groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first_doc_id").alias("first_doc_id"),
                  F.max("copies").alias("copies"))

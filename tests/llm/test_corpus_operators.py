@@ -101,6 +101,17 @@ def test_passages(spark):
     assert repeated_passages(table(spark, rows).limit(0)).count() == 0
 
 
+def test_passage_of_a_repeated_row_stays_whole(spark):
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    shared = prose(80)
+    rows = [(1, f"{prose(20)} {shared}"), (2, f"{prose(20)} {shared} {prose(20)}")]
+    spans = lambda rows: sorted((r.doc_id, r.start, r.end) for r in repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    once = spans(rows)
+    assert len(once) == 1 and spans([*rows, rows[1]]) == once
+
+
 def test_toxicity_on_held_out_documents(spark):
     rng = random.Random(7)  # invented words; those with "zork" stand for insults
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 8)))
