@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from panelflow.llm.decontamination import find_benchmark_passages
 from panelflow.llm.licences import scan_licences
+from panelflow.llm.merge_automaton import decode_ids, encode_texts, load_word_tokenizer
 from panelflow.llm.near_duplicates import link_near_duplicates
 from panelflow.llm.packing import pack_documents
 from panelflow.llm.passages import repeated_passages
 from panelflow.llm.personal_data import KINDS, find_personal_data, train_tagger
 from panelflow.llm.quality import COUNTS, check_quality
+from panelflow.llm.resampling import resample
 from panelflow.llm.sharding import shuffle_into_shards
 from panelflow.llm.tables import documents
 from panelflow.llm.toxicity import detect_toxicity, train
@@ -92,3 +94,18 @@ def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("pattern_spans")), 256).alias("base_sha256"),
                         listed(merged).alias("spans"))
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark."""
+    drawn = resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), percent=10, least_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def encode_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as token ids and decoded again, by length and digest."""
+    tokenizer = load_word_tokenizer("word_bpe_49k.json")
+    decoded = decode_ids(encode_texts(documents(spark, folder).select("doc_id", "text"), tokenizer).drop("text"), tokenizer)
+    return decoded.select("doc_id", F.floor(F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"))
