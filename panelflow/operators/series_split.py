@@ -12,8 +12,8 @@ of the unsplit window.
 
 How chunks are found, without ever collecting a series:
 
-* one grouped count per entity (aggregated on the map side) finds the long
-  entities; usually there is none, and the series is windowed whole;
+* one grouped count per entity (aggregated on the map side, or saved with the
+  table) finds the long entities; usually there is none, and the series is windowed whole;
 * for long entities only, rows are counted per ``(entity, date, block)``, where a
   block is a range of ``chunk_rows`` values of the unique ``line_no``, so none has
   more rows than that; a running count over them cuts a chunk about every
@@ -75,15 +75,24 @@ def _write_small(df: DataFrame, name: str) -> tuple[DataFrame, int, str]:
     return saved, saved.count(), path
 
 
+def series_lengths(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys`` and ``n_rows`` of every entity; reads no other column."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def split_series(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = ("date", "line_no"),
     halo: int = 13,
     chunk_rows: int = CHUNK_ROWS,
+    lengths: DataFrame | None = None,
 ) -> tuple[DataFrame, list[str]]:
     """Rows of ``df`` tagged with chunk columns, plus halo copies; and the window partition keys.
 
+    ``lengths`` (``series_lengths`` of the table, or of one that it is a part of) spares the pass
+    over ``df`` that finds long entities.
+
     ``order`` is ``(date, tie)``: the day column and a unique tie-breaker
     (``line_no``). Keys and days are expected to be non-null, as in a clean
     panel. ``halo`` is how many preceding rows a row's window reads (13 for
@@ -93,9 +102,9 @@ def split_series(
     keys = list(keys)
     date, tie = order
     part_keys = [*keys, CHUNK]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    counts = series_lengths(df, keys) if lengths is None else lengths
     long_keys, n_long, keys_path = _write_small(
-        counts.where(F.col("_n") > chunk_rows).select(*keys), "long_entities")
+        counts.where(F.col("n_rows") > chunk_rows).select(*keys), "long_entities")
     if n_long == 0:
         storage.remove_own_dir(df.sparkSession, keys_path)
         whole = df.withColumns({CHUNK: F.lit(0).cast("long"), HALO: F.lit(False)})

@@ -10,6 +10,7 @@ written, read back. Every function runs over the whole tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from panelflow.functions import parse_number
 from panelflow.operators import checks
 from panelflow.operators.aggregates import table_shape
-from panelflow.plans import audits, jobs, panel, profiles, summary
+from panelflow.operators.series_split import series_lengths
+from panelflow.plans import audits, jobs, panel, profiles, repairs, revisions, summary
 from panelflow.sources import feed as feeds
 from panelflow.sources import sinks, storage
 
@@ -27,6 +29,11 @@ log = logging.getLogger(__name__)
 #: Days at whose end the summary is replayed.
 REPLAY_CUTOFFS = ("2020-06-30", "2021-03-31", "2022-01-15", "2023-06-30", "2024-08-04")
 
+#: The last day of the series that newly published lines revise.
+REVISION_CUTOFF = dt.date(2023, 6, 30)
+#: Percentages of the population whose vaccination is dated.
+MILESTONES = (10, 25, 50, 70)
+
 
 def table_path(sf_dir: str, name: str) -> str:
     return f"{sf_dir.rstrip('/')}/{name}.parquet"
@@ -50,6 +57,11 @@ def cleaned_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return panel.clean_panel(ingested_feed(spark, sf_dir))
 
 
+def feed_lengths(spark: SparkSession, sf_dir: str, table: str = "daily_reports") -> DataFrame:
+    """Lines of each location, its panel rows at most: one column of the feed, nothing parsed."""
+    return series_lengths(read_table(spark, sf_dir, table), ["location"])
+
+
 def death_cases_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
     return panel.death_panel(ingested_feed(spark, sf_dir))
 
@@ -120,25 +132,25 @@ def clean_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def incidence_7d(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return panel.incidence_7d(cleaned_panel(spark, sf_dir))
+    return panel.incidence_7d(cleaned_panel(spark, sf_dir), lengths=feed_lengths(spark, sf_dir))
 
 
 def growth_factor_7d(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return panel.growth_factor_7d(cleaned_panel(spark, sf_dir))
+    return panel.growth_factor_7d(cleaned_panel(spark, sf_dir), lengths=feed_lengths(spark, sf_dir))
 
 
 def weekly_case_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return panel.weekly_case_totals(cleaned_panel(spark, sf_dir))
+    return panel.weekly_case_totals(cleaned_panel(spark, sf_dir), lengths=feed_lengths(spark, sf_dir))
 
 
 def panel_metrics_7d(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return panel.panel_metrics_7d(cleaned_panel(spark, sf_dir))
+    return panel.panel_metrics_7d(cleaned_panel(spark, sf_dir), lengths=feed_lengths(spark, sf_dir))
 
 
 def hot_location_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same metrics over the feed in which one location sends half of all lines."""
     feed = feeds.ingest(spark, [table_path(sf_dir, "resent_reports")])
-    return panel.panel_metrics_7d(panel.clean_panel(feed))
+    return panel.panel_metrics_7d(panel.clean_panel(feed), lengths=feed_lengths(spark, sf_dir, "resent_reports"))
 
 
 def latest_vaccination_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -146,15 +158,15 @@ def latest_vaccination_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def rolling_mean_cases_7d(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return panel.rolling_mean_cases_7d(cleaned_panel(spark, sf_dir))
+    return panel.rolling_mean_cases_7d(cleaned_panel(spark, sf_dir), lengths=feed_lengths(spark, sf_dir))
 
 
 def death_incidence_7d(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return panel.death_incidence_7d(death_cases_panel(spark, sf_dir))
+    return panel.death_incidence_7d(death_cases_panel(spark, sf_dir), lengths=feed_lengths(spark, sf_dir))
 
 
 def death_growth_factor_7d(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return panel.death_growth_factor_7d(death_cases_panel(spark, sf_dir))
+    return panel.death_growth_factor_7d(death_cases_panel(spark, sf_dir), lengths=feed_lengths(spark, sf_dir))
 
 
 def latest_panel_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -195,21 +207,9 @@ def summary_report_with_incidence(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def report_bundle(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Incidence, growth and summary written as one three-table report; returns the manifest.
-
-    The per-row metrics are computed once, in one window pass, and written
-    first; the three report tables are then read from that table, so no
-    write recomputes the windows.
-    """
+    """Incidence, growth and summary published as one three-table report; returns the manifest."""
     out = storage.job_output_dir(spark, "report_bundle", sf_dir)
-    sinks.write_table(panel.panel_metrics_7d(cleaned_panel(spark, sf_dir)), f"{out}/panel_metrics")
-    metrics = spark.read.parquet(f"{out}/panel_metrics")
-    tables = [
-        ("incidencia7d", metrics.select("location", "date", "incidencia_7d", "line_no")),
-        ("factor7d", metrics.select("location", "date", "factor_crec_7d", "line_no")),
-        ("resumen", summary.summary_from_metrics(metrics)),
-    ]
-    return sinks.report_bundle(spark, tables, f"{out}/report")
+    return jobs.publish_bundle(spark, cleaned_panel(spark, sf_dir), out, lengths=feed_lengths(spark, sf_dir))
 
 
 def busiest_country(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -252,6 +252,44 @@ def regional_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audits.regional_comparison(ingested_feed(spark, sf_dir), read_table(spark, sf_dir, "countries"), out)
 
 
+# ---------------------------------------------------------------- the repaired feed and its reports
+
+
+def _repaired(spark: SparkSession, sf_dir: str, job: str) -> DataFrame:
+    out = storage.job_output_dir(spark, job, sf_dir)
+    return repairs.repair_feed(spark, ingested_feed(spark, sf_dir), read_table(spark, sf_dir, "locations"), out)
+
+
+def repaired_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _repaired(spark, sf_dir, "repaired_panel").select(*panel.PANEL_COLUMNS)
+
+
+def area_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    rows = _repaired(spark, sf_dir, "area_report")
+    return repairs.area_report(rows, read_table(spark, sf_dir, "locations"), read_table(spark, sf_dir, "countries"))
+
+
+def growth_phases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return repairs.growth_phases(_repaired(spark, sf_dir, "growth_phases"))
+
+
+def vaccination_milestones(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return repairs.vaccination_milestones(_repaired(spark, sf_dir, "vaccination_milestones"), MILESTONES)
+
+
+def compare_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return repairs.compare_sources(ingested_feed(spark, sf_dir), feeds.ingest(spark, [table_path(sf_dir, "resent_reports")]))
+
+
+def check_requested_names(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return repairs.check_requested_names(
+        read_table(spark, sf_dir, "run_requests"), cleaned_panel(spark, sf_dir), read_table(spark, sf_dir, "locations"))
+
+
+def revised_incidence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return revisions.revise_incidence(spark, ingested_feed(spark, sf_dir), REVISION_CUTOFF, storage.scratch_dir(spark, "revised_incidence"))
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -262,7 +300,7 @@ def sorted_panel_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def materialize_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     out = storage.job_output_dir(spark, "materialize_all", sf_dir)
-    return jobs.report_job(spark, ingested_feed(spark, sf_dir), out)
+    return jobs.publish_report(spark, ingested_feed(spark, sf_dir), out)
 
 
 def run_requested_reports(spark: SparkSession, sf_dir: str) -> DataFrame:

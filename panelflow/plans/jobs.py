@@ -3,34 +3,44 @@ and the summary replayed as published.
 
 The report job writes every dataset it produces and reads the written tables
 back, so later steps start from storage rather than from a long lineage, and a
-lost executor costs at most the step it was in. Each write replaces the
-previous output at its path.
+lost executor costs at most the step it was in. Its outputs are published
+together (``panelflow.sources.editions``), so a stopped job leaves the report
+before it in place.
 
 A location's metrics do not depend on the run that asks for them. Requested
-runs therefore share one set of tables over all locations, computed once, and
-each run only selects its own locations from them.
+runs therefore share one set of tables over all locations, computed once. A
+small table of runs and locations is joined to them, so counting, checking and
+writing take as many steps for a hundred runs as for one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelflow.functions import parse_number
 from panelflow.operators.aggregates import duplicate_count_expr, row_count
-from panelflow.operators.checks import check_range, not_null_violations
-from panelflow.operators.tables import filter_entities, last_rows, sort_panel, split_entities
-from panelflow.plans.panel import ORDER, clean_panel, panel_metrics_7d
+from panelflow.operators.checks import check_range, not_null_violations, range_violations
+from panelflow.operators.series_split import series_lengths
+from panelflow.operators.tables import filter_entities, last_rows, latest_row, sort_panel
+from panelflow.plans.panel import ORDER, clean_panel, panel_lines, panel_metrics_7d, parsed_lines, with_window_metrics
 from panelflow.plans.profiles import entity_list, kpi_rows, profile_aggregates, profile_columns, profile_table
-from panelflow.plans.summary import SUMMARY_DEPTH, latest_totals, metrics_summary, summary_from_metrics
+from panelflow.plans.summary import (
+    LATEST_TOTALS_COLUMNS,
+    SUMMARY_DEPTH,
+    latest_totals,
+    metrics_summary,
+    summary_from_metrics,
+    summary_of_latest,
+)
+from panelflow.sources import editions
 from panelflow.sources.feed import ingest_table, raw_snapshot
-from panelflow.sources.sinks import csv_sink, summary_report_table, write_table
+from panelflow.sources.sinks import MANIFEST_SCHEMA, csv_sink, report_bundle, summary_report_table, write_table
+from panelflow.sources.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -59,32 +69,29 @@ class ReportTables:
     totals: DataFrame
     summary: DataFrame
 
-    def of(self, names: list[str] | None) -> ReportTables:
-        """The same tables with the named locations only; the input check always covers every line."""
-        chosen = (filter_entities(t, "location", names) for t in (self.panel, self.metrics, self.totals, self.summary))
-        return ReportTables(self.days, *chosen)
-
 
-def _lines_by_day(feed: DataFrame) -> DataFrame:
+def _lines_by_day(lines: DataFrame) -> DataFrame:
     broken = (not_null_violations(["location", "date"])
-              + F.count_if(F.coalesce(parse_number("population"), F.lit(0.0)) <= 0)
+              + F.count_if(F.coalesce("population", F.lit(0.0)) <= 0)
               + duplicate_count_expr(["location", "date"]))
-    return feed.groupBy("date").agg(row_count().alias("n_lines"), broken.alias("n_broken"))
+    return lines.groupBy("date").agg(row_count().alias("n_lines"), broken.alias("n_broken"))
 
 
 def report_tables(spark: SparkSession, feed: DataFrame, out: str,
                   entities: Iterable[str] | DataFrame | None = None) -> ReportTables:
-    """Compute each table once, save it under ``out`` and read it back."""
+    """Compute each table once, save it under ``out`` and read it back. The feed is read and parsed once."""
 
     def saved(df: DataFrame, name: str) -> DataFrame:
         write_table(df, f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    days = saved(_lines_by_day(feed), "feed_days")
-    panel = saved(clean_panel(feed, entities), "clean_panel")
-    metrics = saved(panel_metrics_7d(panel), "panel_metrics")
-    return ReportTables(days, panel, metrics, saved(latest_totals(panel), "location_totals"),
-                        saved(summary_from_metrics(metrics), "location_summary"))
+    lines = saved(parsed_lines(feed), "feed_lines")
+    days = saved(_lines_by_day(lines), "feed_days")
+    panel = saved(filter_entities(panel_lines(lines), "location", entities), "clean_panel")
+    lengths = saved(series_lengths(panel, ["location"]), "location_rows")
+    metrics = saved(with_window_metrics(panel, lengths=lengths), "panel_metrics")
+    latest = saved(latest_row(metrics, ["location"], ORDER), "latest_rows")
+    return ReportTables(days, panel, metrics, latest.select(*LATEST_TOTALS_COLUMNS), summary_of_latest(latest))
 
 
 def _input_verdict(days: DataFrame, as_of: dt.date | str | None) -> tuple[str, int, bool]:
@@ -94,23 +101,29 @@ def _input_verdict(days: DataFrame, as_of: dt.date | str | None) -> tuple[str, i
     return "check_input", lines or 0, not broken
 
 
+def _incidence(metrics: DataFrame) -> DataFrame:
+    return metrics.select("location", "date", "incidencia_7d", "line_no")
+
+
+def _growth(metrics: DataFrame) -> DataFrame:
+    return metrics.select("location", "date", "factor_crec_7d", "line_no")
+
+
 def write_reports(spark: SparkSession, tables: ReportTables, out: str, as_of: dt.date | str | None = None,
                   report_format: str = "parquet") -> list[tuple[str, int, bool | None]]:
-    """Write the reports of one run under ``out``; one status row per output and check.
+    """Write the reports under ``out``; one status row per output and check.
 
     Tables with one row per location are written in order of location.
     """
     totals = sort_panel(tables.totals, ["location"], [])
     summary = sort_panel(tables.summary, ["location"], [])
-    incidence = tables.metrics.select("location", "date", "incidencia_7d", "line_no")
-    growth = tables.metrics.select("location", "date", "factor_crec_7d", "line_no")
-    in_range = check_range(incidence, "incidencia_7d", 0.0, 2000.0).first()
+    in_range = check_range(_incidence(tables.metrics), "incidencia_7d", 0.0, 2000.0).first()
     status = [
         _input_verdict(tables.days, as_of),
         ("clean_panel", tables.panel.count(), None),
-        ("incidence_7d", write_table(incidence, f"{out}/report/incidencia7d", report_format), None),
+        ("incidence_7d", write_table(_incidence(tables.metrics), f"{out}/report/incidencia7d", report_format), None),
         ("check_incidence_range", in_range["n_rows"], in_range["passed"]),
-        ("growth_factor_7d", write_table(growth, f"{out}/report/factor7d", report_format), None),
+        ("growth_factor_7d", write_table(_growth(tables.metrics), f"{out}/report/factor7d", report_format), None),
         ("latest_totals", csv_sink(totals, f"{out}/latest_totals"), None),
         ("metrics_summary", csv_sink(summary, f"{out}/metrics_summary"), None),
     ]
@@ -137,59 +150,171 @@ def report_job(spark: SparkSession, feed: DataFrame, out: str, entities: Iterabl
     return spark.createDataFrame(write_reports(spark, tables, out, as_of, report_format), STATUS_SCHEMA)
 
 
-def requested_reports(spark: SparkSession, feed: DataFrame, out: str, runs: DataFrame,
-                      at_once: int = 4) -> DataFrame:
+#: Where the report job puts the output that a status row counts.
+_PLACES = {"clean_panel": "clean_panel", "incidence_7d": "report/incidencia7d", "growth_factor_7d": "report/factor7d",
+           "latest_totals": "latest_totals", "metrics_summary": "metrics_summary", "summary_report": "summary_report/resumen"}
+
+
+def publish_report(spark: SparkSession, feed: DataFrame, path: str, entities: Iterable[str] | DataFrame | None = None,
+                   as_of: dt.date | str | None = None) -> DataFrame:
+    """The report job as an edition of ``path`` (``panelflow.sources.editions``): readers get all its outputs at once."""
+    status: list = []
+
+    def write(folder: str) -> list[tuple[str, int]]:
+        status.extend(report_job(spark, feed, folder, entities, as_of).collect())
+        sizes = [(_PLACES[r.name], r.n_rows) for r in status if r.name in _PLACES]
+        summaries = next(r.n_rows for r in status if r.name == "metrics_summary")
+        return [*sizes, ("report/resumen", summaries), ("status", len(status))]
+
+    editions.publish(spark, path, write)
+    return spark.createDataFrame(status, STATUS_SCHEMA)
+
+
+def bundle_tables(metrics: DataFrame) -> list[tuple[str, DataFrame]]:
+    """The three tables of the report, by name, from saved ``panel_metrics_7d`` rows."""
+    return [("incidencia7d", _incidence(metrics)), ("factor7d", _growth(metrics)), ("resumen", summary_from_metrics(metrics))]
+
+
+def publish_bundle(spark: SparkSession, panel: DataFrame, path: str, lengths: DataFrame | None = None, label: str | None = None,
+                   tables: Callable[[DataFrame], Iterable[tuple[str, DataFrame]]] = bundle_tables) -> DataFrame:
+    """Publish incidence, growth and summary of a panel as one edition of ``path``; returns the manifest.
+
+    The windows run once, before the tables are written. ``tables`` may choose others from their result.
+    """
+    manifest: list = []
+
+    def write(folder: str) -> list[tuple[str, int]]:
+        write_table(panel_metrics_7d(panel, lengths=lengths), f"{folder}/panel_metrics")
+        metrics = spark.read.parquet(f"{folder}/panel_metrics")
+        manifest.extend(report_bundle(spark, tables(metrics), folder).collect())
+        return [(r.name, r.n_rows) for r in manifest]
+
+    editions.publish(spark, path, write, label)
+    return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+
+
+# ---------------------------------------------------------------- requested runs
+
+#: The tables that every run gets, with their format.
+RUN_TABLES = {"clean_panel": "parquet", "report/incidencia7d": "parquet", "report/factor7d": "parquet", "report/resumen": "parquet",
+              "summary_report/resumen": "parquet", "latest_totals": "csv", "metrics_summary": "csv"}
+
+
+def run_locations(runs: DataFrame, locations: DataFrame) -> DataFrame:
+    """``(run_id, location)`` for every known location that a run asks for; a null list asks for all."""
+    named = run_entity_names(runs).join(locations, "location").select("run_id", "location")
+    # Runs are parameters that people typed, not data: few and small.
+    every = [r.run_id for r in runs.where("entities IS NULL").select("run_id").collect()]
+    ids = F.array(*map(F.lit, every)).cast("array<long>")
+    return named.unionByName(locations.select(F.explode(ids).alias("run_id"), "location"))
+
+
+def run_statuses(tables: ReportTables, runs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The status rows of all runs together: each table is read once, however many runs there are.
+
+    Rows are counted per location, and runs add up those counts. Future dates are counted per day
+    and handed to each run whose reference day lies before.
+    """
+    in_range = range_violations("incidencia_7d", 0.0, 2000.0)
+    sizes = tables.metrics.groupBy("location").agg(row_count().alias("n"), F.count("incidencia_7d").alias("n_in"), in_range.alias("v_in"))
+    per_run = wanted.join(sizes, "location").groupBy("run_id").agg(
+        F.sum("n").alias("n"), F.sum("n_in").alias("n_in"), F.sum("v_in").alias("v_in"), row_count().alias("n_loc"))
+    days = F.array(*[F.struct(F.lit(r.run_id).cast("long").alias("run_id"),
+                              F.current_date().alias("as_of") if r.as_of is None else F.lit(r.as_of).alias("as_of"))
+                     for r in runs.select("run_id", "as_of").collect()])
+    late = (tables.days.select("n_lines", F.explode(F.filter(days, lambda r: r["as_of"] < F.col("date"))).alias("r"))
+            .groupBy("r.run_id").agg(F.sum("n_lines").alias("late")))
+    lines, broken = tables.days.agg(F.sum("n_lines"), F.sum("n_broken")).first()
+    counted = runs.select("run_id").join(per_run, "run_id", "left").join(late, "run_id", "left").fillna(0)
+
+    def row(name: str, n_rows: Column, passed: Column | None = None) -> Column:
+        return F.struct(F.lit(name).alias("name"), n_rows.cast("long").alias("n_rows"),
+                        (F.lit(None) if passed is None else passed).cast("boolean").alias("passed"))
+
+    per_line = [row(name, F.col("n")) for name in ("clean_panel", "incidence_7d", "growth_factor_7d")]
+    per_location = [row(name, F.col("n_loc")) for name in ("latest_totals", "metrics_summary", "summary_report")]
+    return counted.select("run_id", F.inline(F.array(
+        row("check_input", F.lit(lines or 0), F.col("late") + F.lit(broken or 0) == 0),
+        row("check_incidence_range", F.col("n_in"), F.col("v_in") == 0), *per_line, *per_location)))
+
+
+def write_runs(tables: ReportTables, wanted: DataFrame, folder: str) -> None:
+    """Write each run's outputs to ``<folder>/<table>/run_id=<id>``, every table for all runs at once.
+
+    Tables with one row per location stand in order of location.
+    """
+    for name, fmt in RUN_TABLES.items():
+        rows = {"clean_panel": tables.panel, "report/incidencia7d": _incidence(tables.metrics), "report/factor7d": _growth(tables.metrics),
+                "latest_totals": tables.totals, "summary_report/resumen": summary_report_table(tables.summary)}.get(name, tables.summary)
+        chosen = rows.join(wanted, "location").select("run_id", *rows.columns)
+        if name not in ("clean_panel", "report/incidencia7d", "report/factor7d"):
+            chosen = sort_panel(chosen, ["run_id", "location"], [])
+        write_table(chosen, f"{folder}/{name}", fmt, partition_by=["run_id"], add=True)
+
+
+def requested_reports(spark: SparkSession, feed: DataFrame, out: str, runs: DataFrame) -> DataFrame:
     """The report job for every row of ``runs``: ``run_id``, ``entities`` (comma list, null for all), ``as_of``.
 
-    Each run's outputs lie apart under ``run_id=<id>``. Runs write on their own,
-    ``at_once`` at a time: when one fails the others still finish, then an error
-    names the failed ones. Returns the status rows of all runs.
+    All runs are published as one edition of ``out``, each run's outputs apart under ``run_id=<id>``
+    of every table. They are written together. Should that fail, each run is written on its own, so
+    that one that cannot be written stops no other; the edition then holds the others, which are those
+    with status rows, and an error names the failed ones. Returns the status rows of all runs.
     """
-    out = out.rstrip("/")
-    tables = report_tables(spark, feed, f"{out}/all_locations")
-
-    def one_run(run) -> list[tuple]:
-        folder, chosen = f"{out}/run_id={run.run_id}", tables.of(split_entities(run.entities))
-        write_table(chosen.panel, f"{folder}/clean_panel")
-        return [(run.run_id, *row) for row in write_reports(spark, chosen, folder, run.as_of)]
-
-    status, failed, error = [], [], None
-    with ThreadPoolExecutor(at_once) as pool:
-        # Runs are parameters that people typed, not data: few and small.
-        started = [(run.run_id, pool.submit(one_run, run)) for run in runs.select("run_id", "entities", "as_of").collect()]
-        for run_id, result in started:
-            if result.exception() is None:
-                status += result.result()
-            else:
-                failed.append(run_id)
-                error = result.exception()
-                log.error("report run %s failed", run_id, exc_info=error)
+    failed: dict[int, BaseException] = {}
+
+    def write(folder: str) -> list[tuple[str, int]]:
+        tables = report_tables(spark, feed, f"{folder}/all_locations")
+        write_table(run_locations(runs, tables.totals.select("location")), f"{folder}/run_locations")
+        wanted = spark.read.parquet(f"{folder}/run_locations")
+        write_table(run_statuses(tables, runs, wanted).coalesce(1), f"{folder}/all_statuses")
+        status = spark.read.parquet(f"{folder}/all_statuses")
+        place = "runs"
+        try:
+            write_runs(tables, wanted, f"{folder}/{place}")
+        except Exception:
+            log.exception("the runs could not be written together; each is now written on its own")
+            place = "single_runs"
+            for run_id in [r.run_id for r in runs.select("run_id").collect()]:  # one by one: they share the tables' folders
+                try:
+                    write_runs(tables, wanted.where(F.col("run_id") == run_id), f"{folder}/{place}")
+                except Exception as error:
+                    log.exception("report run %s failed", run_id)
+                    failed[run_id] = error
+        status = status.where(~F.col("run_id").isin(list(failed)))
+        n_rows = write_table(status, f"{folder}/{place}/status", partition_by=["run_id"])
+        sizes = {r.name: r.n_rows for r in status.groupBy("name").agg(F.sum("n_rows").alias("n_rows")).collect()}
+        names = {place_: sizes.get(name, 0) for name, place_ in _PLACES.items()} | {"report/resumen": sizes.get("metrics_summary", 0)}
+        return [*((f"{place}/{name}", n) for name, n in names.items()), (f"{place}/status", n_rows)]
+
+    editions.publish(spark, out, write)
     if failed:
-        raise RuntimeError(f"report runs failed: {failed}") from error
-    return spark.createDataFrame(status, f"run_id long, {STATUS_SCHEMA}")
+        raise RuntimeError(f"report runs failed: {sorted(failed)}") from next(iter(failed.values()))
+    tables = editions.edition_tables(spark, out)
+    status = spark.read.parquet(next(path for name, path in tables.items() if name.endswith("/status")))
+    return status.select(F.col("run_id").cast("long").alias("run_id"), "name", "n_rows", "passed")
 
 
 def sorted_panel_report(spark: SparkSession, panel: DataFrame, out: str) -> DataFrame:
     """Publish the clean panel in reading order: by location, date and ``line_no``, numbered from 1.
 
-    Rows are sorted over the whole cluster and saved with their place in their own
-    task; the rows of all earlier tasks are then added, so no task sees the whole
-    table. Files of ``out/clean_panel`` follow each other in order of ``position``.
+    Rows are sorted once, over the whole cluster. The sorted partitions are kept, the rows of
+    all earlier ones are added to the places in each, and every partition writes its own file, so
+    the files of ``out/clean_panel`` follow each other in order of ``position``.
     ``latest_totals`` and ``metrics_summary`` lie beside it in order of location.
     """
     out = out.rstrip("/")
-    # The id has the task's number above bit 33 and counts rows below it.
-    ordered = sort_panel(panel, ["location"], ORDER).withColumn("place", F.monotonically_increasing_id())
-    write_table(ordered, f"{out}/ordered_lines")
-    lines = spark.read.parquet(f"{out}/ordered_lines").withColumn("task", F.shiftright("place", 33))
+    # The id has the partition's number above bit 33 and counts its rows below.
+    ordered = checkpointed(sort_panel(panel, ["location"], ORDER).withColumn("place", F.monotonically_increasing_id()))
+    lines = ordered.withColumn("task", F.shiftright("place", 33))
     earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     starts = lines.groupBy("task").agg(row_count().alias("n")).select(
         "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
     position = F.col("start") + F.col("place").bitwiseAND(2 ** 33 - 1) + 1
-    numbered = lines.join(starts, "task").select(position.alias("position"), *panel.columns)
-    write_table(numbered.orderBy("position"), f"{out}/clean_panel")
-    csv_sink(sort_panel(latest_totals(lines), ["location"], []), f"{out}/latest_totals")
-    csv_sink(sort_panel(metrics_summary(lines), ["location"], []), f"{out}/metrics_summary")
+    # One row per partition: the broadcast is as small as the list of tasks, and the lines stay where they are.
+    numbered = lines.join(F.broadcast(starts), "task").select(position.alias("position"), *panel.columns)
+    write_table(numbered, f"{out}/clean_panel")
+    csv_sink(sort_panel(latest_totals(ordered), ["location"], []), f"{out}/latest_totals")
+    csv_sink(sort_panel(metrics_summary(ordered), ["location"], []), f"{out}/metrics_summary")
     return spark.read.parquet(f"{out}/clean_panel").orderBy("position")
 
 

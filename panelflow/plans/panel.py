@@ -47,23 +47,31 @@ def clean_panel(
     entities. Every other line stays, repeats included; ``line_no`` is the
     file-order tie-breaker. ``carry`` columns are kept in front.
     """
-    kept = feed.dropna(subset=["location", "date", "population"])
+    return filter_entities(panel_lines(parsed_lines(feed, measure, carry)), "location", entities)
+
+
+def parsed_lines(feed: DataFrame, measure: str = "new_cases", carry: Sequence[str] = ()) -> DataFrame:
+    """Every feed line with the columns of the panel, parsed, and ``has_population``: whether any text stands there."""
     cols = [*carry, "location", "date", F.coalesce(parse_number(measure), F.lit(0.0)).alias(measure)]
     cols += [parse_number(c).alias(c) for c in ("total_cases", "people_vaccinated", "population")]
-    cols.append("line_no")
-    return filter_entities(kept.select(*cols), "location", entities)
+    return feed.select(*cols, "line_no", F.col("population").isNotNull().alias("has_population"))
+
+
+def panel_lines(lines: DataFrame) -> DataFrame:
+    """Those of ``parsed_lines`` that belong to the panel."""
+    return lines.where("location IS NOT NULL AND date IS NOT NULL AND has_population").drop("has_population")
 
 
 def _windowed(panel: DataFrame, keys: Sequence[str], chunk_rows: int | None,
-              add: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+              add: Callable[[DataFrame, list[str]], DataFrame], lengths: DataFrame | None = None) -> DataFrame:
     """Apply ``add(rows, window_keys)`` per entity; long series are split into chunks first.
 
     ``chunk_rows=None`` windows each entity whole (for inputs already cut to a
-    few rows per entity).
+    few rows per entity). ``lengths``: rows of each entity, where they are known (``series_lengths``).
     """
     if chunk_rows is None:
         return add(panel, list(keys))
-    rows, window_keys = split_series(panel, keys, ORDER, HALO_ROWS, chunk_rows)
+    rows, window_keys = split_series(panel, keys, ORDER, HALO_ROWS, chunk_rows, lengths)
     return own_rows(add(rows, window_keys))
 
 
@@ -73,6 +81,7 @@ def with_window_metrics(
     measure: str = "new_cases",
     names: dict[str, str] | None = None,
     chunk_rows: int | None = CHUNK_ROWS,
+    lengths: DataFrame | None = None,
 ) -> DataFrame:
     """Add the 7-row incidence, weekly sums and growth factor to every panel row.
 
@@ -91,54 +100,54 @@ def with_window_metrics(
         second = first.withColumn(n["cases_7d_prev"], lag_rows(F.col(n["cases_7d"]), w))
         return second.withColumn(n["factor_crec_7d"], safe_ratio(n["cases_7d"], n["cases_7d_prev"]))
 
-    return _windowed(panel, keys, chunk_rows, add)
+    return _windowed(panel, keys, chunk_rows, add, lengths)
 
 
 def _rolling_mean_of(panel: DataFrame, keys: Sequence[str], value, name: str,
-                     chunk_rows: int | None) -> DataFrame:
+                     chunk_rows: int | None, lengths: DataFrame | None) -> DataFrame:
     def add(rows: DataFrame, window_keys: list[str]) -> DataFrame:
         return rows.withColumn(name, rolling_mean(value, entity_window(window_keys, ORDER)))
 
-    return _windowed(panel, keys, chunk_rows, add)
+    return _windowed(panel, keys, chunk_rows, add, lengths)
 
 
 def incidence_7d(panel: DataFrame, keys: Sequence[str] = ("location",),
-                 chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
+                 chunk_rows: int | None = CHUNK_ROWS, lengths: DataFrame | None = None) -> DataFrame:
     """Per row, the mean of the daily rates per 100,000 people over the last 7 rows.
 
     A rate is null when the population is null or 0; the mean skips null
     rates and is null when none is left. Unrounded.
     """
-    m = _rolling_mean_of(panel, keys, rate_per("new_cases", "population"), "incidencia_7d", chunk_rows)
+    m = _rolling_mean_of(panel, keys, rate_per("new_cases", "population"), "incidencia_7d", chunk_rows, lengths)
     return m.select(*keys[:-1], "location", "date", "incidencia_7d", "line_no")
 
 
 def growth_factor_7d(panel: DataFrame, keys: Sequence[str] = ("location",),
-                     chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
+                     chunk_rows: int | None = CHUNK_ROWS, lengths: DataFrame | None = None) -> DataFrame:
     """Per row, cases of the last 7 rows over the 7 rows before (null for x/0); unrounded."""
-    m = with_window_metrics(panel, keys, chunk_rows=chunk_rows)
+    m = with_window_metrics(panel, keys, chunk_rows=chunk_rows, lengths=lengths)
     return m.select(*keys[:-1], "location", "date", "factor_crec_7d", "line_no")
 
 
 def weekly_case_totals(panel: DataFrame, keys: Sequence[str] = ("location",),
-                       chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
+                       chunk_rows: int | None = CHUNK_ROWS, lengths: DataFrame | None = None) -> DataFrame:
     """Per row, the 7-row case sum and the same sum 7 rows earlier."""
-    m = with_window_metrics(panel, keys, chunk_rows=chunk_rows)
+    m = with_window_metrics(panel, keys, chunk_rows=chunk_rows, lengths=lengths)
     return m.select(*keys[:-1], "location", "date", "cases_7d", "cases_7d_prev", "line_no")
 
 
 def panel_metrics_7d(panel: DataFrame, keys: Sequence[str] = ("location",),
-                     chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
+                     chunk_rows: int | None = CHUNK_ROWS, lengths: DataFrame | None = None) -> DataFrame:
     """Incidence, weekly sums and growth factor of every row, from one window pass."""
-    m = with_window_metrics(panel, keys, chunk_rows=chunk_rows)
+    m = with_window_metrics(panel, keys, chunk_rows=chunk_rows, lengths=lengths)
     return m.select(*keys[:-1], "location", "date", "incidencia_7d", "cases_7d", "cases_7d_prev",
                     "factor_crec_7d", "line_no")
 
 
 def rolling_mean_cases_7d(panel: DataFrame, keys: Sequence[str] = ("location",),
-                          chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
+                          chunk_rows: int | None = CHUNK_ROWS, lengths: DataFrame | None = None) -> DataFrame:
     """Per row, the mean daily cases over the last 7 rows (partial windows count)."""
-    m = _rolling_mean_of(panel, keys, F.col("new_cases"), "cases_mean_7", chunk_rows)
+    m = _rolling_mean_of(panel, keys, F.col("new_cases"), "cases_mean_7", chunk_rows, lengths)
     return m.select(*keys[:-1], "location", "date", "cases_mean_7", "line_no")
 
 
@@ -148,21 +157,21 @@ def death_panel(feed: DataFrame, entities: Iterable[str] | DataFrame | None = No
 
 
 def death_incidence_7d(death: DataFrame, keys: Sequence[str] = ("location",),
-                       chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
+                       chunk_rows: int | None = CHUNK_ROWS, lengths: DataFrame | None = None) -> DataFrame:
     """Per row, the 7-row mean of daily deaths per 100,000 people."""
     m = _rolling_mean_of(death, keys, rate_per("new_deaths", "population"), "deaths_incidencia_7d",
-                         chunk_rows)
+                         chunk_rows, lengths)
     return m.select(*keys[:-1], "location", "date", "deaths_incidencia_7d", "line_no")
 
 
 def death_growth_factor_7d(death: DataFrame, keys: Sequence[str] = ("location",),
-                           chunk_rows: int | None = CHUNK_ROWS) -> DataFrame:
+                           chunk_rows: int | None = CHUNK_ROWS, lengths: DataFrame | None = None) -> DataFrame:
     """Per row, deaths of the last 7 rows over the 7 rows before."""
     m = with_window_metrics(death, keys, measure="new_deaths",
                             names={"cases_7d": "deaths_7d", "cases_7d_prev": "deaths_7d_prev",
                                    "factor_crec_7d": "factor_deaths_7d",
                                    "incidencia_7d": "deaths_incidencia_7d"},
-                            chunk_rows=chunk_rows)
+                            chunk_rows=chunk_rows, lengths=lengths)
     return m.select(*keys[:-1], "location", "date", "factor_deaths_7d", "line_no")
 
 

@@ -9,7 +9,7 @@ to ``current_date``, like the jobs.
 
 from __future__ import annotations
 
-from panelflow.plans.catalog import REPLAY_CUTOFFS
+from panelflow.plans.catalog import MILESTONES, REPLAY_CUTOFFS, REVISION_CUTOFF
 
 # The field texts that mean "no value" in the feed, matched exactly.
 _TOKENS = (
@@ -318,3 +318,93 @@ RUN_REQUESTED_REPORTS_SQL = _with(
     "UNION ALL SELECT run_id, 'metrics_summary', n_loc, NULL FROM counts "
     "UNION ALL SELECT run_id, 'summary_report', n_loc, NULL FROM counts"
 )
+
+# ---------------------------------------------------------------- the repaired feed and its reports
+
+_REPAIRED = (
+    _feed_cte(),
+    r"""named AS (SELECT f.* REPLACE (COALESCE((
+            SELECT MIN(l.location) FROM locations l
+            WHERE lower(trim(l.location, E' \t\n\r')) = lower(trim(f.location, E' \t\n\r'))
+            HAVING COUNT(DISTINCT l.location) = 1), f.location) AS location)
+        FROM feed f)""",
+    "usable AS (SELECT location, date, COALESCE(" + _num("new_cases") + ", 0.0) AS new_cases, "
+    + ", ".join(f"{_num(c)} AS {c}" for c in ("total_cases", "people_vaccinated", "population"))
+    + ", line_no, iso_code FROM named WHERE location IS NOT NULL AND date <= current_date)",
+    "repaired AS (SELECT * FROM usable WHERE population > 0 "
+    "QUALIFY ROW_NUMBER() OVER (PARTITION BY location, date ORDER BY line_no DESC) = 1)",
+)
+REPAIRED_PANEL_SQL = _with(*_REPAIRED) + "SELECT * EXCLUDE (iso_code) FROM repaired"
+
+
+def _weeks_cte(source: str, keys: str) -> str:
+    w = f"PARTITION BY {keys} ORDER BY date"
+    last = f"OVER ({w} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"
+    return (f"w1 AS (SELECT *, AVG(new_cases / NULLIF(population, 0) * 100000) {last} AS incidencia_7d, "
+            f"CASE WHEN COUNT(*) {last} >= 7 THEN SUM(new_cases) {last} END AS cases_7d FROM {source}), "
+            f"weeks AS (SELECT *, LAG(cases_7d, 7) OVER ({w}) AS cases_7d_prev FROM w1)")
+
+
+AREA_REPORT_SQL = _with(
+    *_REPAIRED,
+    "counted AS (SELECT r.*, c.continent FROM repaired r LEFT JOIN countries c USING (iso_code) WHERE location NOT IN ("
+    "SELECT location FROM locations WHERE level = 'country' AND iso_code IN (SELECT iso_code FROM locations WHERE level = 'region')))",
+    "areas AS (SELECT 'country' AS level, iso_code AS area, * FROM counted UNION ALL SELECT 'continent', continent, * FROM counted "
+    "WHERE continent IS NOT NULL UNION ALL SELECT 'world', 'world', * FROM counted)",
+    "days AS (SELECT level, area, date, COUNT(*) AS n_locations, SUM(new_cases) AS new_cases, SUM(population) AS population "
+    "FROM areas GROUP BY ALL)",
+    _weeks_cte("days", "level, area"),
+) + ("SELECT level, area, date, n_locations, new_cases, population, incidencia_7d, "
+     "cases_7d / NULLIF(cases_7d_prev, 0) AS factor_crec_7d FROM weeks")
+
+GROWTH_PHASES_SQL = _with(
+    *_REPAIRED, _weeks_cte("repaired", "location"),
+    "marked AS (SELECT *, COALESCE(cases_7d > cases_7d_prev + 1e-6, false) AS grows, "
+    "ROW_NUMBER() OVER (PARTITION BY location ORDER BY date) AS place, COUNT(*) OVER (PARTITION BY location) AS places FROM weeks)",
+    "runs AS (SELECT *, place - ROW_NUMBER() OVER (PARTITION BY location ORDER BY date) AS run FROM marked WHERE grows)",
+    "peaks AS (SELECT *, MAX(cases_7d) OVER (PARTITION BY location, run) AS peak FROM runs)",
+) + ("SELECT location, MIN(date) AS phase_start, MAX(date) AS phase_end, COUNT(*) AS n_rows, MAX(peak) AS peak_cases_7d, "
+     "MIN(date) FILTER (WHERE cases_7d >= peak - 1e-6) AS peak_date, MAX(place) = MAX(places) AS ongoing FROM peaks GROUP BY location, run")
+
+VACCINATION_MILESTONES_SQL = _with(
+    *_REPAIRED, "known AS (SELECT * FROM repaired WHERE people_vaccinated IS NOT NULL)",
+    f"shares AS (SELECT UNNEST({list(map(float, MILESTONES))}::DOUBLE[]) AS share)",
+    "last AS (SELECT * FROM known QUALIFY ROW_NUMBER() OVER (PARTITION BY location ORDER BY date DESC) = 1)",
+) + ("SELECT l.location, s.share, (SELECT MIN(k.date) FROM known k WHERE k.location = l.location "
+     "AND k.people_vaccinated * 100 >= s.share * k.population) AS reached_on, l.date AS last_date, "
+     "l.people_vaccinated AS last_vaccinated, l.people_vaccinated / l.population * 100 AS last_pct FROM last l, shares s")
+
+
+def _newest_cases(source: str) -> str:
+    return (f"(WITH {_feed_cte(source)}, {_panel_cte()} SELECT location, date, new_cases FROM panel "
+            "QUALIFY ROW_NUMBER() OVER (PARTITION BY location, date ORDER BY line_no DESC) = 1)")
+
+
+COMPARE_SOURCES_SQL = (
+    "SELECT location, date, CASE WHEN b.new_cases IS NULL THEN 'only_first' WHEN a.new_cases IS NULL THEN 'only_second' "
+    "WHEN a.new_cases = b.new_cases THEN 'same' ELSE 'differs' END AS status, a.new_cases AS first_cases, b.new_cases AS second_cases, "
+    f"b.new_cases - a.new_cases AS difference FROM {_newest_cases('daily_reports')} a FULL JOIN {_newest_cases('resent_reports')} b "
+    "USING (location, date)")
+
+CHECK_REQUESTED_NAMES_SQL = _with(
+    _feed_cte(), _panel_cte(),
+    r"names AS (SELECT DISTINCT run_id, regexp_replace(regexp_replace(name, '^\s+', ''), '\s+$', '') AS name "
+    "FROM (SELECT run_id, UNNEST(string_split(entities, ',')) AS name FROM run_requests))",
+    "counted AS (SELECT run_id, name, (SELECT COUNT(*) FROM panel WHERE location = name) AS n_rows FROM names WHERE name <> '')",
+    # The textbook recurrence, row by row over lists of code points, for the few names that match nothing.
+    "pairs AS (SELECT DISTINCT name, location, string_split(lower(name), '') AS a, string_split(lower(location), '') AS b "
+    "FROM counted, locations WHERE n_rows = 0)",
+    "steps AS (SELECT name, location, a, b, 0 AS k, range(len(b) + 1) AS line FROM pairs UNION ALL "
+    "SELECT name, location, a, b, k + 1, list_reduce(range(1, len(b) + 1), lambda done, j: list_append(done, "
+    "LEAST(line[j + 1] + 1, done[j] + 1, line[j] + (a[k + 1] <> b[j])::BIGINT)), [k + 1]::BIGINT[]) FROM steps WHERE k < len(a))",
+    "near AS (SELECT name, location, line[-1] AS distance FROM steps WHERE k = len(a) "
+    "QUALIFY ROW_NUMBER() OVER (PARTITION BY name ORDER BY line[-1], location) = 1)",
+).replace("WITH ", "WITH RECURSIVE ", 1) + (
+    "SELECT run_id, name, n_rows, location AS suggestion, distance FROM counted LEFT JOIN near USING (name)")
+
+_OLD = _BASE.replace("daily_reports", f"(SELECT * FROM daily_reports WHERE published_at < DATE '{REVISION_CUTOFF}' + INTERVAL 1 DAY)")
+REVISED_INCIDENCE_SQL = (
+    f"WITH old AS ({_OLD} SELECT line_no, incidencia_7d AS o FROM metrics2), now AS ({INCIDENCE_7D_SQL}) "
+    "SELECT now.line_no, location, date, CASE WHEN old.line_no IS NULL THEN 'new' ELSE 'revised' END AS change, "
+    "o AS old_incidence, incidencia_7d AS new_incidence FROM now LEFT JOIN old USING (line_no) "
+    "WHERE old.line_no IS NULL OR (o IS NULL) <> (incidencia_7d IS NULL) OR abs(incidencia_7d - o) > 1e-9 * greatest(1, abs(o))")

@@ -77,8 +77,12 @@ def summary_from_metrics(metrics: DataFrame, keys: Sequence[str] = ("location",)
     """The formatted summary from per-row metrics already computed (``panel_metrics_7d`` rows)."""
     last = latest_row(metrics, keys, ORDER,
                       cols=["date", "incidencia_7d", "factor_crec_7d", "cases_7d", "cases_7d_prev"])
-    snap = last.withColumns({"fecha_incidencia": F.col("date"), "fecha_factor": F.col("date")})
-    return format_summary(snap, keys)
+    return summary_of_latest(last, keys)
+
+
+def summary_of_latest(last: DataFrame, keys: Sequence[str] = ("location",)) -> DataFrame:
+    """The formatted summary of latest rows with their metrics."""
+    return format_summary(last.withColumns({"fecha_incidencia": F.col("date"), "fecha_factor": F.col("date")}), keys)
 
 
 def metrics_summary(

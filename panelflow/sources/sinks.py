@@ -7,7 +7,7 @@ counting costs no extra pass over the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,10 +41,10 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> int:
     return int(obs.get["n_rows"])
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> int:
-    """Write one table (Parquet or CSV), replacing ``path``; returns its row count."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (), add: bool = False) -> int:
+    """Write one table (Parquet or CSV), replacing ``path`` or, with ``add``, next to what is there; returns its row count."""
     out, obs = _counted(df, "write_table")
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("append" if add else "overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
@@ -66,7 +66,7 @@ def csv_read(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def report_bundle(spark: SparkSession, tables: Sequence[tuple[str, DataFrame]], path: str,
+def report_bundle(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]], path: str,
                   fmt: str = "parquet") -> DataFrame:
     """Export named tables as one report under ``path/<name>/``, in order.
 

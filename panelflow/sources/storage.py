@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,6 +40,14 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/panelflow/_scratch/{job}-{uuid.uuid4().hex}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows computed once and kept, partition by partition, in the session's shared checkpoint folder."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created itself in this run."""
     jvm = spark.sparkContext._jvm

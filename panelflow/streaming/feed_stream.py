@@ -7,26 +7,26 @@ repeating lines. Jobs run with ``trigger(availableNow=True)``: they take
 everything that has landed, in as many micro-batches as ``max_files`` allows,
 and stop.
 
-Stateful results are kept as append-only tables of per-batch updates. Each
-micro-batch writes its updates into ``batch_id=<n>`` with overwrite, so a batch
-replayed after a failure replaces its own earlier attempt; the current result
-is the newest update of every key. Per job:
+Stateful results are kept as updates per micro-batch in an ``UpdateStore``
+(``panelflow.streaming.update_store``), which merges them from time to time. Per job:
 
 * clean panel: stateless, Spark's exactly-once file sink.
-* latest totals: a streaming aggregation (``max_by`` per location, state in
-  the state store), written in update mode.
+* latest totals: a streaming aggregation (``max_by`` per location), written in update mode.
 * input check and table profile: a streaming aggregation per
   ``(location, date)`` key holding the line count and the rule counts of that
   key; the verdict and the profile are sums over the keys, and "lines beyond
   the first of each key" is ``n - 1`` per key, so duplicates are counted over
   all lines seen, not per batch.
-* incidence series: each batch appends its clean rows to a panel store
-  bucketed by a hash of the location, reads back only the touched buckets
-  and recomputes the touched locations, emitting the rows whose 7-row window
-  contains a new line (a late line changes at most the 6 rows after it).
-* metrics summary: the state of each location is its last 14 panel rows
-  (``applyInPandasWithState``), all a summary row reads; each batch refreshes
-  the touched locations' tails and Spark computes their summary rows.
+* incidence series: the panel is stored by month, with a small table of how
+  many rows each location has in each month. From these counts a batch knows which
+  months hold the rows whose 7-row window contains a new line, and the 6 rows
+  before them; it reads those months and no others.
+* metrics summary: a stored table holds the last 14 rows of each location, all that
+  a summary row reads. A batch trims its own lines to 14 a location before they are
+  exchanged, and merges them with the stored ones.
+
+The state of the aggregations lies in RocksDB on the executors' disks, with a log of
+changes in the checkpoint folder, so it may outgrow their memory.
 """
 
 from __future__ import annotations
@@ -34,16 +34,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter
 
 from panelflow.functions import parse_number, rate_per
 from panelflow.operators.checks import as_of_column
 from panelflow.operators.series_split import CHUNK_ROWS, own_rows, split_series
-from panelflow.operators.tables import filter_entities
+from panelflow.operators.tables import filter_entities, last_rows
 from panelflow.operators.windows import entity_window, rolling_mean
-from panelflow.plans.jobs import LATEST_TOTALS_SCHEMA, SUMMARY_SCHEMA
+from panelflow.plans.jobs import LATEST_TOTALS_SCHEMA
 from panelflow.plans.panel import HALO_ROWS, ORDER, clean_panel
 from panelflow.plans.profiles import entity_list, kpi_rows
 from panelflow.plans.summary import (
@@ -53,6 +53,7 @@ from panelflow.plans.summary import (
     metrics_summary,
 )
 from panelflow.sources.feed import FEED_COLUMNS, ingest_table
+from panelflow.streaming.update_store import UpdateStore
 
 FEED_SCHEMA = (
     "line_no long, iso_code string, continent string, location string, date string, "
@@ -69,35 +70,36 @@ def read_feed_stream(spark: SparkSession, landing: str, max_files: int = 1) -> D
     return ingest_table(raw.select(*FEED_COLUMNS))
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _run(spark: SparkSession, query_builder: DataStreamWriter, checkpoint: str) -> None:
+    """Take everything that has landed. A query keeps the state store that the session names when it starts."""
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     error = query.exception()
     if error is not None:
         raise error
 
 
-def _batch_writer(out: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-    return write
-
-
-def _updates(spark: SparkSession, out: str, schema: str) -> DataFrame:
-    """All updates under ``out``; none when no line has arrived yet.
-
-    An empty table in a batch of its own makes sure that there is something to
-    read, so an error while reading is never taken for an empty stream.
-    """
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{out}/batch_id=-1")
-    return spark.read.schema(f"{schema}, batch_id long").parquet(out)
-
-
-def _newest(updates: DataFrame, keys: Iterable[str], cols: Iterable[str]) -> DataFrame:
-    """The newest update of every key: ``max_by`` over the batch id, aggregated map-side."""
-    keys, cols = list(keys), list(cols)
-    newest = F.max_by(F.struct(*cols), F.col("batch_id")).alias("_v")
-    return updates.groupBy(*keys).agg(newest).select(*keys, *[F.col("_v")[c].alias(c) for c in cols])
+def _keep(stream: DataFrame, store: UpdateStore, checkpoint: str) -> None:
+    """Run an aggregation in update mode and keep its updates."""
+    store.prepare()
+    _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(store.write), checkpoint)
 
 
 # ---------------------------------------------------------------- clean panel
@@ -107,7 +109,7 @@ def stream_clean_panel(stream: DataFrame, out: str, checkpoint: str,
                        entities: Iterable[str] | None = None) -> DataFrame:
     """Clean every arriving line into the panel table at ``out``; returns that table."""
     rows = clean_panel(stream, entities)
-    _run(rows.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
+    _run(stream.sparkSession, rows.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
     return stream.sparkSession.read.parquet(out)
 
 
@@ -122,13 +124,9 @@ def stream_latest_totals(stream: DataFrame, out: str, checkpoint: str,
     latest = rows.groupBy("location").agg(
         F.max_by(F.struct(*cols, "line_no"), F.struct(*ORDER)).alias("_last"))
     latest = latest.select("location", *[F.col("_last")[c].alias(c) for c in cols])
-    _run(latest.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
-    return latest_totals_table(stream.sparkSession, out)
-
-
-def latest_totals_table(spark: SparkSession, out: str) -> DataFrame:
-    updates = _updates(spark, out, LATEST_TOTALS_SCHEMA)
-    return _newest(updates, ["location"], [c for c in LATEST_TOTALS_COLUMNS if c != "location"])
+    store = UpdateStore(stream.sparkSession, out, LATEST_TOTALS_SCHEMA, ["location"])
+    _keep(latest, store, checkpoint)
+    return store.newest().select(*LATEST_TOTALS_COLUMNS)
 
 
 # ---------------------------------------------------------------- key counts: check and profile
@@ -151,10 +149,10 @@ def stream_check_input(stream: DataFrame, out: str, checkpoint: str,
     ``as_of`` holds for lines of earlier runs too.
     """
     counts = _key_counts(stream)
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
-    updates = _updates(stream.sparkSession, out, "location string, date date, n long, v_null long, v_pos long")
-    keys = _newest(updates, ["location", "date"], ["n", "v_null", "v_pos"])
-    late = F.when(F.col("date") > as_of_column(dt.date.today() if as_of is None else as_of), F.col("n")).otherwise(0)
+    store = UpdateStore(stream.sparkSession, out, "location string, date date, n long, v_null long, v_pos long", ["location", "date"])
+    _keep(counts, store, checkpoint)
+    keys = store.newest()
+    late = F.when(F.col("date") > as_of_column(as_of), F.col("n")).otherwise(0)
     one = keys.agg(
         F.sum("n").alias("n"),
         (F.sum("v_null") + F.sum("v_pos") + F.sum(F.col("n") - 1) + F.sum(late)).alias("v"),
@@ -171,9 +169,9 @@ def stream_profile_table(stream: DataFrame, out: str, checkpoint: str,
     """Keep per-key line counts of the chosen entities; returns the four-line profile."""
     rows = filter_entities(stream, "location", entity_list(entities))
     counts = rows.groupBy("location", "date").agg(F.count(F.lit(1)).alias("n"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out)), checkpoint)
-    updates = _updates(stream.sparkSession, out, "location string, date date, n long")
-    keys = _newest(updates, ["location", "date"], ["n"])
+    store = UpdateStore(stream.sparkSession, out, "location string, date date, n long", ["location", "date"])
+    _keep(counts, store, checkpoint)
+    keys = store.newest()
     one = keys.agg(F.sum("n").alias("filas"), F.min("date").alias("lo"), F.max("date").alias("hi"),
                    F.sum(F.col("n") - 1).alias("dup"))
     return one.select(F.inline(kpi_rows(F.col("filas"), F.col("lo"), F.col("hi"), F.col("dup"))))
@@ -181,104 +179,119 @@ def stream_profile_table(stream: DataFrame, out: str, checkpoint: str,
 
 # ---------------------------------------------------------------- windowed results
 
+#: Rows before a row that its 7-row window holds.
+REACH = 6
 
-# Hash buckets of the panel store; a micro-batch reads back only the buckets it touched.
-STORE_BUCKETS = 64
 
+def months_to_read(counts: DataFrame) -> DataFrame:
+    """``(location, month)`` of every month that a batch has to read.
 
-def _panel_store_writer(out: str, emit: Callable[[DataFrame, DataFrame], DataFrame]):
-    """foreachBatch body: store the batch's panel rows, then write ``emit``'s recomputed rows.
-
-    The store is partitioned by ``batch_id`` and a hash bucket of the
-    location. After the batch is written, its bucket ids (at most
-    ``STORE_BUCKETS`` values) prune the read of earlier batches to the
-    buckets it touched, and a semi join on the location keeps the touched
-    locations' histories. The batch itself is read back from storage, so the
-    micro-batch is not computed twice.
+    ``counts`` has, per location and month, its rows ``n`` and whether the batch brought some
+    (``is_new``). Needed are these months, those with the 6 rows after them, whose windows may
+    hold a new line, and those with the 6 rows before.
     """
+    by_month = Window.partitionBy("location").orderBy("month")
+    so_far, onwards = by_month.rowsBetween(Window.unboundedPreceding, 0), by_month.rowsBetween(0, Window.unboundedFollowing)
+    placed = counts.withColumn("end", F.sum("n").over(so_far)).withColumn("start", F.col("end") - F.col("n"))
+    since = F.col("start") - F.max(F.when(F.col("is_new"), F.col("end"))).over(so_far)
+    until = F.min(F.when(F.col("is_new"), F.col("start"))).over(onwards) - F.col("end")
+    return placed.select("location", "month", since.alias("since"), until.alias("until")).where(
+        f"since < {REACH} OR until < {REACH}").select("location", "month")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64("location"), F.lit(STORE_BUCKETS))
-        batch.withColumn("bucket", bucket).write.mode("overwrite").partitionBy("bucket").parquet(
-            f"{out}/panel/batch_id={batch_id}")
-        # With its schema given, a batch without rows (and so without files) reads as empty.
-        schema = batch.withColumn("bucket", bucket).schema
-        landed = spark.read.schema(schema).parquet(f"{out}/panel/batch_id={batch_id}")
-        buckets = [r["bucket"] for r in landed.select("bucket").distinct().collect()]
-        stored = spark.read.schema(schema.add("batch_id", "long")).parquet(f"{out}/panel").where(
-            (F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
-        touched = landed.select("location").distinct()
-        history = stored.join(touched, on="location", how="left_semi").drop("bucket")
-        emit(history, F.col("batch_id") == batch_id).write.mode("overwrite").parquet(
-            f"{out}/result/batch_id={batch_id}")
 
-    return write
+class IncidenceStore:
+    """The panel by month at ``out``, and the incidence of the rows that each batch changes."""
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark, self.out = spark, out
 
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(f"{schema}, batch_id long").parquet(f"{self.out}/{table}")
 
-def _incidence_changes(history: DataFrame, is_new: Column) -> DataFrame:
+    def prepare(self) -> None:
+        """Make sure that there is a result to read, even when no line has arrived."""
+        self.spark.createDataFrame([], INCIDENCE_SCHEMA).write.mode("ignore").parquet(f"{self.out}/result/batch_id=-1")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        folder = f"batch_id={batch_id}"
+        rows = batch.select(*TAIL_COLUMNS, F.date_format("date", "yyyy-MM").alias("month"))
+        rows.write.mode("overwrite").partitionBy("month").parquet(f"{self.out}/panel/{folder}")
+        # With its schema given, a batch without rows (and so without files) reads as empty.
+        landed = self.spark.read.schema(f"{TAIL_SCHEMA}, month string").parquet(f"{self.out}/panel/{folder}")
+        landed.groupBy("location", "month").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{self.out}/months/{folder}")
+        counts = self._read("months", "location string, month string, n long").where(F.col("batch_id") <= batch_id)
+        new = F.col("batch_id") == batch_id
+        touched = counts.where(new).select("location").distinct()
+        months = counts.join(touched, "location", "left_semi").groupBy("location", "month").agg(
+            F.sum("n").alias("n"), F.max(new).alias("is_new"))
+        months_to_read(months).write.mode("overwrite").parquet(f"{self.out}/reads/{folder}")
+        needed = self.spark.read.schema("location string, month string").parquet(f"{self.out}/reads/{folder}")
+        # As many values as there are months in the feed; they prune the folders.
+        names = [r.month for r in needed.select("month").distinct().collect()]
+        stored = self._read("panel", f"{TAIL_SCHEMA}, month string").where((F.col("batch_id") <= batch_id) & F.col("month").isin(names))
+        history = stored.join(needed, ["location", "month"], "left_semi").drop("month")
+        lengths = months.groupBy("location").agg(F.sum("n").alias("n_rows"))
+        _incidence_changes(history, new, lengths).write.mode("overwrite").parquet(f"{self.out}/result/{folder}")
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that a batch brought or whose window it changed, with their incidence."""
+        return self._read("result", INCIDENCE_SCHEMA).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+    def series(self) -> DataFrame:
+        """The incidence of every row, from the newest batch that changed it."""
+        value = F.max_by(F.struct("location", "date", "incidencia_7d"), "batch_id").alias("v")
+        newest = self._read("result", INCIDENCE_SCHEMA).groupBy("line_no").agg(value)
+        return newest.select("v.location", "v.date", "v.incidencia_7d", "line_no")
+
+
+def _incidence_changes(history: DataFrame, is_new: Column, lengths: DataFrame) -> DataFrame:
     """Rows of touched locations whose 7-row window contains a line of this batch.
 
     Very long series are cut into chunks first. The incidence and the "has a new line among the last 7
     rows" flag share one exchange and sort. A row more than 6
     rows after every new line keeps its old window, so it is not emitted again.
     """
-    rows, keys = split_series(history, ("location",), ORDER, HALO_ROWS, CHUNK_ROWS)
+    rows, keys = split_series(history, ("location",), ORDER, HALO_ROWS, CHUNK_ROWS, lengths)
     w = entity_window(keys, ORDER)
     flagged = rows.withColumns({
         "incidencia_7d": rolling_mean(rate_per("new_cases", "population"), w),
-        "_touched": F.max(is_new.cast("int")).over(w.rowsBetween(-6, 0)),
+        "_touched": F.max(is_new.cast("int")).over(w.rowsBetween(-REACH, 0)),
     })
     return own_rows(flagged).where(F.col("_touched") == 1).select("location", "date", "incidencia_7d", "line_no")
 
 
-def stream_incidence_7d(stream: DataFrame, out: str, checkpoint: str,
-                        entities: Iterable[str] | None = None) -> DataFrame:
-    """Keep the 7-row incidence series current, late lines included."""
-    rows = clean_panel(stream, entities)
-    writer = _panel_store_writer(out, _incidence_changes)
-    _run(rows.writeStream.outputMode("append").foreachBatch(writer), checkpoint)
-    updates = _updates(stream.sparkSession, f"{out}/result", "location string, date date, incidencia_7d double, line_no long")
-    return _newest(updates, ["line_no"], ["location", "date", "incidencia_7d"]).select(
-        "location", "date", "incidencia_7d", "line_no")
-
-
-# The panel columns a summary row reads, and the state that keeps each location's last rows.
+# The panel columns that windows read.
 TAIL_COLUMNS = ("location", "date", "new_cases", "population", "line_no")
 TAIL_SCHEMA = "location string, date date, new_cases double, population double, line_no long"
-TAIL_STATE_SCHEMA = (
-    "dates array<date>, new_cases array<double>, population array<double>, line_no array<long>")
+INCIDENCE_SCHEMA = "location string, date date, incidencia_7d double, line_no long"
 
 
-def _keep_tail(depth: int):
-    """State function: merge a location's stored last rows with its new rows, keep the last ``depth``.
+def stream_incidence_7d(stream: DataFrame, out: str, checkpoint: str,
+                        entities: Iterable[str] | None = None) -> DataFrame:
+    """Keep the 7-row incidence series current, late lines included."""
+    rows, store = clean_panel(stream, entities), IncidenceStore(stream.sparkSession, out)
+    store.prepare()
+    _run(stream.sparkSession, rows.writeStream.outputMode("append").foreachBatch(store.write), checkpoint)
+    return store.series()
 
-    Runs once per touched location and micro-batch and holds at most ``depth`` rows
-    plus one frame of new lines; it only orders and trims, the metrics
-    are computed by Spark afterwards.
-    """
 
-    def keep(key, frames, state):
-        import pandas as pd
+# A location's last rows as one value; the order of its fields is the order of rows.
+LAST_ROWS_SCHEMA = "location string, tail array<struct<date: date, line_no: long, new_cases: double, population: double>>"
 
-        rows = None
-        if state.exists:
-            dates, cases, pops, lines = state.get
-            rows = pd.DataFrame({"location": key[0], "date": dates, "new_cases": cases,
-                                 "population": pops, "line_no": lines})
-        for frame in frames:
-            rows = pd.concat([rows, frame[list(TAIL_COLUMNS)]], ignore_index=True)
-            rows = rows.sort_values(["date", "line_no"], kind="stable").tail(depth)
-        state.update((rows["date"].tolist(), rows["new_cases"].tolist(),
-                      rows["population"].tolist(), rows["line_no"].tolist()))
-        yield rows
 
-    return keep
+def _merge_tails(store: UpdateStore, depth: int) -> Callable[[DataFrame, int], None]:
+    """Merge the new lines of a batch with the stored last rows of their locations; the last ``depth`` stay.
 
+    New lines are trimmed to ``depth`` a location on the map side, so even a hot location sends few.
+    """
 
-def _summary_writer(out: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        metrics_summary(batch).write.mode("overwrite").parquet(f"{out}/result/batch_id={batch_id}")
+        new = last_rows(batch, ["location"], ORDER, depth).groupBy("location").agg(
+            F.collect_list(F.struct("date", "line_no", "new_cases", "population")).alias("new"))
+        both = new.join(store.newest(before=batch_id), "location", "left")
+        rows = F.concat("new", F.coalesce("tail", F.array().cast(both.schema["tail"].dataType)))
+        store.write(both.select("location", F.slice(F.sort_array(rows, asc=False), 1, depth).alias("tail")), batch_id)
+
     return write
 
 
@@ -286,17 +299,12 @@ def stream_metrics_summary(stream: DataFrame, out: str, checkpoint: str,
                            entities: Iterable[str] | None = None) -> DataFrame:
     """Keep the per-location metrics summary current, late lines included.
 
-    A summary row reads only the last 14 rows of its location, and a late
-    line older than those cannot change them, so the state of each location
-    is its last 14 panel rows (``applyInPandasWithState``). Each micro-batch
-    emits the refreshed tails of the touched locations, and Spark computes
-    their summary rows from those tails alone.
+    A summary row reads only the last 14 rows of its location, and a late line older than
+    those cannot change them, so a stored table of these rows is all that has to be kept.
     """
     rows = clean_panel(stream, entities).select(*TAIL_COLUMNS)
-    tails = rows.groupBy("location").applyInPandasWithState(
-        _keep_tail(SUMMARY_DEPTH), TAIL_SCHEMA, TAIL_STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
-    _run(tails.writeStream.outputMode("update").foreachBatch(_summary_writer(out)), checkpoint)
-    updates = _updates(stream.sparkSession, f"{out}/result", SUMMARY_SCHEMA)
-    cols = [c for c in SUMMARY_COLUMNS if c != "location"]
-    return _newest(updates, ["location"], cols).select("location", *cols)
+    store = UpdateStore(stream.sparkSession, out, LAST_ROWS_SCHEMA, ["location"])
+    store.prepare()
+    _run(stream.sparkSession, rows.writeStream.outputMode("append").foreachBatch(_merge_tails(store, SUMMARY_DEPTH)), checkpoint)
+    tails = store.newest().select("location", F.inline("tail"))
+    return metrics_summary(tails).select(*SUMMARY_COLUMNS)

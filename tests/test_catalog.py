@@ -49,13 +49,22 @@ CASES = {
     "reporting_gaps": (catalog.reporting_gaps, sql.REPORTING_GAPS_SQL),
     "regional_comparison": (catalog.regional_comparison, sql.REGIONAL_COMPARISON_SQL),
     "sorted_panel_report": (catalog.sorted_panel_report, sql.SORTED_PANEL_REPORT_SQL),
+    "repaired_panel": (catalog.repaired_panel, sql.REPAIRED_PANEL_SQL),
+    "area_report": (catalog.area_report, sql.AREA_REPORT_SQL),
+    "growth_phases": (catalog.growth_phases, sql.GROWTH_PHASES_SQL),
+    "vaccination_milestones": (catalog.vaccination_milestones, sql.VACCINATION_MILESTONES_SQL),
+    "compare_sources": (catalog.compare_sources, sql.COMPARE_SOURCES_SQL),
+    "check_requested_names": (catalog.check_requested_names, sql.CHECK_REQUESTED_NAMES_SQL),
+    "revised_incidence": (catalog.revised_incidence, sql.REVISED_INCIDENCE_SQL),
     "run_requested_reports": (catalog.run_requested_reports, sql.RUN_REQUESTED_REPORTS_SQL),
 }
 
 # Datasets also checked on the odd tables (nulls, repeated rows and keys).
 ODD = ("ingest_feed", "clean_panel", "check_input_breakdown", "panel_metrics_7d", "latest_panel_rows",
        "metrics_summary", "profile_table", "profile_all_columns", "run_requested_profiles",
-       "quarantine_violations", "restated_days", "reporting_gaps", "regional_comparison", "sorted_panel_report")
+       "quarantine_violations", "restated_days", "reporting_gaps", "regional_comparison", "sorted_panel_report",
+       "repaired_panel", "area_report", "growth_phases", "vaccination_milestones", "compare_sources", "revised_incidence",
+       "materialize_all", "run_requested_reports", "report_bundle")
 
 
 def _compare(spark, sf_dir, name):

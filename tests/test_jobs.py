@@ -7,7 +7,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from panelflow.plans import jobs
+from panelflow.plans import jobs, panel
+from panelflow.sources import editions
 from tests.feeds import feed, golden, raw_feed, series
 
 AS_OF = dt.date(2024, 8, 4)
@@ -54,15 +55,76 @@ def test_runs_are_kept_apart(spark, tmp_path):
     assert len(got) == 24
 
 
-def test_other_runs_finish_when_one_fails(spark, tmp_path):
+def test_other_runs_finish_when_one_fails(spark, tmp_path, monkeypatch):
     runs = spark.createDataFrame([(1, "\tEcuador\n, Peru", AS_OF), (2, "Peru", AS_OF), (3, "Peru", AS_OF)],
                                  "run_id long, entities string, as_of date")
-    (tmp_path / "run_id=2").write_text("a file where the run's folder should be")
+    write_runs = jobs.write_runs
+
+    def failing(tables, wanted, folder):
+        if wanted.where("run_id = 2").count():
+            raise OSError("made up for the test: run 2 cannot be written")
+        write_runs(tables, wanted, folder)
+
+    monkeypatch.setattr(jobs, "write_runs", failing)
+    out = str(tmp_path / "runs")
     with pytest.raises(RuntimeError, match=r"\[2\]"):
-        jobs.requested_reports(spark, golden(spark), str(tmp_path), runs)
+        jobs.requested_reports(spark, golden(spark), out, runs)
+    tables = {name.split("/", 1)[1]: path for name, path in editions.edition_tables(spark, out).items()}
+    status = spark.read.parquet(tables["status"])
     for run_id, n_rows in ((1, 28), (3, 14)):
-        status = _status(spark.read.parquet(str(tmp_path / f"run_id={run_id}" / "status")))
-        assert status["clean_panel"] == (n_rows, None) and len(status) == 8
+        found = _status(status.where(F.col("run_id") == run_id))
+        assert found["clean_panel"] == (n_rows, None) and len(found) == 8
+        assert spark.read.parquet(f"{tables['clean_panel']}/run_id={run_id}").count() == n_rows
+    assert status.where("run_id = 2").count() == 0
+
+
+def test_as_many_jobs_for_many_runs_as_for_few(spark, tmp_path):
+    """Spark's job numbers tell how many jobs each call started."""
+    tracker, n_jobs = spark.sparkContext.statusTracker(), []
+    for n in (2, 40):
+        runs = spark.createDataFrame([(k, "Peru" if k % 2 else None, AS_OF) for k in range(n)], "run_id long, entities string, as_of date")
+        spark.sparkContext.setJobGroup(f"runs-{tmp_path}-{n}", "")
+        status = jobs.requested_reports(spark, golden(spark), str(tmp_path / f"runs-{n}"), runs)
+        n_jobs.append(len(tracker.getJobIdsForGroup(f"runs-{tmp_path}-{n}")))
+        assert status.count() == 8 * n
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert n_jobs[0] > 10 and abs(n_jobs[1] - n_jobs[0]) <= 3
+
+
+def test_a_stopped_job_leaves_the_report_before_it(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "report")
+    jobs.publish_report(spark, golden(spark), out, as_of=AS_OF)
+    before = editions.edition_tables(spark, out)
+    solo = feed(spark, series("Solo", dt.date(2024, 7, 1), [1] * 3, [100, 0, 100]))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "summary_report_table", stop)  # one of the last outputs
+        with pytest.raises(KeyboardInterrupt):
+            jobs.publish_report(spark, solo, out, as_of=AS_OF)
+    assert editions.edition_tables(spark, out) == before
+    for name in ("report/incidencia7d", "report/factor7d", "clean_panel"):
+        assert spark.read.parquet(before[name]).count() == 28
+    assert [r.location for r in spark.read.parquet(before["report/resumen"]).collect()] == ["Ecuador", "Peru"]
+    jobs.publish_report(spark, solo, out, as_of=AS_OF)
+    now = editions.edition_tables(spark, out)
+    assert {spark.read.parquet(now[name]).count() for name in ("report/incidencia7d", "report/factor7d", "clean_panel")} == {3}
+    assert spark.read.parquet(editions.edition_tables(spark, out, edition=1)["clean_panel"]).count() == 28
+
+
+def test_the_panel_is_sorted_once(spark, tmp_path, monkeypatch):
+    plans = []
+    write_table = jobs.write_table
+
+    def spy(df, path, *rest, **more):
+        plans.append(df._jdf.queryExecution().toString())
+        return write_table(df, path, *rest, **more)
+
+    monkeypatch.setattr(jobs, "write_table", spy)
+    jobs.sorted_panel_report(spark, panel.clean_panel(golden(spark)), str(tmp_path))
+    assert len(plans) == 1 and "rangepartitioning" not in plans[0]
 
 
 def test_replay_takes_late_and_revised_lines_from_their_cutoff_on(spark):

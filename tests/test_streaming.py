@@ -12,6 +12,8 @@ from panelflow.operators import checks
 from panelflow.plans import panel, profiles, summary
 from panelflow.sources.feed import ingest_table
 from panelflow.streaming import feed_stream as fs
+from panelflow.streaming import update_store
+from panelflow.streaming.update_store import UpdateStore
 from tests.feeds import raw_feed, series
 
 AS_OF = dt.date(2024, 8, 4)
@@ -138,3 +140,66 @@ def test_no_file_has_landed(spark, tmp_path):
     stream = fs.read_feed_stream(spark, str(tmp_path / "feed"))
     for name in ("latest_totals", "metrics_summary", "incidence_7d"):
         assert RESTARTS[name][0](stream, str(tmp_path / name), str(tmp_path / f"cp-{name}")).count() == 0
+
+
+def _days(spark, location, first, n, step=1, line=1):
+    """Panel rows of a made-up location, ``step`` days apart."""
+    start = dt.date.fromisoformat(first)
+    return spark.createDataFrame(
+        [(location, start + dt.timedelta(days=k * step), float((line + k) % 13), 1000.0, line + k) for k in range(n)], fs.TAIL_SCHEMA)
+
+
+def test_a_batch_reads_the_months_it_touches(spark, tmp_path):
+    """Besides a new line's month, those with the six rows before and after: one each for daily
+    series, more for one that reports every twelve days."""
+    store = fs.IncidenceStore(spark, str(tmp_path))
+    store.prepare()
+    batches = [_days(spark, "Daily", "2023-01-01", 365).union(_days(spark, "Rare", "2023-01-05", 30, 12, 1000)),
+               _days(spark, "Daily", "2023-06-10", 1, line=2000), _days(spark, "Rare", "2023-06-10", 1, line=2001),
+               _days(spark, "Daily", "2024-01-01", 3, line=2002)]
+    read = []
+    for number, batch in enumerate(batches):
+        store.write(batch, number)
+        read.append(sorted(r.month[2:] for r in spark.read.parquet(f"{tmp_path}/reads/batch_id={number}").select("month").distinct().collect()))
+    assert read[1] == ["23-05", "23-06", "23-07"]
+    assert read[2] == ["23-03", "23-04", "23-05", "23-06", "23-07", "23-08", "23-09"]
+    assert read[3] == ["23-12", "24-01"]
+    store.write(batches[3], 3)  # a batch that is replayed changes nothing
+    everything = batches[0].union(batches[1]).union(batches[2]).union(batches[3])
+    assert sorted(store.series().collect()) == sorted(panel.incidence_7d(everything).collect())
+
+
+def test_updates_are_merged(spark, tmp_path, monkeypatch):
+    """Folders stay few over many batches, and a merge that stops halfway loses nothing."""
+    store = UpdateStore(spark, str(tmp_path), "location string, n long", ["location"], merge_after=3)
+    store.prepare()
+    wanted, folders = {}, []
+    for batch_id in range(20):
+        now = {"every": batch_id, f"only {batch_id % 7}": batch_id * 10}
+        wanted |= now
+        updates = spark.createDataFrame(list(now.items()), "location string, n long")
+        if batch_id == 7:
+            with monkeypatch.context() as patch:
+                patch.setattr(update_store, "write_table", lambda *_: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    store._merge(batch_id)
+        store.write(updates, batch_id)
+        assert {r.location: r.n for r in store.newest().collect()} == wanted
+        folders.append(len(list((tmp_path / "updates").glob("batch_id=*"))) + len(list((tmp_path / "base" / "tables").glob("*/rows"))))
+    assert max(folders) <= 12
+    again = UpdateStore(spark, str(tmp_path), "location string, n long", ["location"], merge_after=3)
+    assert {r.location: r.n for r in again.newest().collect()} == wanted
+
+
+def test_last_rows_are_merged_without_python(spark, landed, tmp_path, monkeypatch):
+    stream, out, cp, _ = _stream(spark, landed, tmp_path)
+    plans, write = [], UpdateStore.write
+
+    def spy(store, updates, batch_id):
+        plans.append(updates._jdf.queryExecution().executedPlan().toString())
+        write(store, updates, batch_id)
+
+    monkeypatch.setattr(UpdateStore, "write", spy)
+    fs.stream_metrics_summary(stream, out, cp)
+    assert len(plans) == 4 and not any("Python" in plan or "Pandas" in plan for plan in plans)
+    assert all("WindowGroupLimit" in plan for plan in plans)
