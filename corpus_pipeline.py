@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.llm.decontamination import find_benchmark_passages
-from panelflow.llm.near_duplicates import link_near_duplicates
+from panelflow.llm.near_duplicates import link_sets, with_set_digest
 from panelflow.llm.packing import pack_documents
 from panelflow.llm.personal_data import mask_personal_data, train_tagger
 from panelflow.llm.tables import broadcast_if_small, cut_lineage, documents
@@ -32,17 +32,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that share four fifths of their five-word shingles, directly or through others, the smallest id stays.
+    """Of documents that share four fifths of their five-word shingles, directly or through others, the one with the smallest id stays.
 
-    Repeated rows become one. Rows without doc_id stay.
+    Rows are judged by their texts: of rows that repeat an id, each with a text of its own stays. Rows
+    without doc_id stay.
     """
-    linked = cut_lineage(link_near_duplicates(docs, shingle_words=5, similarity=80))
-    repeated = cut_lineage(linked.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
-    kept = _without(docs, linked.filter("doc_id != component_id"))
+    linked = cut_lineage(link_sets(docs, shingle_words=5, similarity=80).filter("doc_id IS NOT NULL"))
+    copies = linked.filter("doc_id != component_id")
+    repeated = cut_lineage(linked.groupBy("doc_id").count().filter("count > 1").select("doc_id"))
     if repeated.isEmpty():
-        return kept
-    once = kept.join(broadcast_if_small(repeated), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return _without(kept, repeated).unionByName(once.select(*docs.columns))
+        return _without(docs, copies)
+    # Of the sets that share a component's smallest id, one stays.
+    first = linked.filter("doc_id = component_id AND component IS NOT NULL").groupBy("component").agg(F.min("node").alias("first"))
+    staying = (linked.join(repeated, "doc_id", "left_semi").join(first, "component", "left")
+               .filter("component IS NULL OR (doc_id = component_id AND node = first)").select("doc_id", F.col("node").alias("_set")))
+    several = with_set_digest(docs.join(broadcast_if_small(repeated), "doc_id", "left_semi").select(*docs.columns), 5, "_set")
+    judged = several.join(staying.distinct(), ["doc_id", "_set"], "left_semi").dropDuplicates(["doc_id", "_set"])
+    return _without(_without(docs, repeated), copies).unionByName(judged.select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
