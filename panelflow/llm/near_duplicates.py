@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelflow.llm.components import connected_components
 from panelflow.llm.count_tree import group_counts, groups_for, join_sets
-from panelflow.llm.tables import broadcast_if_small, cut_lineage
+from panelflow.llm.tables import broadcast_if_small, cut_lineage, extended
 from panelflow.llm.words import WHITE_SPACE, mix, shingles, small_batches, split_words
 
 #: Set sizes of one level lie within this factor of each other.
@@ -66,15 +66,16 @@ def level_groups(level: int, similarity: int) -> tuple[int, int]:
 def block_keys(token: np.ndarray, at: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
     """Place in the batch and key of every block that each set belongs to.
 
-    A set joins its own level and the next one if a linked set can be there. A set with more empty
+    A set joins its own level and every higher one where a linked set can be. A set with more empty
     groups than its level can spare also gives its first shingles in hash order: of two linked
     sets, those share one.
     """
     sizes = np.diff(at)
-    starts = np.array([level_start(k) for k in range(int(np.log(max(2, sizes.max(initial=1))) / np.log(1.4)) + 4)])
+    higher = int(np.ceil(np.log(100 / similarity) / np.log(4 / 3)))  # small levels are this much apart at least
+    starts = np.array([level_start(k) for k in range(int(np.log(max(2, sizes.max(initial=1))) / np.log(1.4)) + 3 + higher)])
     own = np.searchsorted(starts, sizes, side="right") - 1
     places, keys = [], []
-    for up in (0, 1):
+    for up in range(higher + 1):
         level = np.maximum(own, 0) + up
         chosen = np.flatnonzero((sizes > 0) & ((up == 0) | (100 * sizes >= similarity * starts[level])))
         if not len(chosen):
@@ -241,8 +242,27 @@ def _verified_links(texts: DataFrame, size: int, similarity: int) -> DataFrame:
     return texts.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(verify, "a long, b long")
 
 
+def with_set_digest(docs: DataFrame, size: int, name: str) -> DataFrame:
+    """Every row of `docs` with the digest of its text's shingle set in the new column `name`."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, TEXTS):
+            node = pa.array(shingle_sets(batch["text"], size)[2].view(np.int64))
+            yield pa.RecordBatch.from_arrays([*batch.columns, node], [*batch.schema.names, name])
+
+    return docs.mapInArrow(rows, extended(docs.schema, {name: "long"}))
+
+
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of `docs` (doc_id, text).
+    """doc_id, n_shingles and component_id of every row of `docs` (doc_id, text); see `link_sets`."""
+    return link_sets(docs, shingle_words, similarity).select("doc_id", "n_shingles", "component_id")
+
+
+def link_sets(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
+    """doc_id, n_shingles, component_id, `node` and `component` of every row of `docs` (doc_id, text).
+
+    `node` is the digest of the row's shingle set, `component` that of its component's smallest set; it tells
+    apart components whose smallest doc_id is the same because ids repeat.
 
     Two documents link when their sets of lower-cased (A-Z) word shingles share `similarity`
     percent of all shingles in both; a text with fewer words is one shingle. `component_id` is the
@@ -269,4 +289,5 @@ def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: in
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     smallest = placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+        "node", "component")

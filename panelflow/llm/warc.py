@@ -27,7 +27,7 @@ def canonical_url(url: Column) -> Column:
     host = F.regexp_replace(F.lower(F.regexp_extract(plain, r"^[^/?]*", 0)), r":(80|443)$", "")
     path = F.regexp_replace(F.regexp_extract(plain, r"^[^/?]*([^?]*)", 1), r"/+$", "")
     query = F.array_sort(F.filter(F.split(F.regexp_extract(plain, r"\?(.*)$", 1), "&"),
-                                  lambda part: (part != "") & ~part.rlike(r"^(utm_[a-z]+|ref|gclid|fbclid)=")))
+                                  lambda part: (part != "") & ~part.rlike(r"^(utm_[a-z]+|gclid|fbclid)=")))
     return F.concat(host, path, F.when(F.size(query) > 0, F.concat(F.lit("?"), F.array_join(query, "&"))).otherwise(""))
 
 
@@ -63,6 +63,8 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     verdict = F.when(F.col("_original").isNull(), "missing")
     for name, column in (("etag", "etag"), ("last-modified", "last_modified"), ("digest", "payload_digest")):
         own, stored = F.col(column), F.col(f"_original.{column}")
+        if name == "etag":  # answers without a body compare tags weakly (RFC 9110 section 8.8.3.2)
+            own, stored = (F.regexp_replace(tag, r"^W/", "") for tag in (own, stored))
         verdict = verdict.when(own.isNotNull() & stored.isNotNull(), F.when(own == stored, name).otherwise("changed"))
     agreed = F.col("verdict").isin("etag", "last-modified", "digest")
     stored = F.map_from_entries("_original.headers")

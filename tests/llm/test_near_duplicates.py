@@ -50,6 +50,18 @@ def made_up_documents(seed):
     return list(enumerate(texts, 100))
 
 
+def test_texts_inside_much_longer_ones_are_linked(spark):
+    """At low thresholds a set may link with one of twice its size and more."""
+    rows = []
+    for k, (part, whole) in enumerate([(12, 20), (8, 13), (10, 20), (3, 6), (50, 99), (400, 800)]):
+        words = [f"w{k}x{n}" for n in range(whole)]
+        rows += [(2 * k, " ".join(words[:part])), (2 * k + 1, " ".join(words))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for similarity in (50, 60):
+        found = {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_duplicates(docs, 1, similarity).collect()}
+        assert found == components(rows, 1, similarity)
+
+
 @pytest.mark.parametrize(("size", "similarity"), [(3, 90), (5, 80), (1, 60)])
 def test_equals_all_pairs(spark, size, similarity):
     rows = made_up_documents(size)
