@@ -44,7 +44,13 @@ FREEDOM = {
     "cc-by": 0.9, "mpl": 0.7, "lgpl": 0.6, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3,
     "cc-by-nc": 0.1, "cc-by-nd": 0.1, "all-rights-reserved": 0.0,
 }
-#: Freedom of a licence that is named but not known.
+#: First parts of further licence identifiers in the public SPDX list, apart from those in FREEDOM.
+FAMILIES = frozenset(
+    "0bsd aal adsl afl apl apsl artistic beerware blueoak boost bsl cal cc cddl cecill cpal cpl curl ecl efl epl eupl fdl ftl gfdl "
+    "glwtpl hpnd icu ijg imagemagick intel ipa ipl json libpng libtiff licenseref liliq lppl miros motosoto ms mulanpsl multics naist nasa "
+    "naumen ncsa ngpl nokia nosl npl ntp oclc odbl odc ofl ogl oldap openssl oset osl pddl php postgresql psf python qpl rpl rpsl rscpl "
+    "ruby simpl sissl sleepycat spl ucl upl vim vsl w3c watcom wtfpl x11 xnet zend zlib zpl".split())
+#: Freedom of a licence that is named but not rated.
 UNKNOWN = 0.2
 
 _WORDS = bytes(0x20 if PUNCTUATION[b] else int(LOWER[b]) for b in range(256))
@@ -63,17 +69,17 @@ def automaton(phrases: dict[str, tuple[str, str]]) -> ahocorasick.Automaton:
     return found
 
 
-def freedom(label: str) -> float:
-    """Freedom of the longest known beginning of a label, such as cc-by-nc of cc-by-nc-4.0."""
+def freedom(label: str) -> float | None:
+    """Freedom of the longest known beginning of a label, such as cc-by-nc of cc-by-nc-4.0; None if it names no licence."""
     parts = label.lower().rstrip("+").split("-")
     for n in range(len(parts), 0, -1):
         if (known := "-".join(parts[:n])) in FREEDOM:
             return FREEDOM[known]
-    return UNKNOWN
+    return UNKNOWN if parts[0] in FAMILIES else None
 
 
 def evaluate(expression: str) -> tuple[set[str], float] | None:
-    """Labels and freedom of a licence expression; None if it is malformed.
+    """Labels and freedom of a licence expression; None if it is malformed or names no licence.
 
     `or` lets the reader choose, so the freest side counts; `and` binds to the strictest; `with`
     adds an exception, which keeps the licence's own value. Text after a complete expression, such
@@ -108,7 +114,10 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
         elif token == "(":
             waiting.append(token)
         elif token != ")" and word not in _BINDS:
-            values.append(({word}, freedom(word)))
+            value = freedom(word)
+            if value is None and waiting[-1:] != ["with"]:  # an exception is no licence, and its value does not count
+                return None
+            values.append(({word}, value or 0.0))
             operand = True
         else:
             return None
@@ -120,17 +129,20 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
 
 
 def scan_text(text: str | None, phrases: ahocorasick.Automaton) -> tuple[int, list[tuple], list[tuple[set[str], float]]]:
-    """Number of words; (value, first word) of each phrase; value of each tagged expression."""
+    """Number of words; (value, first word, whether a longer phrase covers it) of each phrase; value of each tagged expression."""
     words = b" ".join((text or "").encode().translate(_WORDS).split())
     if not words:
         return 0, [], []
     padded = (b" " + words + b" ").decode("latin-1")
-    found, tagged = [], False
-    for end, (value, length) in phrases.iter(padded):
+    matches = sorted((end - length, -end, value) for end, (value, length) in phrases.iter(padded))
+    found, tagged, reach, at, word = [], False, 0, 0, 0
+    for start, end, value in matches:
+        word, at = word + padded.count(" ", at, start), start
         if value[1] == TAG:
             tagged = True
         else:
-            found.append((value, padded.count(" ", 0, end - length)))
+            found.append((value, word, -end <= reach))
+        reach = max(reach, -end)
     tags = [value for x in _EXPRESSION.findall(text) if (value := evaluate(x))] if tagged else []
     return words.count(b" ") + 1, found, tags
 
@@ -140,8 +152,9 @@ def scan_licences(docs: DataFrame, names: dict[str, str] = NAMES, notices: dict[
 
     `licence_words`: number of words; `licence_names`: label and first word (from 0) of every name;
     `licence_labels`: labels of names, notices and tagged expressions, distinct and sorted;
-    `licence_score`: how freely the strictest of them lets the text be reused (0 without any).
-    A null text counts as empty.
+    `licence_score`: how freely the strictest of them lets the text be reused (0 without any). Where
+    a longer phrase covers a shorter one, the shorter is no notice, and as a name it does not count in the score.
+    A null text counts as empty. Time grows in proportion to the text. Repeated rows stay as they are.
     """
     phrases = {p: ("notice", label) for p, label in notices.items()} | {TAG: ("tag", TAG)}
     phrases |= {p: ("name", label) for p, label in names.items()}
@@ -157,9 +170,9 @@ def scan_licences(docs: DataFrame, names: dict[str, str] = NAMES, notices: dict[
             rows = []
             for text in batch["text"]:
                 n, places, tags = scan_text(text.as_py(), found)
-                labels = {value[1] for value, _ in places}
-                scores = [freedom(label) for label in labels] + [score for _, score in tags]
-                rows.append((n, [{"label": v[1], "word": at} for v, at in places if v[0] == "name"],
+                labels = {value[1] for value, _, covered in places if value[0] == "name" or not covered}
+                scores = [freedom(value[1]) or 0.0 for value, _, covered in places if not covered] + [score for _, score in tags]
+                rows.append((n, [{"label": v[1], "word": at} for v, at, _ in places if v[0] == "name"],
                              sorted(labels.union(*(x for x, _ in tags))), min(scores, default=0.0)))
             new = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)] if rows \
                 else [pa.array([], kind) for kind in kinds]

@@ -23,7 +23,7 @@ KINDS = ("email", "ip", "card", "phone")
 TRAINING_ROWS = 1_500
 #: Windows that the tagger is trained on, at most.
 TRAINING_WINDOWS = 8_000
-#: Characters read to either side of a digit or "@".
+#: Characters read to either side of a digit or "@", at least; the word that the last one is in is read to its end.
 MARGIN = 24
 
 Span = tuple[str, int, int]
@@ -35,6 +35,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
 _DIGIT = re.compile(r"[0-9]")
+_WORD_END = re.compile(r"\S*")
 #: Digits that a span found by the tagger needs at least.
 _LEAST_DIGITS = {"email": 0, "ip": 4, "card": 13, "phone": 7}
 
@@ -69,11 +70,15 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
-    """Stretches around digits and "@", joined where they touch."""
+    """Stretches of whole words around digits and "@", joined where they touch."""
     out: list[tuple[int, int]] = []
     for m in re.finditer(r"[0-9@]+", text):
-        start, end = max(0, m.start() - MARGIN), min(len(text), m.end() + MARGIN)
-        if out and start <= out[-1][1]:
+        before = out[-1][1] if out else 0
+        start, end = max(0, m.start() - MARGIN), max(before, min(len(text), m.end() + MARGIN))
+        while start > before and not text[start - 1].isspace():
+            start -= 1
+        end = _WORD_END.match(text, end).end()
+        if out and start <= before:
             out[-1] = out[-1][0], end
         else:
             out.append((start, end))
@@ -139,6 +144,18 @@ def _runs(tags: np.ndarray, offset: int) -> Iterator[Span]:
             yield KINDS[tags[a] - 1], offset + a, offset + b
 
 
+def _plausible(kind: str, value: str) -> bool:
+    """Whether a span that the tagger found can be of its kind; a number that fails its kind's check is not."""
+    digits = _DIGIT.findall(value)
+    if len(digits) < _LEAST_DIGITS[kind]:
+        return False
+    if kind == "email":
+        return "@" in value.strip()[1:-1]
+    if kind == "card":
+        return passes_luhn("".join(digits))
+    return kind != "ip" or all(int(part) < 256 for part in re.findall(r"[0-9]{1,9}", value))
+
+
 def find_spans(texts: list[str], tagger: CharTagger | None) -> list[tuple[list[Span], list[Span]]]:
     """Of each text, the spans of the patterns and those that the tagger adds where no pattern matched."""
     base = [pattern_spans(text) if _TRIGGER.search(text) else [] for text in texts]
@@ -155,8 +172,7 @@ def find_spans(texts: list[str], tagger: CharTagger | None) -> list[tuple[list[S
             for kind, start, end in _runs(tags, offset):
                 value = texts[k][start:end]
                 start, end = end - len(value.lstrip()), start + len(value.rstrip())
-                if (len(_DIGIT.findall(value)) >= _LEAST_DIGITS[kind] and (kind != "email" or "@" in value.strip()[1:-1])
-                        and not any(a < end and start < b for _, a, b in base[k])):
+                if _plausible(kind, value) and not any(a < end and start < b for _, a, b in base[k]):
                     more[k].append((kind, start, end))
     return [(found, sorted(extra, key=lambda s: (KINDS.index(s[0]), s[1]))) for found, extra in zip(base, more, strict=True)]
 

@@ -130,6 +130,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(r.toxicity_score < 0.5 for r in untaught.collect())
 
 
+def test_weak_tags_and_chosen_content(spark):
+    """A weak tag confirms the strong one; addresses that differ in `ref` are different pages."""
+    at = datetime.datetime(2024, 1, 1)
+    rows = [(1, "https://example.com/a?ref=v1", at, "response", 200, '"abc"', None, "d1", {}), (2, "https://example.com/a?ref=v2", at, "response", 200, '"xyz"', None, "d2", {}),
+            (3, "https://example.com/a?ref=v1", at + datetime.timedelta(days=1), "revisit", 304, 'W/"abc"', None, None, {})]
+    schema = "record_id long, url string, captured_at timestamp, kind string, status int, etag string, last_modified string, payload_digest string, headers map<string,string>"
+    records = spark.createDataFrame(rows, schema)
+    assert [(r.original_id, r.verdict, r.payload_digest) for r in resolve_revisits(records).collect()] == [(1, "etag", "d1")]
+    assert resolve_revisits(records.limit(0)).count() == 0
+
+
 def test_revisits(spark):
     rng = random.Random(8)
     start = datetime.datetime(2024, 1, 1)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
 from made_up import LICENCES, PRIVATE, table, texts
 
-from panelflow.llm.licences import evaluate, scan_licences
-from panelflow.llm.personal_data import find_personal_data, mask_personal_data, pattern_spans, train_tagger
+from panelflow.llm.licences import automaton, evaluate, scan_licences, scan_text
+from panelflow.llm.personal_data import _stretches, find_personal_data, mask_personal_data, passes_luhn, pattern_spans, train_tagger
 from panelflow.llm.quality import check_quality
 from panelflow.llm.vocabulary import load_vocabulary
 
@@ -76,7 +77,24 @@ def test_licence_expressions(expression, labels, freedom):
     assert evaluate(expression) == (labels, freedom)
 
 
-@pytest.mark.parametrize("expression", ["", "AND MIT", "(MIT", "MIT OR", "()"])
+def test_longest_notice_wins(spark):
+    rows = ["Under CC BY-NC 4.0.", "GNU Lesser General Public License", "SPDX-License-Identifier: see file", None, "",
+            "SPDX-License-Identifier: EPL-2.0", "cc by and cc by nc"]
+    found = {r.doc_id: (r.licence_labels, r.licence_score) for r in scan_licences(table(spark, rows)).collect()}
+    assert found == {0: (["cc-by-nc"], 0.1), 1: (["gpl", "lgpl"], 0.6), 2: ([], 0.0), 3: ([], 0.0), 4: ([], 0.0), 5: (["epl-2.0"], 0.2),
+                     6: (["cc-by", "cc-by-nc"], 0.1)}
+    assert scan_licences(table(spark, rows).limit(0)).count() == 0
+
+
+def test_licence_scan_takes_time_in_proportion():
+    """A text of 4 MB with 160,000 notices; counting from its start for each would take minutes."""
+    phrases, begin = automaton({"mit license": ("name", "mit")}), time.perf_counter()
+    n, found, _ = scan_text("some MIT License here " * 160_000, phrases)
+    assert (n, len(found), found[-1][1]) == (640_000, 160_000, 639_997)
+    assert time.perf_counter() - begin < 20
+
+
+@pytest.mark.parametrize("expression", ["", "AND MIT", "(MIT", "MIT OR", "()", "see file"])
 def test_malformed_licence_expressions(expression):
     assert evaluate(expression) is None
 
@@ -110,6 +128,19 @@ def test_tagger_finds_other_spellings(spark):
     assert all(not r.pattern_spans and not r.tagger_spans for r in found if r.doc_id >= 50)
 
 
+def test_tagger_reads_whole_words_and_respects_checks(spark):
+    """All addresses and numbers are made up."""
+    sentence = "Please write to {} or use card {} before the end."
+    card = lambda k: next(c for d in range(10) if passes_luhn((c := f"41{k:013d}{d}")))
+    rows = [sentence.format(f"user{'x' * (k % 40)}.y@mail{'z' * (k % 30)}.example.com", card(k)) for k in range(400)]
+    tagger = train_tagger(table(spark, rows))
+    assert tagger
+    long = "a-very-long-name-that-goes-on-and-on @ the-host-with-a-long-name.example.com"
+    assert [long[a:b] for a, b in _stretches(long)] == [long]
+    failing = [sentence.format("nobody", f"41{k:013d}{(int(card(k)[-1]) + 1) % 10}") for k in range(40)]
+    assert all(not s.tagger_spans for s in find_personal_data(table(spark, failing), tagger).collect())
+
+
 def test_masking(spark):
     docs = table(spark, [None, "", "mail ann@example.com, from 10.0.0.1", "no data"])
     found = {r.doc_id: r.text for r in mask_personal_data(docs, None).collect()}
