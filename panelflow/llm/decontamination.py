@@ -6,6 +6,7 @@ they are joined on. The weighted similarity of the word shingles then decides ex
 
 Moving a window on to the next shingle that it shares with an item never lowers their similarity. So
 windows begin at shared shingles only, and only where enough further ones follow within their length.
+A window meets the item that it was laid for and no other, so comparisons grow with shared shingles.
 """
 
 from __future__ import annotations
@@ -80,14 +81,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
                         .filter(F.size("item") > 0))
     texts = docs.filter("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", words_of("text").alias("words"))
 
-    known = items.select("n_words", F.explode("item").alias("hash")).distinct()
+    known = items.select("item_id", "n_words", F.explode("item").alias("hash")).distinct()
     seen = texts.select("doc_id", (F.size("words") - SHINGLE_WORDS + 1).alias("length"),
                         F.posexplode(shingles_of("words")).alias("at", "hash"))
-    shared = (seen.join(broadcast_if_small(cut_lineage(known)), "hash").groupBy("doc_id", "n_words")
+    shared = (seen.join(broadcast_if_small(cut_lineage(known)), "hash").groupBy("doc_id", "item_id", "n_words")
               .agg(F.min("length").alias("length"), F.sort_array(F.collect_set("at")).alias("shared")))
-    laid = cut_lineage(shared.select("doc_id", "n_words", F.explode(_starts(similarity)).alias("first_word"))
-                       .groupBy("doc_id").agg(F.collect_list(F.struct("n_words", "first_word")).alias("places")))
-    held = (texts.join(broadcast_if_small(laid), "doc_id")
+    laid = cut_lineage(shared.select("doc_id", "item_id", "n_words", F.explode(_starts(similarity)).alias("first_word"))
+                       .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n_words", "first_word")).alias("places")))
+    # Ids alone find the few documents with windows; only these meet their places, which have no bound.
+    held = (texts.join(broadcast_if_small(cut_lineage(laid.select("doc_id"))), "doc_id", "left_semi").join(laid, "doc_id")
             .select("places", "doc_id", shingles_of("words").alias("shingles"))
             .select("doc_id", "shingles", F.explode("places").alias("place"))
             .select("doc_id", "place.*", F.slice(
@@ -96,14 +98,18 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: f
     prints = cut_lineage(held.withColumn("print", simhash(F.col("window"))))
 
     item_blocks = (items.withColumn("item_print", simhash(F.col("item")))
-                   .select("item_id", "n_words", "item_print", "item", F.explode(_blocks("item_print", radius)).alias("block")))
-    near = (prints.select("doc_id", "n_words", "first_word", "print", "window", F.explode(_blocks("print", radius)).alias("block"))
-            .join(broadcast_if_small(cut_lineage(item_blocks)), ["n_words", "block"])
-            .filter(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius))
+                   .select("item_id", "n_words", "item_print", F.explode(_blocks("item_print", radius)).alias("block")))
+    differ = F.col("print").bitwiseXOR(F.col("item_print"))
+    # Fingerprints that agree in several blocks meet in each; the first of these counts.
+    first_block = F.get(F.filter(_blocks("differ", radius), lambda block: block["value"] == 0), 0)["number"]
+    near = (prints.select("doc_id", "item_id", "n_words", "first_word", "print", "window", F.explode(_blocks("print", radius)).alias("block"))
+            .join(broadcast_if_small(cut_lineage(item_blocks)), ["item_id", "n_words", "block"])
+            .withColumn("differ", differ).filter((F.bit_count("differ") <= radius) & (F.col("block.number") == first_block)))
     times = lambda shingles, s: F.size(shingles) - F.size(F.array_remove(shingles, s))
     common = F.aggregate(F.array_distinct("item"), F.lit(0), lambda total, s: total + F.least(
         times(F.col("item"), s), times(F.col("window"), s)))
-    verified = (near.withColumn("common", common)
+    verified = (near.select("doc_id", "item_id", "n_words", "first_word", "window").join(items, ["item_id", "n_words"])
+                .withColumn("common", common)
                 .withColumn("similarity", F.col("common") / (F.size("window") + F.size("item") - F.col("common")))
                 .filter(F.col("similarity") >= similarity))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "n_words"))
