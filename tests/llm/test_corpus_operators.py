@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import math
 import os
 import random
 from collections import Counter, defaultdict
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from panelflow.llm.packing import fill, pack_documents
 from panelflow.llm.passages import _GEAR, REACH, chunk_borders, repeated_passages
-from panelflow.llm.sharding import shuffle_into_shards
+from panelflow.llm.sharding import draw_one, lay_blocks, matrix_line, shuffle_into_shards
 from panelflow.llm.toxicity import detect_toxicity, train
 from panelflow.llm.vocabulary import load_vocabulary
 from panelflow.llm.warc import resolve_revisits
@@ -70,6 +71,37 @@ def test_shuffle_is_uniform(spark):
     assert 95 < together < 155  # 125 expected of 250, with a deviation of about 7
 
 
+def test_draws_follow_the_exact_chances():
+    rng = np.random.default_rng(3)
+    for good, bad, sample in ((12, 9, 10), (3, 400, 60), (700, 20, 500), (5000, 5000, 4000)):
+        low, high = max(0, sample - bad), min(good, sample)
+        chances = {k: math.comb(good, k) * math.comb(bad, sample - k) / math.comb(good + bad, sample) for k in range(low, high + 1)}
+        n = 20_000
+        found = Counter(draw_one(rng, good, bad, sample) for _ in range(n))
+        assert set(found) <= set(chances)
+        likely = [k for k in chances if n * chances[k] >= 10]
+        misfit = sum((found[k] - n * chances[k]) ** 2 / (n * chances[k]) for k in likely)
+        assert misfit < len(likely) + 5 * math.sqrt(2 * len(likely))
+    large = [draw_one(rng, 6 * 10**9, 4 * 10**9, 5 * 10**9) for _ in range(2000)]
+    deviation = math.sqrt(5e9 * 0.6 * 0.4 * 0.5)
+    assert abs(np.mean(large) - 3e9) < 5 * deviation / math.sqrt(2000) and 0.9 < np.std(large) / deviation < 1.1
+
+
+def test_lines_of_a_table_of_billions_add_up():
+    counts = [10**9 + 7, 3 * 10**9, 0, 5]
+    _, _, sizes = lay_blocks(sum(counts), 24, 20_000_000)
+    lines = [matrix_line(counts, sizes, line, seed=1) for line in range(len(counts))]
+    assert [int(line.sum()) for line in lines] == counts
+    assert (sum(lines) == sizes).all() and min(line.min() for line in lines) >= 0
+
+
+def test_shards_keep_columns_of_any_name(spark):
+    docs = spark.sql("SELECT id AS line, id * 2 AS start, null AS `row`, 'x' AS shard, id AS `_block` FROM range(50)")
+    found = shuffle_into_shards(docs, 3)
+    assert found.columns == ["line", "start", "row", "_block", "shard", "slot"]
+    assert sorted((r.line, r.start, r._block) for r in found.collect()) == [(k, 2 * k, k) for k in range(50)]
+
+
 def test_chunks_depend_on_their_text_alone():
     rows = [text for text in texts(6, 60) if text]
     data, at = text_bytes(pa.array(rows))
