@@ -20,7 +20,7 @@ from panelflow.functions import parse_number
 from panelflow.operators import checks
 from panelflow.operators.aggregates import table_shape
 from panelflow.operators.series_split import series_lengths
-from panelflow.plans import audits, jobs, panel, profiles, repairs, revisions, summary
+from panelflow.plans import audits, forecast, jobs, panel, profiles, repairs, revisions, summary
 from panelflow.sources import feed as feeds
 from panelflow.sources import sinks, storage
 
@@ -329,3 +329,7 @@ def profiling_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_requested_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     runs = read_table(spark, sf_dir, "run_requests")
     return jobs.run_requested_profiles(ingested_feed(spark, sf_dir), runs)
+
+
+def case_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return forecast.forecast_cases(forecast.weekly_cases(ingested_feed(spark, sf_dir), read_table(spark, sf_dir, "locations")))

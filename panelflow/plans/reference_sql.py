@@ -408,3 +408,25 @@ REVISED_INCIDENCE_SQL = (
     "SELECT now.line_no, location, date, CASE WHEN old.line_no IS NULL THEN 'new' ELSE 'revised' END AS change, "
     "o AS old_incidence, incidencia_7d AS new_incidence FROM now LEFT JOIN old USING (line_no) "
     "WHERE old.line_no IS NULL OR (o IS NULL) <> (incidencia_7d IS NULL) OR abs(incidencia_7d - o) > 1e-9 * greatest(1, abs(o))")
+
+CASE_FORECAST_SQL = _with(
+    *_REPAIRED[:2],
+    f"days AS (SELECT location, date, {_num('new_cases')} AS cases FROM named WHERE location IS NOT NULL AND date <= current_date "
+    f"AND {_num('new_cases')} IS NOT NULL QUALIFY ROW_NUMBER() OVER (PARTITION BY location, date ORDER BY line_no DESC) = 1)",
+    "ends AS (SELECT location, MAX(date) AS last_date FROM days GROUP BY location)",
+    "weeks AS (SELECT location, last_date, (last_date - date) // 7 AS ago, GREATEST(SUM(cases), 0) AS cases "
+    "FROM days JOIN ends USING (location) GROUP BY ALL)",
+    "tried AS (SELECT w.*, n.cases AS next_cases, share, ROUND(w.cases * POW(LEAST(GREATEST("
+    "COALESCE((w.cases + 1) / (p.cases + 1), 1), 1.0::DOUBLE / 3), 3), share)) AS guess FROM weeks w "
+    "LEFT JOIN weeks p ON p.location = w.location AND p.ago = w.ago + 1 LEFT JOIN weeks n ON n.location = w.location AND n.ago = w.ago - 1 "
+    "CROSS JOIN (SELECT UNNEST([0, 0.25, 0.5, 0.75, 1]::DOUBLE[]) AS share))",
+    "judged AS (SELECT t.location, t.ago, t.share, AVG(ABS(e.guess - e.next_cases)) AS past_error FROM tried t LEFT JOIN tried e "
+    "ON e.location = t.location AND e.share = t.share AND e.ago BETWEEN t.ago + 1 AND t.ago + 26 GROUP BY ALL)",
+    "chosen AS (SELECT * FROM tried JOIN judged USING (location, ago, share) "
+    "QUALIFY ROW_NUMBER() OVER (PARTITION BY location, ago ORDER BY past_error NULLS FIRST, share) = 1)",
+    "errors AS (SELECT location, COUNT(next_cases) AS n_past, AVG(ABS(guess - next_cases)) AS mean_error, "
+    "AVG(ABS(cases - next_cases)) AS repeat_error, QUANTILE_CONT(ABS(guess - next_cases), 0.8) AS reach "
+    "FROM chosen WHERE ago <= 26 GROUP BY location)",
+) + ("SELECT location, last_date, cases AS cases_7d, share AS growth_carried, guess AS forecast_7d, "
+     "CASE WHEN reach IS NOT NULL THEN GREATEST(guess - reach, 0) END AS low, guess + reach AS high, n_past, mean_error, repeat_error "
+     "FROM chosen JOIN errors USING (location) WHERE ago = 0")

@@ -55,6 +55,7 @@ CASES = {
     "vaccination_milestones": (catalog.vaccination_milestones, sql.VACCINATION_MILESTONES_SQL),
     "compare_sources": (catalog.compare_sources, sql.COMPARE_SOURCES_SQL),
     "check_requested_names": (catalog.check_requested_names, sql.CHECK_REQUESTED_NAMES_SQL),
+    "case_forecast": (catalog.case_forecast, sql.CASE_FORECAST_SQL),
     "revised_incidence": (catalog.revised_incidence, sql.REVISED_INCIDENCE_SQL),
     "run_requested_reports": (catalog.run_requested_reports, sql.RUN_REQUESTED_REPORTS_SQL),
 }
@@ -63,7 +64,7 @@ CASES = {
 ODD = ("ingest_feed", "clean_panel", "check_input_breakdown", "panel_metrics_7d", "latest_panel_rows",
        "metrics_summary", "profile_table", "profile_all_columns", "run_requested_profiles",
        "quarantine_violations", "restated_days", "reporting_gaps", "regional_comparison", "sorted_panel_report",
-       "repaired_panel", "area_report", "growth_phases", "vaccination_milestones", "compare_sources", "revised_incidence",
+       "repaired_panel", "area_report", "growth_phases", "vaccination_milestones", "compare_sources", "revised_incidence", "case_forecast",
        "materialize_all", "run_requested_reports", "report_bundle")
 
 
