@@ -1,9 +1,13 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-Documents carry one label each. Words, and beginnings of words, that occur far more often in
-documents labelled toxic give the token labels; a two-state chain is fitted on those tokens.
-Forward-backward marginals then mark toxic words in any text, and the expected number of toxic
-words gives the document's score.
+Every word is clean or toxic; a path of tags over a document has a weight for each toxic word, made of
+the word's features, and one for each toxic word that follows another. Documents carry one label each,
+which says whether any word of theirs is toxic. The weights maximise the likelihood of those labels,
+summed over all paths, so no word needs a label of its own. A document's score is the chance that it
+has a toxic word; forward-backward marginals mark the words.
+
+Most words have no feature with a weight. The chain passes each run of them in one step, by a power of
+their common matrix, so sums over whole documents of any length are exact.
 """
 
 from __future__ import annotations
@@ -24,21 +28,32 @@ TRAINING_ROWS = 3_000
 #: Lengths in bytes of the word beginnings that count as features, besides the whole word.
 STEMS = (4, 5, 6)
 #: Features must occur in these shares of the toxic documents: the common ones are found first, then
-#: those of documents that are still unexplained.
+#: those of documents that have none of them.
 COVERAGE = (0.05, 0.02, 0.01)
-#: Words without any evidence after which the chain has forgotten what was before.
-MEMORY = 12
+#: Features must occur in so many toxic documents, and in more than so many for each other document.
+LEAST_TEXTS, LEAST_LIFT = 3, 1
+#: Steps of gradient ascent, their size, and the weight of the squared weights held against them.
+STEPS, RATE, PENALTY = 150, 0.2, 0.005
 
 
 @dataclass
 class ToxicityModel:
-    """Evidence of each feature, emission and transition weights, and the score's curve."""
+    """Known features of each kind with their weights; the weights of any toxic word and of one after another."""
 
     keys: list[np.ndarray]
     weights: list[np.ndarray]
-    emission: np.ndarray
-    transition: np.ndarray
-    curve: np.ndarray
+    word: float = -9.0
+    stay: float = 0.0
+
+
+@dataclass
+class Chain:
+    """The words with evidence of a batch, in order, and how many without stand before each and at each text's end."""
+
+    place: np.ndarray
+    text: np.ndarray
+    before: np.ndarray
+    tail: np.ndarray
 
 
 def word_keys(words: Words) -> list[np.ndarray]:
@@ -54,153 +69,141 @@ def word_keys(words: Words) -> list[np.ndarray]:
     return keys
 
 
-def _pairs(key: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, and each distinct pair of a key (by its place in them) and a text."""
-    keys, at = np.unique(key, return_inverse=True)
-    pair = np.unique(at * words.n_texts + words.text)
-    return keys, (pair // max(1, words.n_texts)).astype(np.int32), (pair % max(1, words.n_texts)).astype(np.int32)
+def find_features(model: ToxicityModel, words: Words) -> list[np.ndarray]:
+    """For each kind of feature, the place of every word's among the known ones; their number where it is unknown."""
+    found = []
+    for key, known in zip(word_keys(words), model.keys, strict=True):
+        at = np.searchsorted(known, key)
+        found.append(np.where(known[np.minimum(at, len(known) - 1)] == key, at, len(known)) if len(known) else at)
+    return found
+
+
+def lay_chain(words: Words, features: list[np.ndarray], model: ToxicityModel) -> Chain:
+    """The chain of every text over its words with a known feature."""
+    place = np.flatnonzero(np.any([at < len(known) for at, known in zip(features, model.keys, strict=True)], axis=0))
+    text, counts = words.text[place], words.per_text()
+    begin = np.cumsum(counts) - counts
+    first = np.append(True, text[1:] != text[:-1])[: len(text)]
+    before = place - np.where(first, begin[text], np.append(0, place[:-1] + 1)[: len(place)])
+    tail = counts.copy()
+    last = np.append(first[1:], True)[: len(text)]
+    tail[text[last]] = (begin + counts)[text[last]] - place[last] - 1
+    return Chain(place, text, before, tail)
+
+
+def sum_paths(chain: Chain, evidence: np.ndarray, word: float, stay: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log of each text's sum over all paths, where the clean path weighs 1; and each chain word's chance to be toxic."""
+    step = np.array([[1.0, 1.0], [1.0, np.exp(stay)]])
+    plain = step * [1.0, np.exp(word)]
+    middle, half = np.trace(plain) / 2, np.sqrt((plain[0, 0] - plain[1, 1]) ** 2 / 4 + plain[0, 1] * plain[1, 0])
+    large, small = middle + half, middle - half
+    parts = (plain - small * np.eye(2)) / (2 * half), (large * np.eye(2) - plain) / (2 * half)
+
+    def passing(n: np.ndarray) -> np.ndarray:
+        """Matrices of runs of n plain words, divided by the larger eigenvalue's power."""
+        return parts[0] + (small / large) ** n[:, None, None] * parts[1]
+
+    log_sum = np.log(large) * (chain.tail + np.bincount(chain.text, weights=chain.before, minlength=len(chain.tail)))
+    texts, first, length = np.unique(chain.text, return_index=True, return_counts=True)
+    order = np.argsort(-length, kind="stable")  # longest first, so the open ones are a prefix
+    texts, first, length = texts[order], first[order], length[order]
+    open_ = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), side="left")
+    emit = np.stack([np.ones(len(evidence)), np.exp(np.minimum(word + evidence, 300))], 1)
+    run, state = passing(chain.before), np.tile([1.0, 0.0], (len(chain.tail), 1))
+    forward = np.zeros((len(evidence), 2))
+    for t, n in enumerate(open_):
+        at, text = first[:n] + t, texts[:n]
+        after = np.einsum("ni,nij->nj", state[text], run[at]) @ step * emit[at]
+        total = after.sum(1)
+        log_sum[text] += np.log(total)
+        state[text] = forward[at] = after / total[:, None]
+    back = passing(chain.tail).sum(2)
+    log_sum += np.log((state * back).sum(1))
+    chance = np.zeros(len(evidence))
+    for t, n in reversed(list(enumerate(open_))):
+        at, text = first[:n] + t, texts[:n]
+        both = forward[at] * back[text]
+        chance[at] = both[:, 1] / both.sum(1)
+        before = np.einsum("nij,nj->ni", run[at], (emit[at] * back[text]) @ step.T)
+        back[text] = before / before.sum(1, keepdims=True)
+    return np.maximum(log_sum, 0), chance
+
+
+def _choose_features(words: Words, label: np.ndarray) -> list[np.ndarray]:
+    """Features of each kind that tell toxic texts from others; the rest get no weight.
+
+    Once a feature tells a toxic text, the other words of that text need not, so that copies of one
+    toxic text don't make features of all its words.
+    """
+    kinds = []
+    for key in word_keys(words):
+        keys, at = np.unique(key, return_inverse=True)
+        pair = np.unique(at * words.n_texts + words.text)
+        kinds.append((keys, pair // max(1, words.n_texts), pair % max(1, words.n_texts)))
+    chosen, told = [np.zeros(len(keys), bool) for keys, _, _ in kinds], np.zeros(len(label), bool)
+    for share in COVERAGE:
+        open_ = label & ~told
+        for (keys, at, text), known in zip(kinds, chosen, strict=True):
+            toxic = np.bincount(at, weights=open_[text], minlength=len(keys))
+            other = np.bincount(at, weights=~label[text], minlength=len(keys))
+            known |= (toxic >= max(LEAST_TEXTS, share * label.sum())) & (toxic > LEAST_LIFT * other)
+        for (_, at, text), known in zip(kinds, chosen, strict=True):
+            told[text[known[at]]] = True
+    return [keys[known] for (keys, _, _), known in zip(kinds, chosen, strict=True)]
 
 
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityModel:
     """Fit a model on whole labelled texts. Without any toxic one, every score is near 0."""
-    words, label = split_words(texts, PUNCTUATION), labels.astype(float)
-    features = [_pairs(key, words) for key in word_keys(words)]
-    weights = [np.zeros(len(keys)) for keys, _, _ in features]
-    n1, n0 = max(label.sum(), 1), max(len(label) - label.sum(), 1)
-    explained = np.zeros(len(label), bool)
-    for share in COVERAGE:
-        # only toxic documents that no earlier feature explains, so that other words of theirs don't count
-        toxic_text = label * ~explained
-        for (keys, at, text), weight in zip(features, weights, strict=True):
-            toxic = np.bincount(at, weights=toxic_text[text], minlength=len(keys))
-            other = np.bincount(at, weights=1 - label[text], minlength=len(keys))
-            keep = (toxic >= max(3, share * n1)) & (toxic > 9 * other)
-            weight[keep] = np.maximum(weight[keep], np.log((toxic[keep] + 0.1) / n1 * n0 / (other[keep] + 0.1)))
-        for (_, at, text), weight in zip(features, weights, strict=True):
-            explained[text[weight[at] > 0]] = True
-    keys = [keys[weight > 0] for (keys, _, _), weight in zip(features, weights, strict=True)]
-    weights = [weight[weight > 0] for weight in weights]
-    model = ToxicityModel(keys, weights, np.array([-4.0, 1.0]), np.log([[0.98, 0.02], [0.7, 0.3]]), np.zeros(2))
-    evidence = _evidence(model, words)
-    _fit_chain(model, words, evidence, (evidence > 0) & (label[words.text] > 0))
-    expected = _expected(model, words, evidence)[0]
-    model.curve = _fit_curve(np.log1p(expected), label)
-    return model
-
-
-def _evidence(model: ToxicityModel, words: Words) -> np.ndarray:
-    """The strongest weight among each word's features; 0 without any."""
-    out = np.zeros(len(words.start))
-    for key, known, weight in zip(word_keys(words), model.keys, model.weights, strict=True):
-        if len(known):
-            at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-            np.maximum(out, np.where(known[at] == key, weight[at], 0), out=out)
-    return out
-
-
-def _segments(words: Words, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and end word of each stretch around evidence; between them the chain is at rest."""
-    active = np.flatnonzero(evidence > 0)
-    if not len(active):
-        return active, active
-    text = words.text[active]
-    new = np.ones(len(active), bool)
-    new[1:] = (np.diff(active) > MEMORY) | (text[1:] != text[:-1])
-    first = active[new]
-    last = active[np.append(np.flatnonzero(new)[1:] - 1, len(active) - 1)]
-    begin = np.concatenate([[0], np.cumsum(words.per_text())])
-    return np.maximum(first - 2, begin[words.text[first]]), np.minimum(last + 3, begin[words.text[last] + 1])
-
-
-def _marginals(model: ToxicityModel, evidence: np.ndarray, start: np.ndarray, end: np.ndarray):
-    """Forward-backward over all stretches at once: word numbers and their chance to be toxic.
-
-    Also returns the expected transitions (2 x 2), which training needs.
-    """
-    order = np.argsort(start - end, kind="stable")  # longest first, so the open ones are a prefix
-    start, length = start[order], (end - start)[order]
-    step = np.exp(model.transition)
-    steps = int(length[0]) if len(length) else 0
-    open_ = np.searchsorted(-length, -np.arange(steps), side="left")
-    forward, emit = [], []
-    state = np.tile([1.0, 0.02], (len(start), 1))
-    for t in range(steps):
-        n = open_[t]
-        e = np.stack([np.ones(n), np.exp(model.emission[0] + model.emission[1] * evidence[start[:n] + t])], 1)
-        state = (state[:n] @ step if t else state[:n]) * e
-        state /= state.sum(1, keepdims=True)
-        forward.append(state)
-        emit.append(e)
-    where, chance, moved = [], [], np.zeros((2, 2))
-    back = np.zeros((0, 2))
-    for t in reversed(range(steps)):
-        n = open_[t]
-        after = np.ones((n, 2))
-        if len(back):
-            pull = back * emit[t + 1]
-            after[: len(back)] = pull @ step.T
-            pair = forward[t][: len(back), :, None] * step * pull[:, None, :]
-            moved += (pair / pair.sum((1, 2), keepdims=True)).sum(0)
-        back = after / after.sum(1, keepdims=True)
-        both = forward[t] * back
-        where.append(start[:n] + t)
-        chance.append(both[:, 1] / both.sum(1))
-    empty = np.zeros(0)
-    return (np.concatenate(where) if where else empty.astype(int)), (np.concatenate(chance) if chance else empty), moved
-
-
-def _fit_chain(model: ToxicityModel, words: Words, evidence: np.ndarray, gold: np.ndarray) -> None:
-    """Gradient ascent on the likelihood of the token labels."""
-    start, end = _segments(words, evidence)
-    if not len(start):
-        return
-    inside = np.zeros(len(evidence) + 1, int)
-    np.add.at(inside, start, 1)
-    np.add.at(inside, end, -1)
-    follow = (np.cumsum(inside)[:-1] > 0)
-    starts = np.zeros(len(evidence), bool)
-    starts[start] = True
-    pairs = np.flatnonzero(follow[1:] & ~starts[1:] & follow[:-1])
-    seen = np.zeros((2, 2))
-    np.add.at(seen, (gold[pairs].astype(int), gold[pairs + 1].astype(int)), 1)
-    for _ in range(60):
-        where, chance, moved = _marginals(model, evidence, start, end)
-        off = gold[where] - chance
-        model.emission += 2.0 * np.array([off.mean(), (off * evidence[where]).mean() / 5])
-        model.transition += 0.5 * (seen - moved) / max(1, len(pairs))
-
-
-def _fit_curve(x: np.ndarray, label: np.ndarray) -> np.ndarray:
-    """Logistic curve from the log of the expected toxic words to the label, by Newton's method."""
+    words, label = split_words(texts, PUNCTUATION), labels.astype(bool)
+    keys = _choose_features(words, label)
+    model = ToxicityModel(keys, [np.zeros(len(known)) for known in keys])
     if not label.any():
-        return np.array([-5.0, 0.0])
-    design, curve = np.stack([np.ones(len(x)), x], 1), np.zeros(2)
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-design @ curve))
-        slope = design.T @ (label - p) - 0.01 * curve
-        curve = curve + np.linalg.solve((design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2), slope)
-    return curve
-
-
-def _expected(model: ToxicityModel, words: Words, evidence: np.ndarray):
-    where, chance, _ = _marginals(model, evidence, *_segments(words, evidence))
-    return np.bincount(words.text[where], weights=chance, minlength=words.n_texts), where, chance
+        return model
+    features = find_features(model, words)
+    chain = lay_chain(words, features, model)
+    features = [at[chain.place] for at in features]
+    ends = np.cumsum([len(known) for known in keys])[:-1]
+    values = np.concatenate([[model.word, model.stay], *[np.ones(len(known)) for known in keys]])
+    mean, square = np.zeros_like(values), np.zeros_like(values)
+
+    def evidence() -> np.ndarray:
+        return sum(np.append(weight, 0)[at] for weight, at in zip(np.split(values[2:], ends), features, strict=True))
+
+    def likelihood(word: float, stay: float) -> float:
+        log_sum = sum_paths(chain, now, word, stay)[0]
+        return np.where(label, np.log(np.maximum(-np.expm1(-log_sum), 1e-12)), -log_sum).sum()
+
+    for k in range(1, STEPS + 1):
+        now, (word, stay) = evidence(), values[:2]
+        log_sum, chance = sum_paths(chain, now, word, stay)
+        # What one more expected toxic word changes: it speaks for toxic labels that are not yet explained, and against clean ones.
+        pull = np.where(label, 1 / np.maximum(np.expm1(np.minimum(log_sum, 50)), 1e-12), -1.0)[chain.text] * chance
+        slopes = [np.bincount(at, weights=pull, minlength=len(known) + 1)[:-1] for at, known in zip(features, keys, strict=True)]
+        h = 1e-3
+        slope = np.concatenate([[(likelihood(word + h, stay) - likelihood(word - h, stay)) / (2 * h),
+                                 (likelihood(word, stay + h) - likelihood(word, stay - h)) / (2 * h)], *slopes])
+        slope[1:] -= PENALTY * values[1:]
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
+        values = values + RATE * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-6)
+    return ToxicityModel(keys, np.split(values[2:], ends), float(values[0]), float(values[1]))
 
 
 def score_texts(model: ToxicityModel, texts: pa.Array) -> tuple[np.ndarray, list[list[dict]]]:
-    """Score of each text, and its toxic spans as code points (end exclusive)."""
+    """Score of each text, and its toxic words as code points (end exclusive)."""
     words = split_words(texts, PUNCTUATION)
-    expected, where, chance = _expected(model, words, _evidence(model, words))
-    score = 1 / (1 + np.exp(-(model.curve[0] + model.curve[1] * np.log1p(expected))))
+    features = find_features(model, words)
+    chain = lay_chain(words, features, model)
+    evidence = sum(np.append(weight, 0)[at[chain.place]] for weight, at in zip(model.weights, features, strict=True))
+    log_sum, chance = sum_paths(chain, evidence, model.word, model.stay)
     spans: list[list[dict]] = [[] for _ in range(words.n_texts)]
-    toxic = np.sort(where[chance >= 0.5])
+    toxic = chain.place[chance >= 0.5]
     if len(toxic):
         point = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
         text = words.text[toxic]
         base = point[words.text_start[text]]
         for t, a, b in zip(text, point[words.start[toxic]] - base, point[words.end[toxic]] - base, strict=True):
             spans[t].append({"start": int(a), "end": int(b)})
-    return score, spans
+    return -np.expm1(-log_sum), spans
 
 
 def train(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
