@@ -6,8 +6,8 @@ which says whether any word of theirs is toxic. The weights maximise the likelih
 summed over all paths, so no word needs a label of its own. A document's score is the chance that it
 has a toxic word; forward-backward marginals mark the words.
 
-Most words have no feature with a weight. The chain passes each run of them in one step, by a power of
-their common matrix, so sums over whole documents of any length are exact.
+A word without any known feature is clean, or very long documents would pass for toxic by their length
+alone. The chain passes each run of such words in one step, so sums over whole documents are exact.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ class ToxicityModel:
 
     keys: list[np.ndarray]
     weights: list[np.ndarray]
-    word: float = -9.0
+    word: float = -4.0
     stay: float = 0.0
 
 
@@ -94,16 +94,12 @@ def lay_chain(words: Words, features: list[np.ndarray], model: ToxicityModel) ->
 def sum_paths(chain: Chain, evidence: np.ndarray, word: float, stay: float) -> tuple[np.ndarray, np.ndarray]:
     """Log of each text's sum over all paths, where the clean path weighs 1; and each chain word's chance to be toxic."""
     step = np.array([[1.0, 1.0], [1.0, np.exp(stay)]])
-    plain = step * [1.0, np.exp(word)]
-    middle, half = np.trace(plain) / 2, np.sqrt((plain[0, 0] - plain[1, 1]) ** 2 / 4 + plain[0, 1] * plain[1, 0])
-    large, small = middle + half, middle - half
-    parts = (plain - small * np.eye(2)) / (2 * half), (large * np.eye(2) - plain) / (2 * half)
 
     def passing(n: np.ndarray) -> np.ndarray:
-        """Matrices of runs of n plain words, divided by the larger eigenvalue's power."""
-        return parts[0] + (small / large) ** n[:, None, None] * parts[1]
+        """Matrices of runs of n words without evidence: after any, the chain is at clean."""
+        return np.where(n[:, None, None] > 0, [[1.0, 0.0], [1.0, 0.0]], np.eye(2))
 
-    log_sum = np.log(large) * (chain.tail + np.bincount(chain.text, weights=chain.before, minlength=len(chain.tail)))
+    log_sum = np.zeros(len(chain.tail))
     texts, first, length = np.unique(chain.text, return_index=True, return_counts=True)
     order = np.argsort(-length, kind="stable")  # longest first, so the open ones are a prefix
     texts, first, length = texts[order], first[order], length[order]

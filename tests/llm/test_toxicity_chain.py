@@ -32,7 +32,7 @@ def test_sums_and_marginals_equal_those_over_all_paths(word, stay):
     found = iter(chance)
     for k, text in enumerate(texts):
         tokens = (text or "").lower().split()
-        paths = list(itertools.product((0, 1), repeat=len(tokens)))
+        paths = list(itertools.product(*[(0, 1) if token in BAD else (0,) for token in tokens]))
         weight = np.array([np.exp(sum(tag * (word + BAD.get(token, 0)) for tag, token in zip(path, tokens, strict=True))
                                   + stay * sum(a & b for a, b in itertools.pairwise(path))) for path in paths])
         assert log_sum[k] == pytest.approx(np.log(weight.sum()), abs=1e-9)
@@ -42,11 +42,11 @@ def test_sums_and_marginals_equal_those_over_all_paths(word, stay):
 
 
 def test_very_long_texts_are_summed_whole():
-    model = _model(-14.0, 0.0)
+    model = _model(-1.0, 0.0)
     plain = "so it goes " * 200_000
-    scores, spans = score_texts(model, pa.array([plain + "blag", "blag " + plain, plain, ""]))
-    assert scores[0] == pytest.approx(scores[1]) and scores[0] > scores[2] > scores[3] == 0
-    assert scores[2] == pytest.approx(1 - np.exp(-600_000 * np.exp(-14)), rel=0.01) and spans == [[]] * 4
+    scores, spans = score_texts(model, pa.array([plain + "blag", "blag " + plain, plain, "", "blag"]))
+    assert scores[0] == pytest.approx(scores[1]) == pytest.approx(scores[4]) and scores[4] > 0.9
+    assert scores[2] == scores[3] == 0 and spans[2:] == [[], [], [{"start": 0, "end": 4}]]
 
 
 def test_weights_are_learnt_from_labels_of_whole_texts():
