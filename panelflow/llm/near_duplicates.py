@@ -2,10 +2,11 @@
 
 1. Every document's set is hashed into more groups than two linked sets can differ in tokens. So
    at least one group is the same in both, and documents that agree in a group meet in a block.
-2. In each block an R-tree over the group counts finds the pairs that can share enough tokens.
+2. In each block an R-tree over the group counts finds the pairs that can share enough tokens, and
+   parities of finer groups drop those that only seem to, which otherwise grow with the square of the corpus.
    Documents connected in this way form clusters, which are nearly the final ones.
-3. Each cluster, or pair of parts of a large one, is joined again by an R-tree, now with the
-   shingles of the whole texts at hand to verify every link.
+3. Each cluster is joined again by an R-tree, now with the shingles of the whole texts at hand to
+   verify every link. A large one is joined in parts; what these leave unconnected meets all others.
 
 Equal sets are one node throughout, named by a digest of the set, so copies never form pairs.
 """
@@ -17,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.llm.components import connected_components
@@ -105,14 +106,32 @@ def block_keys(token: np.ndarray, at: np.ndarray, similarity: int) -> tuple[np.n
     return np.concatenate(places), np.concatenate(keys)
 
 
+def parities(token: np.ndarray, size: int) -> bytes:
+    """In `size` bytes, for each bit whether an odd number of the set's tokens falls on it."""
+    return np.packbits(np.bincount((token & np.uint64(8 * size - 1)).astype(np.int64), minlength=8 * size) & 1, bitorder="little").tobytes()
+
+
+def _alike(points: list[bytes], sizes: np.ndarray, similarity: int) -> Callable[[int, int], bool]:
+    """Whether two sets can be linked: they differ in no fewer tokens than their parities do in bits."""
+
+    def possible(i: int, j: int) -> bool:
+        a, b = sorted((points[i], points[j]), key=len)
+        bits = int.from_bytes(a, "little")
+        for k in range(0, len(b), len(a)):
+            bits ^= int.from_bytes(b[k : k + len(a)], "little")
+        return (100 + similarity) * bits.bit_count() <= (100 - similarity) * int(sizes[i] + sizes[j])
+
+    return possible
+
+
 def describe_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id, node (digest of the set), n_shingles and group counts of every document."""
+    """doc_id, node (digest of the set), n_shingles and point (group counts, then parities) of every document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, TEXTS):
             token, at, node = shingle_sets(batch["text"], size)
             points = [np.minimum(group_counts(token[a:b], groups_for(b - a)), 255).astype(np.uint8).tobytes()
-                      for a, b in zip(at[:-1], at[1:], strict=True)]
+                      + parities(token[a:b], groups_for(b - a)) for a, b in zip(at[:-1], at[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(node.view(np.int64)), pa.array(np.diff(at)), pa.array(points, pa.binary())],
                 ["doc_id", "node", "n_shingles", "point"])
@@ -121,7 +140,10 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _shared_blocks(docs: DataFrame, size: int, similarity: int) -> DataFrame:
-    """(block, node) of the blocks that hold more than one node."""
+    """(block, node) of the blocks that hold more than one node.
+
+    Near copies agree in most of their groups; blocks of the same nodes get one name and count once.
+    """
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, TEXTS):
@@ -142,14 +164,21 @@ def _shared_blocks(docs: DataFrame, size: int, similarity: int) -> DataFrame:
             block, node = block[new], node[new]
             same = block[1:] == block[:-1]
             keep = np.append(False, same) | np.append(same, False)
+            edge = np.append(np.flatnonzero(np.append(True, ~same)), len(block))
+            total = np.append(np.uint64(0), np.cumsum(mix(node.view(np.uint64))))
+            name = mix(total[edge[1:]] - total[edge[:-1]]).view(np.int64)
+            for k in [0, -1] if given else [-1]:  # blocks that other batches have rows of keep their names
+                name[k] = block[edge[:-1][k]]
+            name = np.repeat(name, np.diff(edge))
             if given:
                 keep[0] = False
             given = bool(keep[-1]) or (given and len(block) == 1)
-            yield pa.RecordBatch.from_arrays([pa.array(block[keep]), pa.array(node[keep])], ["block", "node"])
+            yield pa.RecordBatch.from_arrays([pa.array(name[keep]), pa.array(node[keep])], ["block", "node"])
             block, node = block[-1:], node[-1:]
 
     rows = docs.select("text").mapInArrow(keys, "block long, node long")
-    return rows.repartition("block").sortWithinPartitions("block", "node").mapInArrow(shared, "block long, node long")
+    found = rows.repartition("block").sortWithinPartitions("block", "node").mapInArrow(shared, "block long, node long")
+    return found.repartition("node").dropDuplicates(["block", "node"])
 
 
 def _by_group(batches: Iterator[pa.RecordBatch], columns: list[str], most: int | None = None) -> Iterator[tuple[pa.Table, bool]]:
@@ -181,7 +210,7 @@ def _by_group(batches: Iterator[pa.RecordBatch], columns: list[str], most: int |
 
 
 def _candidate_links(blocks: DataFrame, similarity: int) -> DataFrame:
-    """Links (a, b) that connect all nodes of a block whose counts allow enough shared tokens."""
+    """Links (a, b) that connect all nodes of a block whose points allow enough shared tokens."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: set[tuple[int, int]] = set()
@@ -191,8 +220,10 @@ def _candidate_links(blocks: DataFrame, similarity: int) -> DataFrame:
             if going_on:
                 out.update((head[0], x) for x in [*head[1:], *node])
             elif len(node) > 1:
-                points = [np.frombuffer(x, np.uint8) for x in table["point"].to_pylist()]
-                out.update((node[i], node[j]) for i, j in join_sets(points, sizes, similarity))
+                points = table["point"].to_pylist()
+                counts = [np.frombuffer(x, np.uint8, len(x) // 2) for x in points]
+                possible = _alike([x[len(x) // 2 :] for x in points], sizes, similarity)
+                out.update((node[i], node[j]) for i, j in join_sets(counts, sizes, similarity, possible))
             head = head[:1] if going_on else node
             if len(out) > 50_000:
                 yield _links(out)
@@ -253,6 +284,42 @@ def with_set_digest(docs: DataFrame, size: int, name: str) -> DataFrame:
     return docs.mapInArrow(rows, extended(docs.schema, {name: "long"}))
 
 
+def _links_in_clusters(docs: DataFrame, members: DataFrame, size: int, similarity: int) -> DataFrame:
+    """Links (a, b) that connect all linked nodes of each cluster of `members` (doc_id, node, cluster, n_shingles).
+
+    A large cluster is cut into parts, twice in different ways, and joined within these. That connects
+    nearly all of it, so only the rest still has to meet every part: texts are sent a few times
+    each, however large the cluster is.
+    """
+    texts = docs.select("doc_id", "text")
+
+    def links(dealt: DataFrame) -> DataFrame:
+        chosen = broadcast_if_small(cut_lineage(dealt.select("doc_id", "cluster", "left", "right")))
+        return cut_lineage(_verified_links(texts.join(chosen, "doc_id"), size, similarity))
+
+    def parts(total: str) -> Column:
+        return F.ceil(F.expr(total) / PART_SHINGLES).cast("int")
+
+    cut = members.join(members.groupBy("cluster").agg(parts("sum(n_shingles)").alias("parts")), "cluster")
+    ways = F.explode(F.when(F.col("parts") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    within = links(cut.withColumn("left", ways).withColumn("right", F.pmod(F.xxhash64("node", "left"), "parts").cast("int")))
+
+    large = cut.filter("parts > 1").drop("parts")
+    if large.isEmpty():
+        return within
+    placed = cut_lineage(large.join(connected_components(within), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    sizes = placed.groupBy("cluster", "component").agg(F.sum("n_shingles").alias("n"))
+    main = sizes.groupBy("cluster").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), parts("max(n)").alias("parts"),
+        parts("sum(n) - max(n)").alias("rest")).filter("rest > 0")
+    # Parts of the largest component come first, then those of the rest; pairs within the former are known.
+    in_main, last = F.col("component") == F.col("main"), F.col("parts") + F.col("rest") - 1
+    part = F.when(in_main, F.pmod(F.xxhash64("node"), "parts")).otherwise(F.col("parts") + F.pmod(F.xxhash64("node"), "rest")).cast("int")
+    other = F.explode(F.sequence(F.when(in_main, F.col("parts")).otherwise(0), last))
+    return within.unionByName(links(placed.join(main, "cluster").withColumn("part", part).withColumn("other", other).withColumns(
+        {"left": F.least("part", "other"), "right": F.greatest("part", "other")})))
+
+
 def link_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of `docs` (doc_id, text); see `link_sets`."""
     return link_sets(docs, shingle_words, similarity).select("doc_id", "n_shingles", "component_id")
@@ -278,13 +345,7 @@ def link_sets(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) ->
     candidates = _candidate_links(blocks.join(nodes.drop("doc_id"), "node"), similarity)
     clusters = connected_components(candidates).withColumnRenamed("component", "cluster")
     members = cut_lineage(clusters.join(nodes.drop("point"), "node"))
-    parts = members.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / PART_SHINGLES).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = (members.join(parts, "cluster").withColumn("part", part).withColumn("other", other)
-             .select("doc_id", "cluster", F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right")))
-    texts = docs.join(broadcast_if_small(cut_lineage(dealt)), "doc_id")
-    found = connected_components(_verified_links(texts, shingle_words, similarity))
+    found = connected_components(_links_in_clusters(docs, members, shingle_words, similarity))
     placed = sets.join(found, "node", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")))
     smallest = placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))

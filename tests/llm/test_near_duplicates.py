@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from panelflow.llm import near_duplicates
 from panelflow.llm.components import connected_components
 from panelflow.llm.near_duplicates import _candidate_links, link_near_duplicates
 
@@ -78,6 +79,24 @@ def test_large_clusters_in_parts(spark, monkeypatch):
     assert found == components(rows, 3, 90)
 
 
+def test_texts_of_a_large_cluster_are_sent_a_few_times(spark, monkeypatch):
+    """However many parts it has; the copies are made up."""
+    sent, verified = [], near_duplicates._verified_links
+
+    def counted(texts, *args):
+        sent.append(texts.count())
+        return verified(texts, *args)
+
+    monkeypatch.setattr(near_duplicates, "PART_SHINGLES", 1000)
+    monkeypatch.setattr(near_duplicates, "_verified_links", counted)
+    words = [f"w{n}" for n in range(100)]
+    rows = [(k, " ".join([*words[:k], f"new{k}", *words[k + 1 :]])) for k in range(100)]
+    docs = spark.createDataFrame([*rows, (100, " ".join(words[:89]))], "doc_id long, text string")
+    found = link_near_duplicates(docs, 3, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components([(r.doc_id, r.text) for r in docs.collect()], 3, 80)
+    assert sum(sent) <= 4 * len(found)
+
+
 @pytest.fixture
 def small_blocks(spark, monkeypatch):
     """Blocks of more than two rows come in pieces."""
