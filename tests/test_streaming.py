@@ -203,3 +203,21 @@ def test_last_rows_are_merged_without_python(spark, landed, tmp_path, monkeypatc
     fs.stream_metrics_summary(stream, out, cp)
     assert len(plans) == 4 and not any("Python" in plan or "Pandas" in plan for plan in plans)
     assert all("WindowGroupLimit" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("name", ["profile_table", "check_input"])
+def test_key_counts_need_no_state(spark, landed, tmp_path, name):
+    """Counts add up in the store, so a batch looks up none of the earlier keys."""
+    stream, out, cp, raw = _stream(spark, landed, tmp_path)
+    job, batch = RESTARTS[name]
+    assert job(stream, out, cp).collect() == batch(ingest_table(raw)).collect()
+    assert (tmp_path / "cp" / "offsets").exists() and not list((tmp_path / "cp").glob("state/*"))
+
+
+def test_amounts_add_up_over_merges(spark, tmp_path):
+    store = UpdateStore(spark, str(tmp_path), "location string, n long", ["location"], merge_after=2, add=True)
+    store.prepare()
+    for batch_id in range(7):
+        for _ in range(2):  # a batch that is replayed counts once
+            store.write(spark.createDataFrame([("A", 1), (None, batch_id)], "location string, n long"), batch_id)
+    assert {r.location: r.n for r in store.newest().collect()} == {"A": 7, None: 21}
