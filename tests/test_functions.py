@@ -90,3 +90,10 @@ def test_expressions_stay_in_the_jvm(spark):
     df = one_column(spark, ["1"]).select(parse_number("v").alias("x"), parse_date(F.lit("2020-1-1")))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_parse_date_needs_no_formatter(spark):
+    """A format costs several times as much as the cast, on every line of the feed."""
+    dates = one_column(spark, ["2024-2-3", "2024-02-03\n"]).select(parse_date("v").alias("d"))
+    assert "gettimestamp" not in dates._jdf.queryExecution().optimizedPlan().toString()
+    assert [str(r.d) for r in dates.collect()] == ["2024-02-03", "None"]

@@ -169,6 +169,21 @@ def test_a_batch_reads_the_months_it_touches(spark, tmp_path):
     assert sorted(store.series().collect()) == sorted(panel.incidence_7d(everything).collect())
 
 
+def test_incidence_batches_hold_what_windows_read(spark, landed, tmp_path, monkeypatch):
+    """Other columns are not parsed, and the newest values are found without sorting the series for groups."""
+    stream, out, cp, _ = _stream(spark, landed, tmp_path)
+    columns, write = [], fs.IncidenceStore.write
+
+    def spy(store, batch, batch_id):
+        columns.append(tuple(batch.columns))
+        write(store, batch, batch_id)
+
+    monkeypatch.setattr(fs.IncidenceStore, "write", spy)
+    series = fs.stream_incidence_7d(stream, out, cp)
+    assert set(columns) == {fs.TAIL_COLUMNS}
+    assert "SortAggregate" not in series._jdf.queryExecution().executedPlan().toString()
+
+
 def test_updates_are_merged(spark, tmp_path, monkeypatch):
     """Folders stay few over many batches, and a merge that stops halfway loses nothing."""
     store = UpdateStore(spark, str(tmp_path), "location string, n long", ["location"], merge_after=3)
