@@ -229,6 +229,20 @@ def test_key_counts_need_no_state(spark, landed, tmp_path, name):
     assert (tmp_path / "cp" / "offsets").exists() and not list((tmp_path / "cp").glob("state/*"))
 
 
+@pytest.mark.parametrize("name", ["profile_table", "check_input"])
+def test_key_counts_read_few_columns(spark, landed, tmp_path, monkeypatch, name):
+    stream, out, cp, _ = _stream(spark, landed, tmp_path)
+    plans, write = [], UpdateStore.write
+
+    def spy(store, updates, batch_id):
+        plans.append(updates._jdf.queryExecution().analyzed().toString())
+        write(store, updates, batch_id)
+
+    monkeypatch.setattr(UpdateStore, "write", spy)
+    RESTARTS[name][0](stream, out, cp)
+    assert plans and all("location" in plan and "total_cases" not in plan for plan in plans)
+
+
 def test_amounts_add_up_over_merges(spark, tmp_path):
     store = UpdateStore(spark, str(tmp_path), "location string, n long", ["location"], merge_after=2, add=True)
     store.prepare()
